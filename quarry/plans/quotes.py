@@ -79,9 +79,24 @@ def late_close_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where(F.col("lag_days") > LATE_AFTER_DAYS).select("line_id", "company", "date", "landed_at", "lag_days")
 
 
+def plain_decimal(c: F.Column) -> F.Column:
+    """A double as the shortest decimal that reads back as the same value, ``NaN`` for NaN.
+
+    Spark renders doubles from 1e7 (or below 1e-3) in exponent form; in the range
+    [1e-4, 1e16) this writes them positionally instead (``9900000000.0``). Casting a
+    double to decimal goes through its shortest round-trip digits, so no binary noise is
+    introduced.
+    """
+    java = c.cast("string")
+    positional = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+\z", "")
+    positional = F.when(positional.endswith("."), F.concat(positional, F.lit("0"))).otherwise(positional)
+    in_range = (F.abs(c) >= F.lit(1e-4)) & (F.abs(c) < F.lit(1e16))
+    return F.when(F.isnan(c), F.lit("NaN")).when(java.contains("E") & in_range, positional).otherwise(java)
+
+
 def price_text() -> F.Column:
-    """``company,yyyy-MM-dd,price`` with the price in shortest round-trip form."""
-    return F.concat_ws(",", F.col("company"), F.date_format("date", "yyyy-MM-dd"), F.col("price").cast("string"))
+    """``company,yyyy-MM-dd,price`` with the price in shortest round-trip decimal form."""
+    return F.concat_ws(",", F.col("company"), F.date_format("date", "yyyy-MM-dd"), plain_decimal(F.col("price")))
 
 
 def closes_by_company_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
