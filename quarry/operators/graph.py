@@ -78,13 +78,24 @@ def _salted_wedges(edges: DataFrame, hub_split: int) -> DataFrame:
         .select("user", "candidate", "via")
 
 
+def collect_sorted(rows: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """``*keys, out``: the ascending array of ``value`` per key, for rows unique per (keys, value).
+
+    Rows are hash-partitioned on the keys and sorted inside each partition before the
+    grouping, so the aggregate runs over sorted runs in one stage. A map-side partial
+    aggregate would not shrink such rows (every row is distinct), it would only
+    serialise one list buffer per row.
+    """
+    return rows.repartition(*keys).sortWithinPartitions(*keys, value) \
+        .groupBy(*keys).agg(F.array_sort(F.collect_list(value)).alias(out))
+
+
 def two_hop(edges: DataFrame, hub_split: int = HUB_SPLIT) -> DataFrame:
     """``user, candidate, via``: ordered pairs linked by some ``v`` listing both.
 
     ``via`` is the ascending array of all such ``v``. Existing friendships are kept.
     """
-    return _salted_wedges(edges, hub_split).groupBy("user", "candidate") \
-        .agg(F.array_sort(F.collect_list("via")).alias("via"))
+    return collect_sorted(_salted_wedges(edges, hub_split), ["user", "candidate"], "via", "via")
 
 
 def suggestions(edges: DataFrame, hub_split: int = HUB_SPLIT, max_linker_degree: int | None = None) -> DataFrame:
@@ -145,7 +156,7 @@ def common_friends(edges: DataFrame, pairs: DataFrame | None = None) -> DataFram
         pairs = undirected_pairs(edges)
     pairs = pairs.select("a", "b")
     hits = _is_listed(_expand_from_smaller(pairs, edges), edges, "o", "w")
-    common = hits.groupBy("a", "b").agg(F.array_sort(F.collect_list("w")).alias("common"))
+    common = collect_sorted(hits, ["a", "b"], "w", "common")
     empty = F.filter(F.array(F.lit(None).cast(edges.schema["dst"].dataType)), lambda x: F.lit(False))
     return pairs.join(common, ["a", "b"], "left").select("a", "b", F.coalesce("common", empty).alias("common"))
 
