@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest share of one user's list that one task pairs with the whole list.
 HUB_SPLIT = 4096
@@ -60,8 +61,11 @@ def undirected_pairs(edges: DataFrame) -> DataFrame:
     ).groupBy("a", "b").agg((F.count(F.lit(1)) == 2).alias("both"))
 
 
-def _salted_wedges(edges: DataFrame, hub_split: int) -> DataFrame:
-    """``user, candidate, via`` for every ordered pair of distinct users in one list."""
+def _salted_wedges(edges: DataFrame, hub_split: int, users: DataFrame | None = None) -> DataFrame:
+    """``user, candidate, via`` for every ordered pair of distinct users in one list.
+
+    With ``users`` (a ``user`` column), only pairs whose ``user`` is listed there.
+    """
     deg = out_degrees(edges)
     e = edges.join(deg, "src").withColumn(
         "_k", F.greatest(F.lit(1).cast("long"), F.ceil(F.col("deg") / F.lit(hub_split)).cast("long"))
@@ -70,6 +74,8 @@ def _salted_wedges(edges: DataFrame, hub_split: int) -> DataFrame:
         F.col("src").alias("via"), F.col("dst").alias("user"),
         F.pmod(F.xxhash64("dst"), F.col("_k")).alias("_salt"),
     )
+    if users is not None:
+        left = left.join(users.select("user"), "user", "left_semi")
     right = e.select(
         F.col("src").alias("via"), F.col("dst").alias("candidate"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("_k") - 1)).alias("_salt"),
@@ -90,24 +96,27 @@ def collect_sorted(rows: DataFrame, keys: list[str], value: str, out: str) -> Da
         .groupBy(*keys).agg(F.array_sort(F.collect_list(value)).alias(out))
 
 
-def two_hop(edges: DataFrame, hub_split: int = HUB_SPLIT) -> DataFrame:
+def two_hop(edges: DataFrame, hub_split: int = HUB_SPLIT, users: DataFrame | None = None) -> DataFrame:
     """``user, candidate, via``: ordered pairs linked by some ``v`` listing both.
 
     ``via`` is the ascending array of all such ``v``. Existing friendships are kept.
+    With ``users``, only rows for those users.
     """
-    return collect_sorted(_salted_wedges(edges, hub_split), ["user", "candidate"], "via", "via")
+    return collect_sorted(_salted_wedges(edges, hub_split, users), ["user", "candidate"], "via", "via")
 
 
-def suggestions(edges: DataFrame, hub_split: int = HUB_SPLIT, max_linker_degree: int | None = None) -> DataFrame:
+def suggestions(edges: DataFrame, hub_split: int = HUB_SPLIT, max_linker_degree: int | None = None,
+                users: DataFrame | None = None) -> DataFrame:
     """``user, candidate, via, mutual``: two-hop pairs where ``candidate`` is not in the user's list.
 
-    With ``max_linker_degree`` only users listing at most that many others may link.
+    With ``max_linker_degree`` only users listing at most that many others may link;
+    with ``users``, only suggestions for those users are computed.
     """
     linking = edges
     if max_linker_degree is not None:
         small = out_degrees(edges).where(F.col("deg") <= max_linker_degree).select("src")
         linking = edges.join(small, "src", "left_semi")
-    pairs = two_hop(linking, hub_split)
+    pairs = two_hop(linking, hub_split, users)
     existing = edges.select(F.col("src").alias("user"), F.col("dst").alias("candidate"))
     fresh = pairs.join(existing, ["user", "candidate"], "left_anti")
     return fresh.withColumn("mutual", F.size("via").cast("int"))
@@ -118,9 +127,7 @@ def suggestion_maps(pairs: DataFrame, users: DataFrame) -> DataFrame:
     entries = pairs.groupBy("user").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("candidate", "via")))).alias("suggestions")
     )
-    empty = F.map_from_entries(F.filter(F.array(F.struct(F.lit(None).cast(pairs.schema["candidate"].dataType).alias("candidate"),
-                                                         F.lit(None).cast(pairs.schema["via"].dataType).alias("via"))),
-                                        lambda x: F.lit(False)))
+    empty = F.create_map().cast(T.MapType(pairs.schema["candidate"].dataType, pairs.schema["via"].dataType))
     return users.join(entries, "user", "left").select("user", F.coalesce("suggestions", empty).alias("suggestions"))
 
 
@@ -157,7 +164,7 @@ def common_friends(edges: DataFrame, pairs: DataFrame | None = None) -> DataFram
     pairs = pairs.select("a", "b")
     hits = _is_listed(_expand_from_smaller(pairs, edges), edges, "o", "w")
     common = collect_sorted(hits, ["a", "b"], "w", "common")
-    empty = F.filter(F.array(F.lit(None).cast(edges.schema["dst"].dataType)), lambda x: F.lit(False))
+    empty = F.array().cast(T.ArrayType(edges.schema["dst"].dataType))
     return pairs.join(common, ["a", "b"], "left").select("a", "b", F.coalesce("common", empty).alias("common"))
 
 

@@ -55,8 +55,11 @@ def current_closes(rows: DataFrame) -> DataFrame:
     ).select("company", "date", "_w.price", "_w.line_id", "_w.landed_at", "versions")
 
 
-def closing_price_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current price per company and date after all lines, with the number of versions."""
+def latest_closing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current price per company and date after all lines, with the number of versions.
+
+    The one-pass form of the incremental upsert in ``quarry.plans.incremental``.
+    """
     return current_closes(closes(spark, tables_dir))
 
 

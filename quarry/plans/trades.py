@@ -82,3 +82,11 @@ def trade_price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
     q = F.percentile_approx("price", list(PRICE_QUANTILES), QUANTILE_ACCURACY)
     agg = priced.groupBy("ticker").agg(F.count(F.lit(1)).alias("trades"), q.alias("_q"))
     return agg.select("ticker", "trades", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"))
+
+
+def trade_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute VWAP bars per ticker over distinct trades received on time (batch form)."""
+    from quarry.streaming.stateful import minute_bar_columns, on_time_minute_trades
+
+    t = on_time_minute_trades(TR.distinct_trades(feed(spark, tables_dir)))
+    return minute_bar_columns(t.groupBy("ticker", "window_start"))
