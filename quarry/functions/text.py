@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 # The six white-space characters as a Java regex character class.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
-_NOT_WHITESPACE_RUN = r"[^ \t\n\x0B\f\r]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,8 +35,12 @@ def trim_control(c: Column | str) -> Column:
 
 
 def tokens(c: Column | str) -> Column:
-    """Maximal runs of non-white-space characters, in order, as an array of strings."""
-    return F.regexp_extract_all(_col(c), F.lit(_NOT_WHITESPACE_RUN), F.lit(0))
+    """Maximal runs of non-white-space characters, in order, as an array of strings.
+
+    Splitting on white-space runs leaves an empty piece only at a leading or trailing
+    run (or for empty text); removing empty pieces gives exactly the runs in between.
+    """
+    return F.array_remove(F.split(_col(c), rf"{WHITESPACE_CLASS}+", -1), "")
 
 
 def physical_lines(c: Column | str) -> Column:

@@ -3,14 +3,14 @@
 Tokens are maximal runs of non-white-space characters, kept exactly (case, punctuation,
 no-break spaces). A bigram is two adjacent tokens of one physical line. Counting is a
 partial-then-final aggregate on ``(w1, w2)``, so a very common pair is combined inside
-each map task before any exchange. Relative frequencies join the counts to the per-word
-marginals rather than windowing raw pairs, which keeps a hot first word to one row per
-distinct follower.
+each map task before any exchange. Relative frequencies window the aggregated counts by first
+word rather than raw pairs, which keeps a hot first word to one row per distinct
+follower.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import tokens
@@ -23,11 +23,8 @@ def bigram_occurrences(physical: DataFrame, keep: tuple[str, ...] = ("line_id",
     ``physical`` has a ``text`` column holding one physical line per row.
     """
     toks = physical.select(*keep, tokens(F.col("text")).alias("_t")).where(F.size("_t") >= 2)
-    pairs = F.zip_with(
-        F.slice("_t", 1, F.size("_t") - 1),
-        F.slice("_t", 2, F.size("_t") - 1),
-        lambda a, b: F.struct(a.alias("w1"), b.alias("w2")),
-    )
+    last = F.size("_t") - 1
+    pairs = F.arrays_zip(F.slice("_t", 1, last).alias("w1"), F.slice("_t", 2, last).alias("w2"))
     return toks.select(*keep, F.posexplode(pairs).alias("_i", "_pair")).select(
         *keep, (F.col("_i") + 1).cast("int").alias("pos"), "_pair.w1", "_pair.w2"
     )
@@ -44,10 +41,15 @@ def bigram_marginals(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def relative_frequency(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """``*by, w1, w2, n, total, rel_freq``, with ``rel_freq = n / total``."""
-    totals = bigram_marginals(counts, by)
-    joined = counts.join(totals, [*by, "w1"])
-    return joined.select(*by, "w1", "w2", "n", "total", (F.col("n") / F.col("total")).alias("rel_freq"))
+    """``*by, w1, w2, n, total, rel_freq``, with ``rel_freq = n / total``.
+
+    The marginal is a window sum over the already aggregated counts, so each first
+    word's group holds one row per distinct follower (bounded by the vocabulary), never
+    its raw occurrences.
+    """
+    total = F.sum("n").over(Window.partitionBy(*by, "w1"))
+    with_total = counts.select(*by, "w1", "w2", "n", total.alias("total"))
+    return with_total.withColumn("rel_freq", F.col("n") / F.col("total"))
 
 
 def top_followers(freqs: DataFrame, k: int) -> DataFrame:
