@@ -21,39 +21,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.lines import computed_once
+
 from quarry.functions import WHITESPACE_CLASS, trim_whitespace, unsigned_int64
 
 REJECT_COLUMNS = ("line_id", "path", "line_no", "line", "reason")
 _LINE_KEEP = ("line_id", "path", "line_no", "landed_at", "line")
 
 
+# Largest signed 64-bit integer: ids above it are invalid.
+_MAX_ID = 9223372036854775807
+
+
 def parse_friend_lines(lines: DataFrame) -> DataFrame:
-    """Integer-id lines: add ``owner``, ``friends`` (array<bigint>) and ``reason``."""
-    trimmed = trim_whitespace(F.col("line"))
+    """Integer-id lines: add ``owner``, ``friends`` (array<bigint>) and ``reason``.
+
+    Built from array and regex functions only (no per-element lambdas), so the whole
+    parse stays in generated code: pieces are split around commas with their white
+    space, leading zeros are dropped for the length check, and the largest piece is
+    compared with the 64-bit limit as a decimal.
+    """
+    t = trim_whitespace(F.col("line"))
     owner_text = F.regexp_extract(F.col("_t"), rf"^[^ \t\n\x0B\f\r]*", 0)
+    rest = trim_whitespace(F.col("_t").substr(F.length("_o") + 1, F.lit(2**31 - 1)))
+    pieces = F.array_remove(F.split(rest, rf"{WHITESPACE_CLASS}*,{WHITESPACE_CLASS}*", -1), "")
+    significant = F.regexp_replace(F.array_join("_pieces", ","), r"(^|,)0+([0-9])", "$1$2")
+    all_ids = significant.rlike(r"^([0-9]{1,19}(,[0-9]{1,19})*)?\z") & F.coalesce(
+        F.array_max(F.col("_pieces").try_cast("array<decimal(38,0)>")) <= F.lit(_MAX_ID), F.lit(True))
     parsed = (
-        lines.select(*_LINE_KEEP, trimmed.alias("_t"))
+        lines.select(*_LINE_KEEP, t.alias("_t"))
         .withColumn("_o", owner_text)
-        .withColumn(
-            "_pieces",
-            F.filter(
-                F.transform(
-                    F.split(F.col("_t").substr(F.length("_o") + 1, F.lit(2**31 - 1)), ",", -1),
-                    trim_whitespace,
-                ),
-                lambda p: p != "",
-            ),
-        )
+        .withColumn("_pieces", pieces)
         .withColumn("owner", unsigned_int64(F.col("_o")))
-        .withColumn("friends", F.transform("_pieces", unsigned_int64))
+        .withColumn("_ids_ok", all_ids)
+        .withColumn("friends", F.when(F.col("_ids_ok"), F.col("_pieces").try_cast("array<bigint>")))
     )
     reason = (
         F.when(F.col("line").isNull(), "null")
         .when(F.col("_t") == "", "blank")
         .when(F.col("owner").isNull(), "bad_owner")
-        .when(F.exists("friends", lambda f: f.isNull()), "bad_friend")
+        .when(~F.col("_ids_ok"), "bad_friend")
     )
-    return parsed.withColumn("reason", reason).drop("_t", "_o", "_pieces")
+    return computed_once(parsed.withColumn("reason", reason).drop("_t", "_o", "_pieces", "_ids_ok"), ["owner", "friends", "reason"])
 
 
 def parse_contact_lines(lines: DataFrame) -> DataFrame:
@@ -64,14 +73,14 @@ def parse_contact_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.select(
         *_LINE_KEEP,
         trim_whitespace(owner_raw).alias("owner"),
-        F.filter(F.split(list_raw, rf"{WHITESPACE_CLASS}+", -1), lambda p: p != "").alias("friends"),
+        F.array_remove(F.split(list_raw, rf"{WHITESPACE_CLASS}+", -1), "").alias("friends"),
     )
     reason = (
         F.when(F.col("line").isNull(), "null")
         .when(F.col("line").rlike(rf"^{WHITESPACE_CLASS}*\z"), "blank")
         .when(F.col("owner") == "", "empty_owner")
     )
-    return parsed.withColumn("reason", reason)
+    return computed_once(parsed.withColumn("reason", reason), ["owner", "friends", "reason"])
 
 
 def valid_lists(parsed: DataFrame) -> DataFrame:

@@ -53,3 +53,18 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
     )
+
+
+def computed_once(df: DataFrame, computed: list[str]) -> DataFrame:
+    """The same rows, with the ``computed`` columns evaluated once per row.
+
+    Catalyst pushes a later filter (such as ``reason IS NULL``) below the projection
+    that defines its columns by substituting their expressions, so a parse made of
+    splits and regular expressions would run again for the filter and for each column
+    that uses it. Passing the computed values through a one-element ``inline``
+    generator keeps them as they are: filters and projections above it read the
+    generated columns instead of re-deriving them. The other columns pass through the
+    generator untouched, so unused ones are still pruned from the scan.
+    """
+    keep = [c for c in df.columns if c not in computed]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in computed]))))

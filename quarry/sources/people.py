@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.lines import computed_once
+
 from quarry.functions import drop_final_cr, signed_int32
 
 PERSON_COLUMNS = ("line_id", "path", "name", "age", "sex")
@@ -37,7 +39,7 @@ def parse_person_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("age").isNull(), "bad_age")
         .when(F.col("sex") == "", "empty_sex")
     )
-    return parsed.withColumn("reason", reason).drop("_n", "_age")
+    return computed_once(parsed.withColumn("reason", reason).drop("_n", "_age"), ["name", "age", "sex", "reason"])
 
 
 def person_rows(lines: DataFrame) -> DataFrame:

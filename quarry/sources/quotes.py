@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.lines import computed_once
+
 from quarry.functions import decimal_or_nan, drop_final_cr, iso_date, trim_control
 
 CLOSE_COLUMNS = ("line_id", "landed_at", "company", "date", "price")
@@ -39,7 +41,7 @@ def parse_quote_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("date").isNull(), "bad_date")
         .when(F.col("price").isNull(), "bad_price")
     )
-    return parsed.withColumn("reason", reason).drop("_n")
+    return computed_once(parsed.withColumn("reason", reason).drop("_n"), ["company", "date", "price", "reason"])
 
 
 def close_rows(lines: DataFrame) -> DataFrame:
