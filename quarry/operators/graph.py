@@ -187,20 +187,18 @@ def wedge_sizes(edges: DataFrame) -> DataFrame:
     )
 
 
-def distinct_wedge_estimate(edges: DataFrame, hub_split: int = HUB_SPLIT, rsd: float = 0.005) -> Column:
-    """HyperLogLog estimate of distinct ``(user, candidate)`` two-hop pairs (an aggregate column).
-
-    Use with ``_salted_wedges``; exposed through ``two_hop_pair_estimate``.
-    """
-    return F.approx_count_distinct(F.xxhash64("user", "candidate"), rsd)
+# log2 of the HyperLogLog sketch size (relative standard error about 0.2%)
+SKETCH_LG_K = 18
 
 
-def two_hop_pair_estimate(edges: DataFrame, hub_split: int = HUB_SPLIT, rsd: float = 0.005) -> DataFrame:
+def two_hop_pair_estimate(edges: DataFrame, hub_split: int = HUB_SPLIT, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """``pairs_est, generated``: estimated distinct two-hop pairs and the exact wedge count.
 
     The wedges are generated by the salted self-join and folded straight into
-    HyperLogLog sketches map-side; no pair is shuffled.
+    HyperLogLog sketches map-side (one per task, merged at the end); no pair is
+    shuffled.
     """
-    est = _salted_wedges(edges, hub_split).agg(distinct_wedge_estimate(edges, hub_split, rsd).alias("pairs_est"))
+    sketch = F.hll_sketch_agg(F.xxhash64("user", "candidate"), lg_k)
+    est = _salted_wedges(edges, hub_split).agg(F.hll_sketch_estimate(sketch).cast("long").alias("pairs_est"))
     gen = wedge_sizes(edges).agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("generated"))
-    return est.select(F.col("pairs_est").cast("long").alias("pairs_est"), gen.select("generated").scalar().alias("generated"))
+    return est.select("pairs_est", gen.select("generated").scalar().alias("generated"))

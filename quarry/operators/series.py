@@ -8,11 +8,12 @@ crosses keys. Nulls are ignored by the mean; a NaN in the frame gives NaN.
 A plain ``Window.partitionBy(key)`` sends each key to one task, so a key holding a large
 share of all rows becomes a straggler. Here every key is first cut into *buckets* of
 roughly ``rows_per_bucket`` rows along the leading order column, using per-key row
-counts and ranges (a small aggregate, broadcast after a size check). The window then
-runs per ``(key, bucket)``; each bucket receives the last ``window - 1`` rows of the
-buckets before it (taken from a small per-bucket tail table) so frames that straddle a
-bucket edge see the same rows as one unbroken window. Keys with fewer rows than
-``rows_per_bucket`` stay in a single bucket, which is exactly the plain window.
+counts and ranges (a small aggregate). Only keys that span more than one bucket are
+*hot*; their bucket bounds are broadcast after a size check. The window then runs per
+``(key, bucket)``; each bucket of a hot key receives the last ``window - 1`` rows of the
+buckets before it (from a small per-bucket tail table), so frames that straddle a
+bucket edge see the same rows as one unbroken window. When no key is hot the operator
+is exactly one window per key.
 """
 
 from __future__ import annotations
@@ -56,21 +57,28 @@ def trailing_mean(df: DataFrame, key: Sequence[str], order_by: Sequence[str], va
     stats = df.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_n"), F.min(axis).alias("_lo"), F.max(axis).alias("_hi")
     ).select(
-        *key, "_lo",
+        *key, "_lo", "_hi",
         # bucket width along the axis so that a key gets about n / rows_per_bucket buckets
         F.greatest(
             F.lit(1).cast("long"),
             F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(float(rows_per_bucket)) / F.col("_n")).cast("long"),
         ).alias("_width"),
-    )
-    rows = join_bounded(df, stats, list(key)).withColumn(
-        "_b", F.floor((axis - F.col("_lo")) / F.col("_width")).cast("long")
+    ).withColumn("_hot", F.floor((F.col("_hi") - F.col("_lo")) / F.col("_width")) > 0)
+    hot = stats.where("_hot").select(*key, "_lo", "_width").checkpoint(eager=True)
+    if hot.isEmpty():
+        # no key spans more than one bucket: one window per key is already balanced
+        w = Window.partitionBy(*key).orderBy(*order).rowsBetween(1 - window, 0)
+        return df.withColumn(out, F.avg(value).over(w))
+
+    rows = join_bounded(df, hot, list(key), how="left").withColumn(
+        "_b", F.coalesce(F.floor((axis - F.col("_lo")) / F.col("_width")).cast("long"), F.lit(0).cast("long"))
     ).drop("_lo", "_width")
 
     carry_n = window - 1
-    # last (window - 1) rows of every bucket, numbered along the whole key
+    # last (window - 1) rows of every bucket of a hot key, numbered along the whole key
+    hot_rows = rows.join(hot.select(*key), list(key), "left_semi")
     tail_w = Window.partitionBy(*key, "_b").orderBy(*[F.col(c).desc() for c in order_by])
-    tails = rows.withColumn("_t", F.row_number().over(tail_w)).where(F.col("_t") <= carry_n).drop("_t")
+    tails = hot_rows.withColumn("_t", F.row_number().over(tail_w)).where(F.col("_t") <= carry_n).drop("_t")
     tails = tails.withColumn("_g", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     firsts = tails.groupBy(*key, "_b").agg(F.min("_g").alias("_first"))
     wanted = firsts.where(F.col("_first") > 1).select(

@@ -16,8 +16,9 @@ from quarry.sources.lines import read_named_lines
 TOP_FOLLOWERS = 10
 TOP_PAIRS = 10
 FREQUENT_SUPPORT = 0.0001
-# HyperLogLog relative standard deviation; 2% error bound is four deviations away
-DISTINCT_RSD = 0.005
+# log2 of the HyperLogLog sketch size: 2^18 registers give a relative standard error of
+# about 0.2%, so a 2% bound is ten errors away
+SKETCH_LG_K = 18
 
 
 def physical(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,10 +95,14 @@ def frequent_bigrams_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_tokens_by_collection_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per collection: estimated distinct tokens (HyperLogLog) and exact token occurrences."""
+    """Per collection: estimated distinct tokens and exact token occurrences.
+
+    The estimate merges one HyperLogLog sketch per task and collection, so no token is
+    shuffled.
+    """
     phys = physical(spark, tables_dir).select(collection_of(F.col("path")).alias("collection"), "text")
     toks = phys.select("collection", F.explode(tokens(F.col("text"))).alias("token"))
     return toks.groupBy("collection").agg(
-        F.approx_count_distinct("token", DISTINCT_RSD).cast("long").alias("distinct_tokens"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("token", SKETCH_LG_K)).cast("long").alias("distinct_tokens"),
         F.count(F.lit(1)).alias("tokens"),
     )
