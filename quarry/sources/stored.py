@@ -77,10 +77,36 @@ class VersionedTable:
         snap = self.latest()
         return snap[0] if snap else 0
 
+    def begin(self, version: int) -> "Snapshot":
+        """Start writing snapshot ``version``; nothing is visible until ``Snapshot.commit``."""
+        return Snapshot(self, version)
+
     def commit(self, version: int, tables: dict[str, DataFrame]) -> str:
         """Write ``tables`` as snapshot ``version`` and make it visible. Returns its path."""
-        path = os.path.join(self.root, f"{version:012d}-{uuid.uuid4().hex}")
+        snap = self.begin(version)
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(os.path.join(path, name))
-        self._fs.create(self._Path(path, _MARKER), False).close()
-        return path
+            snap.write(name, df)
+        return snap.commit()
+
+
+class Snapshot:
+    """A snapshot being written: tables are added one by one, then committed together."""
+
+    def __init__(self, store: VersionedTable, version: int):
+        self.store = store
+        self.path = os.path.join(store.root, f"{version:012d}-{uuid.uuid4().hex}")
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write table ``name`` and return it read back from storage.
+
+        Later tables of the snapshot can be built from the returned DataFrame, which
+        starts from the written files instead of recomputing ``df``'s lineage.
+        """
+        target = os.path.join(self.path, name)
+        df.write.mode("errorifexists").parquet(target)
+        return self.store.spark.read.parquet(target)
+
+    def commit(self) -> str:
+        """Make the snapshot visible to readers."""
+        self.store._fs.create(self.store._Path(self.path, _MARKER), False).close()
+        return self.path
