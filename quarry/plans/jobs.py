@@ -109,7 +109,61 @@ def friend_suggestions(spark: SparkSession, input_path: str, output_dir: str) ->
     write_table(result, os.path.join(output_dir, "friend_suggestions"))
 
 
+def person_records(spark: SparkSession, input_path: str, output_dir: str) -> None:
+    """Typed person rows in ``person_records``, invalid lines in ``person_line_rejects``."""
+    write_table(_people(spark, input_path, output_dir), os.path.join(output_dir, "person_records"))
+
+
+def distinct_person_records(spark: SparkSession, input_path: str, output_dir: str) -> None:
+    """Exact-duplicate person rows collapsed with their copy count and first line id."""
+    rows = _people(spark, input_path, output_dir).groupBy("name", "age", "sex").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("line_id").alias("first_line_id"))
+    write_table(rows, os.path.join(output_dir, "distinct_person_records"))
+
+
+def closing_prices(spark: SparkSession, input_path: str, output_dir: str) -> None:
+    """Typed closes in ``closing_prices``, invalid lines in ``quote_line_rejects``."""
+    write_table(_closes(spark, input_path, output_dir), os.path.join(output_dir, "closing_prices"))
+
+
+def corpus_physical_lines(spark: SparkSession, input_path: str, output_dir: str) -> None:
+    """Corpus cells cut at line feeds, one row per physical line."""
+    write_table(split_physical_lines(read_line_table(spark, input_path)), os.path.join(output_dir, "corpus_physical_lines"))
+
+
+def _graph_tables(spark: SparkSession, input_path: str, output_dir: str, parse, prefix: str) -> None:
+    parsed = parse(read_line_table(spark, input_path))
+    write_table(list_rejects(parsed), os.path.join(output_dir, f"{prefix}_line_rejects"))
+    lines = valid_lists(parsed)
+    write_table(G.adjacency(lines), os.path.join(output_dir, f"{prefix}_adjacency"))
+    write_table(G.edges_from_lists(lines), os.path.join(output_dir, f"{prefix}_edges"))
+
+
+def friend_graph(spark: SparkSession, input_path: str, output_dir: str) -> None:
+    """Friend adjacency sets, distinct edges and rejected lines of a friend line table."""
+    _graph_tables(spark, input_path, output_dir, parse_friend_lines, "friend")
+
+
+def contact_graph(spark: SparkSession, input_path: str, output_dir: str) -> None:
+    """Contact adjacency sets, distinct edges and rejected lines of a contact line table."""
+    _graph_tables(spark, input_path, output_dir, parse_contact_lines, "contact")
+
+
+def distinct_trades(spark: SparkSession, input_path: str, output_dir: str) -> None:
+    """A trade feed (Parquet) with re-sent copies removed, one row per trade id."""
+    from quarry.operators.trades import distinct_trades as dedupe
+
+    write_table(dedupe(spark.read.parquet(input_path)), os.path.join(output_dir, "distinct_trades"))
+
+
 JOBS = {
+    "person_records": person_records,
+    "distinct_person_records": distinct_person_records,
+    "closing_prices": closing_prices,
+    "corpus_physical_lines": corpus_physical_lines,
+    "friend_graph": friend_graph,
+    "contact_graph": contact_graph,
+    "distinct_trades": distinct_trades,
     "people_secondary_sort": people_secondary_sort,
     "people_tuple_text": people_tuple_text,
     "oldest_people": oldest_people,
@@ -125,7 +179,7 @@ JOBS = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m quarry.plans.jobs", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--input", required=True, help="Parquet line table to read")
+    parser.add_argument("--input", required=True, help="Parquet line table (or trade feed) to read")
     parser.add_argument("--output", required=True, help="folder to create for the results")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
