@@ -2,7 +2,8 @@
 
 Run one with ``python -m quarry.plans.jobs <job> --input <line table> --output <folder>``
 or call the functions directly with a session. Inputs are Parquet line tables (see
-``quarry.sources.lines``); every output goes to its own subfolder of ``--output``,
+``quarry.sources.lines``) or, with ``--format text``, plain text files read into the same
+shape; every output goes to its own subfolder of ``--output``,
 which must not exist yet. Invalid lines are written to a quarantine subfolder next to
 the results instead of failing the job.
 """
@@ -22,86 +23,95 @@ from quarry.plans.people import people_sorted_by_sex, tuple_text
 from quarry.plans.quotes import moving_average_of_closes, price_text
 from quarry.sources.adjacency import list_rejects, parse_contact_lines, parse_friend_lines, valid_lists
 from quarry.sources.corpus import split_physical_lines
-from quarry.sources.lines import read_line_table
+from quarry.sources.lines import read_line_table, read_text_line_table
 from quarry.sources.people import parse_person_lines, PERSON_COLUMNS, REJECT_COLUMNS
 from quarry.sources.quotes import parse_quote_lines, CLOSE_COLUMNS
 from quarry.sources.writers import write_table, write_text_by_group
 
 
-def _people(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    parsed = parse_person_lines(read_line_table(spark, input_path))
+def _read_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
+    """A line table from Parquet line tables or from plain text files."""
+    if input_format == "text":
+        return read_text_line_table(spark, path)
+    if input_format == "parquet":
+        return read_line_table(spark, path)
+    raise ValueError(f"unknown input format {input_format!r}")
+
+
+def _people(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> DataFrame:
+    parsed = parse_person_lines(_read_lines(spark, input_path, input_format))
     write_table(parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
                 os.path.join(output_dir, "person_line_rejects"))
     return parsed.where(F.col("reason").isNull()).select(*PERSON_COLUMNS)
 
 
-def people_secondary_sort(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def people_secondary_sort(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """People grouped by sex, oldest first: ``people_by_sex/sex=<v>/`` text and positions."""
-    numbered = positions_in_sorted(people_sorted_by_sex(_people(spark, input_path, output_dir)), ["sex"])
+    numbered = positions_in_sorted(people_sorted_by_sex(_people(spark, input_path, output_dir, input_format)), ["sex"])
     write_text_by_group(numbered.withColumn("text", tuple_text()), os.path.join(output_dir, "people_by_sex"),
                         "sex", "text", order=["pos"])
     write_table(numbered.select("line_id", "sex", "name", "age", "pos"), os.path.join(output_dir, "people_positions"))
 
 
-def people_tuple_text(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def people_tuple_text(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Every valid person as ``(sex,name,age)`` text, one folder per sex."""
-    rows = _people(spark, input_path, output_dir)
+    rows = _people(spark, input_path, output_dir, input_format)
     write_text_by_group(rows.withColumn("text", tuple_text()), os.path.join(output_dir, "people_text"), "sex", "text")
 
 
-def oldest_people(spark: SparkSession, input_path: str, output_dir: str, k: int = 10) -> None:
+def oldest_people(spark: SparkSession, input_path: str, output_dir: str, k: int = 10, input_format: str = "parquet") -> None:
     """The ``k`` oldest valid people, ties as separate rows."""
     order = [F.col("age").desc(), F.col("name").asc(), F.col("sex").asc(), F.col("line_id").asc()]
-    ranked = top_k(_people(spark, input_path, output_dir), order, k)
+    ranked = top_k(_people(spark, input_path, output_dir, input_format), order, k)
     write_table(ranked.select("rank", "line_id", "name", "age", "sex"), os.path.join(output_dir, "oldest_people"))
 
 
-def youngest_distinct_ages(spark: SparkSession, input_path: str, output_dir: str, k: int = 10) -> None:
+def youngest_distinct_ages(spark: SparkSession, input_path: str, output_dir: str, k: int = 10, input_format: str = "parquet") -> None:
     """The ``k`` smallest distinct ages with one representative person each."""
-    ranked = top_k_distinct(_people(spark, input_path, output_dir), "age", F.col("age").asc(),
+    ranked = top_k_distinct(_people(spark, input_path, output_dir, input_format), "age", F.col("age").asc(),
                             ["name", "sex", "line_id"], k)
     write_table(ranked.select("rank", "age", "line_id", "name", "sex"), os.path.join(output_dir, "youngest_distinct_ages"))
 
 
-def _closes(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    parsed = parse_quote_lines(read_line_table(spark, input_path))
+def _closes(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> DataFrame:
+    parsed = parse_quote_lines(_read_lines(spark, input_path, input_format))
     write_table(parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
                 os.path.join(output_dir, "quote_line_rejects"))
     return parsed.where(F.col("reason").isNull()).select(*CLOSE_COLUMNS)
 
 
-def closing_price_moving_average(spark: SparkSession, input_path: str, output_dir: str, window: int = 2) -> None:
+def closing_price_moving_average(spark: SparkSession, input_path: str, output_dir: str, window: int = 2, input_format: str = "parquet") -> None:
     """Trailing ``window``-row mean close per company for every valid close."""
-    avg = moving_average_of_closes(_closes(spark, input_path, output_dir), window)
+    avg = moving_average_of_closes(_closes(spark, input_path, output_dir, input_format), window)
     write_table(avg, os.path.join(output_dir, "closing_price_moving_average"))
 
 
-def closes_by_company(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def closes_by_company(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """One text folder per company holding its closes in date order."""
-    ordered = secondary_sort(_closes(spark, input_path, output_dir), ["company"],
+    ordered = secondary_sort(_closes(spark, input_path, output_dir, input_format), ["company"],
                              [F.col("date").asc(), F.col("line_id").asc()])
     numbered = positions_in_sorted(ordered, ["company"]).withColumn("text", price_text())
     write_text_by_group(numbered, os.path.join(output_dir, "closes_by_company"), "company", "text", order=["pos"])
     write_table(numbered.select("line_id", "company", "pos", "text"), os.path.join(output_dir, "close_positions"))
 
 
-def bigram_relative_frequency(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def bigram_relative_frequency(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Bigram counts, marginals and relative frequencies of a corpus line table."""
-    occ = B.bigram_occurrences(split_physical_lines(read_line_table(spark, input_path)))
+    occ = B.bigram_occurrences(split_physical_lines(_read_lines(spark, input_path, input_format)))
     write_table(B.relative_frequency(B.bigram_counts(occ)), os.path.join(output_dir, "bigram_relative_frequency"))
 
 
-def common_friends(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def common_friends(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Mutual contacts of every connected pair of a contact line table."""
-    parsed = parse_contact_lines(read_line_table(spark, input_path))
+    parsed = parse_contact_lines(_read_lines(spark, input_path, input_format))
     write_table(list_rejects(parsed), os.path.join(output_dir, "contact_line_rejects"))
     edges = G.edges_from_lists(valid_lists(parsed))
     write_table(G.common_friends(edges), os.path.join(output_dir, "common_friends"))
 
 
-def friend_suggestions(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def friend_suggestions(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Per user, friend-of-friend candidates with their linking friends, from friend lines."""
-    parsed = parse_friend_lines(read_line_table(spark, input_path))
+    parsed = parse_friend_lines(_read_lines(spark, input_path, input_format))
     write_table(list_rejects(parsed), os.path.join(output_dir, "friend_line_rejects"))
     lines = valid_lists(parsed)
     edges = G.edges_from_lists(lines)
@@ -109,47 +119,47 @@ def friend_suggestions(spark: SparkSession, input_path: str, output_dir: str) ->
     write_table(result, os.path.join(output_dir, "friend_suggestions"))
 
 
-def person_records(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def person_records(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Typed person rows in ``person_records``, invalid lines in ``person_line_rejects``."""
-    write_table(_people(spark, input_path, output_dir), os.path.join(output_dir, "person_records"))
+    write_table(_people(spark, input_path, output_dir, input_format), os.path.join(output_dir, "person_records"))
 
 
-def distinct_person_records(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def distinct_person_records(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Exact-duplicate person rows collapsed with their copy count and first line id."""
-    rows = _people(spark, input_path, output_dir).groupBy("name", "age", "sex").agg(
+    rows = _people(spark, input_path, output_dir, input_format).groupBy("name", "age", "sex").agg(
         F.count(F.lit(1)).alias("copies"), F.min("line_id").alias("first_line_id"))
     write_table(rows, os.path.join(output_dir, "distinct_person_records"))
 
 
-def closing_prices(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def closing_prices(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Typed closes in ``closing_prices``, invalid lines in ``quote_line_rejects``."""
-    write_table(_closes(spark, input_path, output_dir), os.path.join(output_dir, "closing_prices"))
+    write_table(_closes(spark, input_path, output_dir, input_format), os.path.join(output_dir, "closing_prices"))
 
 
-def corpus_physical_lines(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def corpus_physical_lines(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Corpus cells cut at line feeds, one row per physical line."""
-    write_table(split_physical_lines(read_line_table(spark, input_path)), os.path.join(output_dir, "corpus_physical_lines"))
+    write_table(split_physical_lines(_read_lines(spark, input_path, input_format)), os.path.join(output_dir, "corpus_physical_lines"))
 
 
-def _graph_tables(spark: SparkSession, input_path: str, output_dir: str, parse, prefix: str) -> None:
-    parsed = parse(read_line_table(spark, input_path))
+def _graph_tables(spark: SparkSession, input_path: str, output_dir: str, parse, prefix: str, input_format: str = "parquet") -> None:
+    parsed = parse(_read_lines(spark, input_path, input_format))
     write_table(list_rejects(parsed), os.path.join(output_dir, f"{prefix}_line_rejects"))
     lines = valid_lists(parsed)
     write_table(G.adjacency(lines), os.path.join(output_dir, f"{prefix}_adjacency"))
     write_table(G.edges_from_lists(lines), os.path.join(output_dir, f"{prefix}_edges"))
 
 
-def friend_graph(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def friend_graph(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Friend adjacency sets, distinct edges and rejected lines of a friend line table."""
-    _graph_tables(spark, input_path, output_dir, parse_friend_lines, "friend")
+    _graph_tables(spark, input_path, output_dir, parse_friend_lines, "friend", input_format)
 
 
-def contact_graph(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def contact_graph(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Contact adjacency sets, distinct edges and rejected lines of a contact line table."""
-    _graph_tables(spark, input_path, output_dir, parse_contact_lines, "contact")
+    _graph_tables(spark, input_path, output_dir, parse_contact_lines, "contact", input_format)
 
 
-def distinct_trades(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def distinct_trades(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """A trade feed (Parquet) with re-sent copies removed, one row per trade id."""
     from quarry.operators.trades import distinct_trades as dedupe
 
@@ -181,9 +191,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--input", required=True, help="Parquet line table (or trade feed) to read")
     parser.add_argument("--output", required=True, help="folder to create for the results")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "text"],
+                        help="input as Parquet line tables or as plain text files")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.input, args.output)
+    JOBS[args.job](spark, args.input, args.output, input_format=args.format)
 
 
 if __name__ == "__main__":

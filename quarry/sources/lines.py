@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,49 @@ def read_named_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFra
     return read_line_table(spark, table_path(tables_dir, name))
 
 
+def read_text_line_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files (a file, folder or glob) as a line table with exact line numbers.
+
+    Lines are split at ``\\n`` only, so a carriage return before it stays in the line
+    (the parsers drop one trailing carriage return). ``landed_at`` is the file's
+    modification time. Files are read in parallel splits; each line's number comes from
+    its index inside its split plus the line count of the file's earlier splits, taken
+    from a small per-split count table (one row per split, broadcast after a size
+    check). ``line_id`` numbers all lines in (path, line_no) order from 1. The scanned
+    rows are checkpointed once under ``spark.checkpoint.dir`` so the numbering reads the
+    same split contents twice.
+    """
+    from quarry.operators.joins import join_bounded
+
+    scanned = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col("value").alias("line"),
+    ).checkpoint(eager=True)
+    splits = scanned.groupBy("path", "_block", "_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    in_file = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    overall = Window.orderBy("path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per file split: its offset inside its file and among all lines
+    splits = splits.select(
+        "path", "_block", "_part", "_first",
+        F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_file_off"),
+        F.coalesce(F.sum("_n").over(overall), F.lit(0)).alias("_all_off"),
+    )
+    numbered = join_bounded(scanned, splits, ["path", "_block", "_part"])
+    idx = F.col("_mid") - F.col("_first")
+    return numbered.select(
+        (F.col("_all_off") + idx + 1).alias("line_id"),
+        "path",
+        (F.col("_file_off") + idx + 1).cast("int").alias("line_no"),
+        "landed_at",
+        "line",
+    )
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a text file, folder or glob: one row per line with the file it came from.
 

@@ -48,3 +48,16 @@ def test_closes_job_writes_one_ordered_file_set_per_company(spark, scratch):
         with open(os.path.join(folder, part), encoding="utf-8") as fh:
             lines += fh.read().splitlines()
     assert lines == ["AB,2020-01-02,1.0", "AB,2020-01-02,10.0", "AB,2020-01-03,2.5"]
+
+
+def test_command_line_job_reads_text_files(spark, scratch):
+    src = os.path.join(scratch, "friends")
+    os.makedirs(src)
+    with open(os.path.join(src, "friends.txt"), "w", encoding="utf-8") as fh:
+        fh.write("1 2,3,4,5,6,7,8\n2 1,3,4,5,7\n3 1,2\n4 1,2,6\n5 1,2\n6 1,4\n7 1,2\n8 1\nbad line\n")
+    out = os.path.join(scratch, "out")
+    jobs.main(["friend_suggestions", "--input", src, "--output", out, "--format", "text"])
+    got = {r.user: {k: list(v) for k, v in r.suggestions.items()}
+           for r in spark.read.parquet(os.path.join(out, "friend_suggestions")).collect()}
+    assert got[2] == {6: [1, 4], 8: [1]} and got[1] == {} and len(got) == 8
+    assert spark.read.parquet(os.path.join(out, "friend_line_rejects")).first().reason == "bad_owner"
