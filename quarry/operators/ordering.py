@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import join_bounded
+from quarry.operators.joins import BROADCAST_MAX_ROWS
 
 # Bits of monotonically_increasing_id() that hold the row's index inside its partition.
 _ROW_BITS = 33
@@ -58,16 +58,20 @@ def secondary_sort(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Co
     return df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
 
 
-def positions_in_sorted(sorted_df: DataFrame, group_by: Sequence[str], pos_col: str = "pos") -> DataFrame:
+def positions_in_sorted(sorted_df: DataFrame, group_by: Sequence[str], pos_col: str = "pos",
+                        max_span_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Number the rows of a ``secondary_sort`` output 1, 2, ... within each group.
 
     Each row's index inside its partition comes from ``monotonically_increasing_id``.
     The tagged rows are checkpointed once (under ``spark.checkpoint.dir``) so that every
     later read sees the same partitions, then a small table of per-(partition, group)
     counts is prefix-summed into each partition's offset within its group and
-    broadcast back after a size check. No window runs over a whole group, so a hot
-    group is numbered by all the tasks that hold it, and the result keeps the sorted
-    partition order (it can be written directly as ordered part files).
+    broadcast back after a size check (at most ``max_span_rows`` rows, one per
+    partition and group it holds). No window runs over a whole group, so a hot group is
+    numbered by all the tasks that hold it. The result is in sorted partition order, so
+    it can be written directly as ordered part files; when the span table is too large
+    to broadcast, the shuffled join is followed by a range repartition on
+    ``(group, position)`` that restores that order.
     """
     tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
@@ -79,6 +83,14 @@ def positions_in_sorted(sorted_df: DataFrame, group_by: Sequence[str], pos_col:
     )
     before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    numbered = join_bounded(tagged, spans, ["_part", *group_by])
-    return numbered.withColumn(pos_col, F.col("_offset") + F.col("_idx") - F.col("_first") + 1) \
+    spans = spans.checkpoint(eager=True)
+    keys = ["_part", *group_by]
+    small = spans.count() <= max_span_rows
+    numbered = tagged.join(F.broadcast(spans) if small else spans, keys)
+    numbered = numbered.withColumn(pos_col, F.col("_offset") + F.col("_idx") - F.col("_first") + 1) \
         .drop("_part", "_idx", "_first", "_offset")
+    if small:
+        return numbered
+    # a shuffled join loses the sorted partition order; restore it on (group, position)
+    order = [*[F.col(g).asc() for g in group_by], F.col(pos_col).asc()]
+    return numbered.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -58,6 +58,18 @@ def test_positions_are_dense_when_a_group_spans_many_partitions(spark):
         assert [p for _, p in rows] == list(range(1, len(rows) + 1))
 
 
+def test_positions_keep_written_order_when_spans_are_not_broadcast(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 4).alias("g"), (F.col("id") * 7919 % 3000).alias("k"))
+    numbered = positions_in_sorted(secondary_sort(df, ["g"], [F.col("k").asc()], num_partitions=5), ["g"],
+                                   max_span_rows=0)
+    seen = {}
+    for part in numbered.rdd.glom().collect():
+        for r in part:
+            assert seen.get(r.g, 0) + 1 == r.pos
+            seen[r.g] = r.pos
+    assert sum(seen.values()) == 3000
+
+
 def test_top_k_keeps_ties_and_top_k_distinct_keeps_one_per_value(spark):
     rows = person_rows(line_table(spark, PEOPLE))
     for parts in (1, 3, 10):
