@@ -60,3 +60,31 @@ def test_incremental_suggestions_match_a_full_recompute(spark, scratch):
         return {r.user: {k: list(v) for k, v in r.suggestions.items()} for r in df.collect()}
 
     assert as_dict(store.read("suggestions")) == as_dict(full)
+
+
+def _bar_trade(i, minute, second, price, qty, late_minutes=0):
+    import datetime as dt
+
+    base = dt.datetime(2025, 6, 2, 14, 0, tzinfo=dt.timezone.utc)
+    ts = base + dt.timedelta(minutes=minute, seconds=second)
+    return (i, "ABCDE", ts, price, qty, "V1", ts + dt.timedelta(minutes=late_minutes, seconds=1))
+
+
+def test_minute_bars_with_and_without_arrival_order(spark, scratch):
+    from quarry.streaming.sources import TRADE_SCHEMA
+
+    # invented trades: a copy re-sent in the next file, one trade 15 minutes late, one null quantity
+    wave_1 = [_bar_trade(1, 0, 5, 10.0, 100), _bar_trade(2, 0, 30, 12.0, 300), _bar_trade(3, 1, 0, 11.0, 100)]
+    wave_2 = [_bar_trade(2, 0, 30, 12.0, 300), _bar_trade(4, 1, 10, 13.0, 100, late_minutes=15),
+              _bar_trade(5, 2, 0, 9.0, None), _bar_trade(6, 40, 0, 8.0, 50)]
+    want = {(0, 2, 400, 11.5), (1, 1, 100, 11.0), (40, 1, 50, 8.0)}
+    for ordered in (False, True):
+        root = os.path.join(scratch, f"ordered-{ordered}")
+        landing, store, ck = (os.path.join(root, p) for p in ("landing", "store", "ck"))
+        for k, wave in enumerate((wave_1, wave_2)):
+            spark.createDataFrame(wave, TRADE_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"w{k}"))
+            stateful.start_minute_bars(spark, os.path.join(landing, "*"), store, ck, available_now=True,
+                                       arrival_ordered=ordered).awaitTermination()
+        bars = VersionedTable(spark, store).read("bars").collect()
+        got = {(r.window_start.minute, r.trades, r.volume, r.vwap) for r in bars}
+        assert got == want, ordered
