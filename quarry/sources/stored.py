@@ -9,20 +9,34 @@ chosen by the caller (for example a streaming batch id), which makes reruns
 idempotent: the work for version ``v`` always starts from the latest snapshot before
 ``v``.
 
+A table can also be kept in hash *buckets* (``VersionedTable.upsert``): the snapshot
+then holds a small list of bucket folders instead of one folder, and a merge rewrites
+only the buckets its new rows fall into, pointing at the earlier snapshots' folders for
+the rest. With a bucket key that new data clusters on (a date, a minute), a merge costs
+the size of the buckets it touches, not of the whole table.
+
 Paths go through Hadoop's ``FileSystem`` API, so a store can live on any file system
 Spark can write to (the cluster's shared storage).
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT = re.compile(r"^(\d{12})-[0-9a-f]{32}$")
+# a bucketed table is listed in "<table>.buckets": the schema as JSON, then "bucket<TAB>folder" lines
+_BUCKETS = ".buckets"
+BUCKET = "_bucket"
+_BUCKET_DIR = re.compile(rf"^{BUCKET}=(\d+)$")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -70,7 +84,79 @@ class VersionedTable:
         snap = self.latest(before)
         if snap is None:
             return None
-        return self.spark.read.parquet(os.path.join(snap[1], table))
+        listed = self._bucket_list(snap[1], table)
+        if listed is None:
+            return self.spark.read.parquet(os.path.join(snap[1], table))
+        schema, folders = listed
+        return self._read_folders(schema, list(folders.values()))
+
+    def _read_folders(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _bucket_list(self, snap_path: str, table: str) -> tuple[StructType, dict[int, str]] | None:
+        path = self._Path(snap_path, table + _BUCKETS)
+        if not self._fs.exists(path):
+            return None
+        stream = self._fs.open(path)
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            schema = StructType.fromJson(json.loads(reader.readLine()))
+            folders = {}
+            line = reader.readLine()
+            while line is not None:
+                bucket, folder = line.split("\t", 1)
+                folders[int(bucket)] = folder
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return schema, folders
+
+    def upsert(self, version: int, table: str, rows: DataFrame, bucket_by: list[str | Column], buckets: int,
+               merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+               also: dict[str, DataFrame] | None = None) -> str:
+        """Commit snapshot ``version`` with ``table`` = ``merge(stored rows, rows)``, bucket by bucket.
+
+        Rows go to bucket ``pmod(xxhash64(bucket_by), buckets)``. ``merge`` must work
+        key by key, with every key inside one bucket (``bucket_by`` a function of the key),
+        so it only sees the stored rows of the buckets that ``rows`` touch; those are
+        rewritten and every other bucket is carried over by reference. ``also`` are
+        whole tables written into the same snapshot. Returns the snapshot path.
+        """
+        bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(buckets)).cast("int")
+        prev = self.latest(before=version)
+        listed = self._bucket_list(prev[1], table) if prev else None
+        if prev is not None and listed is None:
+            raise ValueError(f"table {table!r} of {prev[1]} is not bucketed")
+        folders = listed[1] if listed else {}
+        # at most `buckets` small integers reach the driver
+        touched = sorted(r[0] for r in rows.select(bucket.alias(BUCKET)).distinct().collect())
+        stored = None
+        if listed is not None:
+            stored = self._read_folders(listed[0], [folders[b] for b in touched if b in folders])
+        merged = merge(stored, rows)
+        snap = self.begin(version)
+        target = os.path.join(snap.path, table)
+        # a rebalance lets adaptive execution split large buckets and pack small ones into few files
+        merged.withColumn(BUCKET, bucket).hint("rebalance", BUCKET) \
+            .write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
+        keep = {b: f for b, f in folders.items() if b not in touched}
+        base = self._Path(target)
+        if self._fs.exists(base):
+            for st in self._fs.listStatus(base):
+                m = _BUCKET_DIR.match(st.getPath().getName())
+                if m and st.isDirectory():
+                    keep[int(m.group(1))] = st.getPath().toString()
+        out = self._fs.create(self._Path(snap.path, table + _BUCKETS), False)
+        try:
+            text = merged.schema.json() + "".join(f"\n{b}\t{keep[b]}" for b in sorted(keep)) + "\n"
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        for name, df in (also or {}).items():
+            snap.write(name, df)
+        return snap.commit()
 
     def version(self) -> int:
         """Version of the newest committed snapshot, 0 when empty."""

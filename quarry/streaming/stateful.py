@@ -28,17 +28,26 @@ OLDEST_ORDER = ("age", "name", "sex", "line_id")
 ON_TIME_MINUTES = 11
 # copies arrive up to ten minutes after the original, which is itself on time
 DEDUP_WATERMARK = "25 minutes"
+# hash buckets of the stored bars, by bar hour: a micro-batch of recent trades rewrites one or two
+BAR_BUCKETS = 256
 
 
 def _run(df: DataFrame, store: VersionedTable, checkpoint: str, merge: Callable[[DataFrame, DataFrame | None], dict],
          table: str, mode: str, available_now: bool) -> StreamingQuery:
+    def write(batch: DataFrame, version: int) -> None:
+        store.commit(version, merge(batch, store.read(table, before=version)))
+
+    return _start(df, checkpoint, write, mode, available_now)
+
+
+def _start(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str,
+           available_now: bool) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
-            store.commit(version, merge(batch, store.read(table, before=version)))
+            write(batch, batch_id + 1)
         finally:
             batch.unpersist()
 
@@ -139,8 +148,9 @@ def start_minute_bars(spark: SparkSession, landing: str, store_root: str, checkp
 
     Lateness is decided per trade from its own ``received_at``, so it never depends on
     batch boundaries. Copies are removed by streaming deduplication on ``trade_id`` over
-    the on-time trades, and every batch upserts the bars it changed; the result is the
-    same whatever order files and rows arrive in.
+    the on-time trades, and every batch upserts the bars it changed, rewriting only the
+    stored buckets of their hours; the result is the same whatever order files and
+    rows arrive in.
 
     ``arrival_ordered=True`` is for feeds that arrive in ``received_at`` order (copies up
     to ten minutes behind): a watermark on the bar minute then bounds the
@@ -153,8 +163,11 @@ def start_minute_bars(spark: SparkSession, landing: str, store_root: str, checkp
     else:
         t = t.dropDuplicates(["trade_id"])
     bars = minute_bar_columns(t.groupBy("ticker", "window_start"))
+    store = VersionedTable(spark, store_root)
+    keys = ["ticker", "window_start"]
 
-    def merge(batch, prev):
-        return {"bars": _replace_by_key(prev, batch, ["ticker", "window_start"])}
+    def write(batch, version):
+        store.upsert(version, "bars", batch, [F.date_trunc("hour", "window_start")], BAR_BUCKETS,
+                     lambda prev, rows: _replace_by_key(prev, rows, keys))
 
-    return _run(bars, VersionedTable(spark, store_root), checkpoint, merge, "bars", "update", available_now)
+    return _start(bars, checkpoint, write, "update", available_now)
