@@ -13,7 +13,10 @@ A table can also be kept in hash *buckets* (``VersionedTable.upsert``): the snap
 then holds a small list of bucket folders instead of one folder, and a merge rewrites
 only the buckets its new rows fall into, pointing at the earlier snapshots' folders for
 the rest. With a bucket key that new data clusters on (a date, a minute), a merge costs
-the size of the buckets it touches, not of the whole table.
+the size of the buckets it touches, not of the whole table. A table of additive rows
+(counts) can instead grow by *parts* (``VersionedTable.append``): each merge adds its
+own rows as a part, readers sum over the parts, and the parts are compacted into one
+once there are too many.
 
 Paths go through Hadoop's ``FileSystem`` API, so a store can live on any file system
 Spark can write to (the cluster's shared storage).
@@ -33,7 +36,7 @@ from pyspark.sql.types import StructType
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT = re.compile(r"^(\d{12})-[0-9a-f]{32}$")
-# a bucketed table is listed in "<table>.buckets": the schema as JSON, then "bucket<TAB>folder" lines
+# a bucketed or appended table is listed in "<table>.buckets": the schema as JSON, then "bucket<TAB>folder" lines
 _BUCKETS = ".buckets"
 BUCKET = "_bucket"
 _BUCKET_DIR = re.compile(rf"^{BUCKET}=(\d+)$")
@@ -148,15 +151,46 @@ class VersionedTable:
                 m = _BUCKET_DIR.match(st.getPath().getName())
                 if m and st.isDirectory():
                     keep[int(m.group(1))] = st.getPath().toString()
-        out = self._fs.create(self._Path(snap.path, table + _BUCKETS), False)
+        self._write_list(snap.path, table, merged.schema, keep)
+        for name, df in (also or {}).items():
+            snap.write(name, df)
+        return snap.commit()
+
+    def append(self, version: int, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame],
+               max_parts: int, also: dict[str, DataFrame] | None = None) -> str:
+        """Commit snapshot ``version`` with ``rows`` added to ``table`` as one more part.
+
+        Earlier parts are carried over by reference, so a merge writes only its own rows;
+        ``read`` returns the union of the parts, which readers fold with ``combine``.
+        When the parts would exceed ``max_parts``, ``combine`` of all of them is
+        written as the single part instead, which bounds the read cost.
+        """
+        prev = self.latest(before=version)
+        listed = self._bucket_list(prev[1], table) if prev else None
+        if prev is not None and listed is None:
+            raise ValueError(f"table {table!r} of {prev[1]} is not kept in parts")
+        parts = dict(listed[1]) if listed else {}
+        snap = self.begin(version)
+        target = os.path.join(snap.path, table)
+        if len(parts) + 1 > max_parts:
+            combine(self._read_folders(listed[0], list(parts.values())).unionByName(rows)) \
+                .write.mode("errorifexists").parquet(target)
+            parts = {}
+        else:
+            rows.write.mode("errorifexists").parquet(target)
+        parts[max(parts, default=-1) + 1] = self._Path(target).toString()
+        self._write_list(snap.path, table, rows.schema, parts)
+        for name, df in (also or {}).items():
+            snap.write(name, df)
+        return snap.commit()
+
+    def _write_list(self, snap_path: str, table: str, schema: StructType, folders: dict[int, str]) -> None:
+        out = self._fs.create(self._Path(snap_path, table + _BUCKETS), False)
         try:
-            text = merged.schema.json() + "".join(f"\n{b}\t{keep[b]}" for b in sorted(keep)) + "\n"
+            text = schema.json() + "".join(f"\n{b}\t{folders[b]}" for b in sorted(folders)) + "\n"
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        for name, df in (also or {}).items():
-            snap.write(name, df)
-        return snap.commit()
 
     def version(self) -> int:
         """Version of the newest committed snapshot, 0 when empty."""

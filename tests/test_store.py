@@ -51,3 +51,20 @@ def test_upsert_into_empty_store_and_rerun_of_a_version(spark, scratch):
     store.upsert(2, "t", _rows(spark, [(1, 1, "y")]), ["day"], 4, _replace)
     store.upsert(2, "t", _rows(spark, [(1, 1, "y")]), ["day"], 4, _replace)
     assert _as_set(store.read("t")) == {(1, 1, "y"), (2, 2, None)}
+
+
+def _sum(parts):
+    return parts.groupBy("k").agg(F.sum("n").alias("n"))
+
+
+def test_appended_parts_sum_to_the_total_and_compact(spark, scratch):
+    store = VersionedTable(spark, os.path.join(scratch, "c"))
+    batches = [[(1, 2), (2, 1)], [(1, 3)], [(3, 4), (1, 1)], [(2, 5)]]
+    for version, batch in enumerate(batches, start=1):
+        store.append(version, "c", spark.createDataFrame(batch, "k int, n long"), _sum, max_parts=3)
+        parts = store._bucket_list(store.latest()[1], "c")[1]
+        assert len(parts) == (version - 1) % 3 + 1
+    assert {tuple(r) for r in _sum(store.read("c")).collect()} == {(1, 6), (2, 6), (3, 4)}
+    # version 4 compacted the parts into one with a row per key; version 3 still holds all five rows
+    assert store.read("c").count() == 3
+    assert store.read("c", before=4).count() == 5
