@@ -29,7 +29,7 @@ ON_TIME_MINUTES = 11
 # copies arrive up to ten minutes after the original, which is itself on time
 DEDUP_WATERMARK = "25 minutes"
 # hash buckets of the stored bars, by bar hour: a micro-batch of recent trades rewrites one or two
-BAR_BUCKETS = 256
+BAR_BUCKETS = 32
 
 
 def _run(df: DataFrame, store: VersionedTable, checkpoint: str, merge: Callable[[DataFrame, DataFrame | None], dict],
