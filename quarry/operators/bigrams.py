@@ -35,6 +35,11 @@ def bigram_counts(occurrences: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
     return occurrences.groupBy(*by, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
 
 
+def add_counts(parts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``*by, w1, w2, n``: partial counts of the same pairs (from separate batches) summed."""
+    return parts.groupBy(*by, "w1", "w2").agg(F.sum("n").cast("long").alias("n"))
+
+
 def bigram_marginals(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``*by, w1, total``: number of bigram occurrences starting with each word."""
     return counts.groupBy(*by, "w1").agg(F.sum("n").alias("total"))

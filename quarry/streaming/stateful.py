@@ -28,6 +28,8 @@ OLDEST_ORDER = ("age", "name", "sex", "line_id")
 ON_TIME_MINUTES = 11
 # copies arrive up to ten minutes after the original, which is itself on time
 DEDUP_WATERMARK = "25 minutes"
+# appended count parts kept before they are summed into one
+COUNT_PARTS = 8
 # hash buckets of the stored bars, by bar hour: a micro-batch of recent trades rewrites one or two
 BAR_BUCKETS = 32
 
@@ -64,14 +66,26 @@ def _replace_by_key(prev: DataFrame | None, rows: DataFrame, keys: list[str]) ->
 
 def start_bigram_counts(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
                         available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running ``w1, w2, n`` over all corpus lines landed so far, upserted into ``counts``."""
+    """Running bigram counts over all corpus lines landed so far, kept in ``counts``.
+
+    Each micro-batch counts its own lines and appends them as one part of ``counts``;
+    ``stored_bigram_counts`` sums the parts into ``w1, w2, n``, and the parts are summed
+    into one after ``COUNT_PARTS``. The stream itself keeps no per-bigram state, and a
+    batch never rewrites the counts of earlier ones.
+    """
     occ = B.bigram_occurrences(split_physical_lines(line_stream(spark, landing, max_files_per_trigger)))
-    counts = occ.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+    store = VersionedTable(spark, store_root)
+
+    def write(batch, version):
+        store.append(version, "counts", B.bigram_counts(batch), B.add_counts, COUNT_PARTS)
+
+    return _start(occ, checkpoint, write, "append", available_now)
 
-    def merge(batch, prev):
-        return {"counts": _replace_by_key(prev, batch, ["w1", "w2"])}
 
-    return _run(counts, VersionedTable(spark, store_root), checkpoint, merge, "counts", "update", available_now)
+def stored_bigram_counts(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """``w1, w2, n`` over everything the bigram-count stream has stored so far."""
+    parts = VersionedTable(spark, store_root).read("counts")
+    return None if parts is None else B.add_counts(parts)
 
 
 def start_top_oldest(spark: SparkSession, landing: str, store_root: str, checkpoint: str, k: int = 10,
