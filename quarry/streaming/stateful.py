@@ -43,15 +43,21 @@ def _run(df: DataFrame, store: VersionedTable, checkpoint: str, merge: Callable[
 
 
 def _start(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str,
-           available_now: bool) -> StreamingQuery:
+           available_now: bool, keep_batch: bool = True) -> StreamingQuery:
+    """Run ``write(batch, batch_id + 1)`` for every non-empty micro-batch.
+
+    ``keep_batch`` persists the batch for writers that read it more than once.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if keep_batch:
+            batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
             write(batch, batch_id + 1)
         finally:
-            batch.unpersist()
+            if keep_batch:
+                batch.unpersist()
 
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -79,7 +85,8 @@ def start_bigram_counts(spark: SparkSession, landing: str, store_root: str, chec
     def write(batch, version):
         store.append(version, "counts", B.bigram_counts(batch), B.add_counts, COUNT_PARTS)
 
-    return _start(occ, checkpoint, write, "append", available_now)
+    # the raw occurrences are read once, to count them
+    return _start(occ, checkpoint, write, "append", available_now, keep_batch=False)
 
 
 def stored_bigram_counts(spark: SparkSession, store_root: str) -> DataFrame | None:
