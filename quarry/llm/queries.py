@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, exact_duplicates, mixing, near_duplicates, repeated_passages, secrets
+from quarry.llm import contamination, exact_duplicates, mixing, near_duplicates, quality, repeated_passages, secrets, toxicity
 from quarry.llm import token_counts as counts
 from quarry.llm import token_files as files
 from quarry.sources.stored import work_dir
@@ -26,6 +26,11 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.token_counts(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return quality.quality_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in all documents, with a checksum of where they stand."""
     found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
@@ -62,3 +67,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stands for each, of those equal but for white space."""
     return exact_duplicates.exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return toxicity.toxicity_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
