@@ -118,5 +118,5 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """
     copies = written(mix_sources(docs, **options).where("2 * taken >= size AND size > 0").groupBy("doc_id").agg(
         F.max(F.expr("CAST(floor(taken / size + 0.5) AS INT)")).alias("copies")), "copies")
-    joined = docs.alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id"))
+    joined = docs.alias("d").join(copies.hint("merge").alias("c"), F.expr("d.doc_id <=> c.doc_id"))
     return joined.select("d.*", F.explode(F.sequence(F.lit(1), "c.copies")).alias("_copy")).drop("_copy")

@@ -153,7 +153,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         root = linked([shingle_set(t, words) for t in members["text"]], percent)
         return pd.DataFrame({"a": ids[root], "b": ids})[root != np.arange(len(ids))]
 
-    links = written(dealt.join(docs, "doc_id").groupBy("component", "pair").applyInPandas(compare, "a long, b long"), "links")
+    # merged at every size, so that the plan does not change as the clusters grow
+    links = written(dealt.hint("merge").join(docs, "doc_id").groupBy("component", "pair").applyInPandas(compare, "a long, b long"), "links")
     components = connected_components(links)
     classes = written(classes.drop("signature").join(components, classes.doc_id == components.node, "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id")), "components")
@@ -165,4 +166,4 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents, all columns kept, that no other document stands for."""
     dropped = written(near_duplicates(docs, words, percent).where("NOT kept AND doc_id IS NOT NULL").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti")

@@ -15,11 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.labelled import fit_logistic, held_out, labelled_texts, logistic
-from quarry.llm.scratch import written
 
 # labelled texts of each class that a model is built from
 SAMPLE_ROWS = 3_000
@@ -83,12 +82,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[
     return good, bad, fit_logistic(seen, rest["label"].to_numpy(float), rest["weight"].to_numpy())
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``held_out``, ``score`` (0 to 1, higher is better), ``predicted``.
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The score of the column ``text``, by a model trained on the labels of ``docs``.
 
-    ``predicted`` is 1 from a score of 0.5. Labels of the held-out fold are never read, and
-    nothing but the text enters a score. Null and empty texts score 0.5, as do all texts
-    where labels of one class are missing. One row for each input row.
+    Null and empty texts score 0.5, as do all texts where labels of one class are missing.
     """
     model = train(docs, labels)
 
@@ -98,11 +95,19 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for texts in batches:
             yield pd.Series(classifier.scores(list(texts)) if model else np.full(len(texts), 0.5))
 
-    return docs.select("doc_id", held_out().alias("held_out"), score(F.coalesce("text", F.lit(""))).alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+    return score(F.coalesce("text", F.lit("")))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per document: ``doc_id``, ``held_out``, ``score`` (0 to 1, higher is better), ``predicted``.
+
+    ``predicted`` is 1 from a score of 0.5. Labels of the held-out fold are never read, and
+    nothing but the text enters a score. One row for each input row.
+    """
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(docs, labels).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents, all columns kept, that the classifier does not reject."""
-    rejected = written(quality_scores(docs, labels).where("predicted = 0").select("doc_id").distinct(), "rejected")
-    return docs.alias("d").join(rejected.alias("r"), F.expr("d.doc_id <=> r.doc_id"), "left_anti")
+    return docs.where(quality_score(docs, labels) >= 0.5)
