@@ -3,19 +3,21 @@
 Tokens are maximal runs of non-white-space characters, kept exactly (case, punctuation,
 no-break spaces). A bigram is two adjacent tokens of one physical line. Counting is a
 partial-then-final aggregate on ``(w1, w2)``, so a very common pair is combined inside
-each map task before any exchange. Relative frequencies window the aggregated counts by first
-word rather than raw pairs, which keeps a hot first word to one row per distinct
-follower.
+each map task before any exchange. Totals of first words are partial aggregates too, and
+a first word with very many followers is spread over several tasks when it meets its total.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import tokens
 from quarry.operators.ordering import top_k
 
+# groups that the followers of one first word are dealt to
+FOLLOWER_DEALS = 32
+
 
 def bigram_occurrences(physical: DataFrame, keep: tuple[str, ...] = ("line_id", "sub_no")) -> DataFrame:
     """One row per bigram occurrence: ``*keep, pos, w1, w2`` (``pos`` = w1's 1-based place).
@@ -48,18 +50,26 @@ def bigram_marginals(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def relative_frequency(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``*by, w1, w2, n, total, rel_freq``, with ``rel_freq = n / total``.
 
-    The marginal is a window sum over the already aggregated counts, so each first
-    word's group holds one row per distinct follower (bounded by the vocabulary), never
-    its raw occurrences.
+    The followers of each first word are dealt to ``FOLLOWER_DEALS`` groups, and its total
+    is sent to each of them, so a word that starts most pairs is spread over many tasks.
     """
-    total = F.sum("n").over(Window.partitionBy(*by, "w1"))
-    with_total = counts.select(*by, "w1", "w2", "n", total.alias("total"))
-    return with_total.withColumn("rel_freq", F.col("n") / F.col("total"))
+    totals = bigram_marginals(counts, by).withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(FOLLOWER_DEALS - 1))))
+    dealt = counts.withColumn("_deal", F.pmod(F.xxhash64("w2"), F.lit(FOLLOWER_DEALS)).cast("int"))
+    return with_share(dealt.join(totals, [*by, "w1", "_deal"]).select(*by, "w1", "w2", "n", "total"))
+
+
+def with_share(totalled: DataFrame) -> DataFrame:
+    """Adds ``rel_freq = n / total``."""
+    return totalled.withColumn("rel_freq", F.col("n") / F.col("total"))
 
 
-def top_followers(freqs: DataFrame, k: int) -> DataFrame:
-    """For each ``w1``, its ``k`` most frequent ``w2`` (ties by ``w2``), with ``rank``."""
-    return top_k(freqs, [F.col("n").desc(), F.col("w2").asc()], k, partition_by=["w1"])
+def top_followers(counts: DataFrame, k: int) -> DataFrame:
+    """For each ``w1``, its ``k`` most frequent ``w2`` (ties by ``w2``), with ``rank``, ``total`` and ``rel_freq``.
+
+    The followers are ranked first, so only ``k`` rows of a word meet its total.
+    """
+    best = top_k(counts, [F.col("n").desc(), F.col("w2").asc()], k, partition_by=["w1"])
+    return with_share(best.join(bigram_marginals(counts), "w1"))
 
 
 def frequent_pairs(counts: DataFrame, support: float) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.joins import join_bounded
+
 # Largest share of one user's list that one task pairs with the whole list.
 HUB_SPLIT = 4096
 
@@ -66,10 +68,10 @@ def _salted_wedges(edges: DataFrame, hub_split: int, users: DataFrame | None = N
 
     With ``users`` (a ``user`` column), only pairs whose ``user`` is listed there.
     """
-    deg = out_degrees(edges)
-    e = edges.join(deg, "src").withColumn(
-        "_k", F.greatest(F.lit(1).cast("long"), F.ceil(F.col("deg") / F.lit(hub_split)).cast("long"))
-    )
+    # only hubs need their degree: a small side, so a hub's list is not gathered for this join
+    hubs = out_degrees(edges).where(F.col("deg") > hub_split)
+    e = join_bounded(edges, hubs, "src", "left").withColumn(
+        "_k", F.coalesce(F.ceil(F.col("deg") / F.lit(hub_split)), F.lit(1)).cast("long"))
     left = e.select(
         F.col("src").alias("via"), F.col("dst").alias("user"),
         F.pmod(F.xxhash64("dst"), F.col("_k")).alias("_salt"),

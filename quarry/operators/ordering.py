@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import BROADCAST_MAX_ROWS
 
+# Largest k up to which Spark limits each group before it shuffles.
+PUSHED_GROUP_LIMIT = 1000
 # Bits of monotonically_increasing_id() that hold the row's index inside its partition.
 _ROW_BITS = 33
 
@@ -26,6 +28,12 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, *, rank_col: str =
     ``order_by`` must be a total order for a deterministic result. Adds ``rank_col``
     (1-based int).
     """
+    if not partition_by:  # a bounded heap in each task, whatever k is
+        df = df.orderBy(*order_by).limit(k)
+    elif k > PUSHED_GROUP_LIMIT:  # first the best of each group in each input partition
+        part = df.withColumn("_part", F.spark_partition_id())
+        best = Window.partitionBy(*partition_by, "_part").orderBy(*order_by)
+        df = part.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= k).drop("_part", "_place")
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k) \
         .withColumn(rank_col, F.col(rank_col).cast("int"))

@@ -67,13 +67,13 @@ def bigram_relative_frequency_by_collection(spark: SparkSession, tables_dir: str
 
 def next_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per token, its most frequent follower (ties by code point) with its share."""
-    best = B.top_followers(bigram_relative_frequency_job(spark, tables_dir), 1)
+    best = B.top_followers(counts(spark, tables_dir), 1)
     return best.select("w1", "w2", "n", "total", "rel_freq")
 
 
 def top_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per token, its ten most frequent followers with rank and share."""
-    ranked = B.top_followers(bigram_relative_frequency_job(spark, tables_dir), TOP_FOLLOWERS)
+    ranked = B.top_followers(counts(spark, tables_dir), TOP_FOLLOWERS)
     return ranked.select("w1", "rank", "w2", "n", "rel_freq")
 
 

@@ -92,9 +92,11 @@ def plain_decimal(c: F.Column) -> F.Column:
     """
     java = c.cast("string")
     positional = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+\z", "")
+    # the one exponent below 1e-3 in range; a decimal of 18 places would cut its digits
+    small = F.regexp_replace(java, r"^(?<sign>-?)(?<first>\d)\.(?:0|(?<rest>\d+))E-4$", "${sign}0.000${first}${rest}")
     positional = F.when(positional.endswith("."), F.concat(positional, F.lit("0"))).otherwise(positional)
     in_range = (F.abs(c) >= F.lit(1e-4)) & (F.abs(c) < F.lit(1e16))
-    return F.when(F.isnan(c), F.lit("NaN")).when(java.contains("E") & in_range, positional).otherwise(java)
+    return F.when(F.isnan(c), F.lit("NaN")).when(java.endswith("E-4"), small).when(java.contains("E") & in_range, positional).otherwise(java)
 
 
 def price_text() -> F.Column:

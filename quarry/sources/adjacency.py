@@ -46,7 +46,8 @@ def parse_friend_lines(lines: DataFrame) -> DataFrame:
     rest = trim_whitespace(F.col("_t").substr(F.length("_o") + 1, F.lit(2**31 - 1)))
     pieces = F.array_remove(F.split(rest, rf"{WHITESPACE_CLASS}*,{WHITESPACE_CLASS}*", -1), "")
     significant = F.regexp_replace(F.array_join("_pieces", ","), r"(^|,)0+([0-9])", "$1$2")
-    all_ids = significant.rlike(r"^([0-9]{1,19}(,[0-9]{1,19})*)?\z") & F.coalesce(
+    # looks for a fault: a pattern of the whole list would recurse once for each id
+    all_ids = ~significant.rlike("[^0-9,]|[0-9]{20}") & F.coalesce(
         F.array_max(F.col("_pieces").try_cast("array<decimal(38,0)>")) <= F.lit(_MAX_ID), F.lit(True))
     parsed = (
         lines.select(*_LINE_KEEP, t.alias("_t"))

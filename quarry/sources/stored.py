@@ -90,7 +90,7 @@ class VersionedTable:
         listed = self._bucket_list(snap[1], table)
         if listed is None:
             return self.spark.read.parquet(os.path.join(snap[1], table))
-        schema, folders = listed
+        schema, folders, _ = listed
         return self._read_folders(schema, list(folders.values()))
 
     def _read_folders(self, schema: StructType, folders: list[str]) -> DataFrame:
@@ -98,14 +98,16 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _bucket_list(self, snap_path: str, table: str) -> tuple[StructType, dict[int, str]] | None:
+    def _bucket_list(self, snap_path: str, table: str) -> tuple[StructType, dict[int, str], int | None] | None:
+        """Schema, folders by bucket or part, and the number of buckets that rows are dealt to."""
         path = self._Path(snap_path, table + _BUCKETS)
         if not self._fs.exists(path):
             return None
         stream = self._fs.open(path)
         try:
             reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            schema = StructType.fromJson(json.loads(reader.readLine()))
+            head = json.loads(reader.readLine())
+            schema = StructType.fromJson(head.get("schema", head))
             folders = {}
             line = reader.readLine()
             while line is not None:
@@ -114,22 +116,24 @@ class VersionedTable:
                 line = reader.readLine()
         finally:
             stream.close()
-        return schema, folders
+        return schema, folders, head.get("buckets")
 
     def upsert(self, version: int, table: str, rows: DataFrame, bucket_by: list[str | Column], buckets: int,
                merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                also: dict[str, DataFrame] | None = None) -> str:
         """Commit snapshot ``version`` with ``table`` = ``merge(stored rows, rows)``, bucket by bucket.
 
-        Rows go to bucket ``pmod(xxhash64(bucket_by), buckets)``. ``merge`` must work
+        Rows go to bucket ``pmod(xxhash64(bucket_by), buckets)``; the number of buckets is
+        stored with the table, so ``buckets`` only counts when it is new. ``merge`` must work
         key by key, with every key inside one bucket (``bucket_by`` a function of the key),
         so it only sees the stored rows of the buckets that ``rows`` touch; those are
         rewritten and every other bucket is carried over by reference. ``also`` are
         whole tables written into the same snapshot. Returns the snapshot path.
         """
-        bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(buckets)).cast("int")
         prev = self.latest(before=version)
         listed = self._bucket_list(prev[1], table) if prev else None
+        buckets = (listed and listed[2]) or buckets
+        bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(buckets)).cast("int")
         if prev is not None and listed is None:
             raise ValueError(f"table {table!r} of {prev[1]} is not bucketed")
         folders = listed[1] if listed else {}
@@ -151,7 +155,7 @@ class VersionedTable:
                 m = _BUCKET_DIR.match(st.getPath().getName())
                 if m and st.isDirectory():
                     keep[int(m.group(1))] = st.getPath().toString()
-        self._write_list(snap.path, table, merged.schema, keep)
+        self._write_list(snap.path, table, merged.schema, keep, buckets)
         for name, df in (also or {}).items():
             snap.write(name, df)
         return snap.commit()
@@ -184,10 +188,11 @@ class VersionedTable:
             snap.write(name, df)
         return snap.commit()
 
-    def _write_list(self, snap_path: str, table: str, schema: StructType, folders: dict[int, str]) -> None:
+    def _write_list(self, snap_path: str, table: str, schema: StructType, folders: dict[int, str],
+                    buckets: int | None = None) -> None:
         out = self._fs.create(self._Path(snap_path, table + _BUCKETS), False)
         try:
-            text = schema.json() + "".join(f"\n{b}\t{folders[b]}" for b in sorted(folders)) + "\n"
+            text = json.dumps({"schema": schema.jsonValue(), "buckets": buckets}) + "".join(f"\n{b}\t{folders[b]}" for b in sorted(folders)) + "\n"
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
