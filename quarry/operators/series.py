@@ -6,35 +6,41 @@ key's start averages the rows present). The frame counts rows, not time, and nev
 crosses keys. Nulls are ignored by the mean; a NaN in the frame gives NaN.
 
 A plain ``Window.partitionBy(key)`` sends each key to one task, so a key holding a large
-share of all rows becomes a straggler. Here every key is first cut into *buckets* of
-roughly ``rows_per_bucket`` rows along the leading order column, using per-key row
-counts and ranges (a small aggregate). Only keys that span more than one bucket are
-*hot*; their bucket bounds are broadcast after a size check. The window then runs per
-``(key, bucket)``; each bucket of a hot key receives the last ``window - 1`` rows of the
-buckets before it (from a small per-bucket tail table), so frames that straddle a
-bucket edge see the same rows as one unbroken window. When no key is hot the operator
-is exactly one window per key.
+share of all rows becomes a straggler. Keys with more than ``rows_per_bucket`` rows are
+therefore range-partitioned on the key and the whole order, which cuts them by the
+position of their rows, however unevenly these are spread in time. Each bucket receives
+the last ``window - 1`` rows before it (from a small table of bucket tails), so frames
+that straddle a bucket edge see the same rows as one unbroken window. All other keys are
+one window each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from quarry.operators.joins import join_bounded
 
 ROWS_PER_BUCKET = 1_000_000
 
 
-def _as_number(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("long")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c)
-    return c.cast("long")
+def ranged_buckets(df: DataFrame, key: Sequence[str], order_by: Sequence[str], buckets: int) -> DataFrame:
+    """Add ``_b``: which of about ``buckets`` equal runs a row falls into, sorted by key and order."""
+    ranged = df.repartitionByRange(buckets, *key, *order_by)
+    # checkpointed, so that a recomputed task cannot deal its rows to other buckets
+    return ranged.withColumn("_b", F.spark_partition_id()).checkpoint()
+
+
+def _with_carried(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], carry: int) -> DataFrame:
+    """``rows`` and, marked ``_carry``, the ``carry`` rows of the same key that precede each bucket ``_b``."""
+    last = Window.partitionBy(*key, "_b").orderBy(*[F.col(c).desc() for c in order_by])
+    tails = rows.withColumn("_t", F.row_number().over(last)).where(F.col("_t") <= carry).drop("_t")
+    tails = tails.withColumn("_g", F.row_number().over(Window.partitionBy(*key).orderBy(*order_by)))
+    firsts = tails.groupBy(*key, "_b").agg(F.min("_g").alias("_first")).where(F.col("_first") > 1)
+    wanted = firsts.select(*key, F.col("_b").alias("_to"), F.explode(
+        F.sequence(F.greatest(F.lit(1), F.col("_first") - carry), F.col("_first") - 1)).alias("_g"))
+    carried = tails.join(wanted, [*key, "_g"]).drop("_g", "_b").withColumnRenamed("_to", "_b")
+    return rows.withColumn("_carry", F.lit(False)).unionByName(carried.withColumn("_carry", F.lit(True)))
 
 
 def trailing_mean(df: DataFrame, key: Sequence[str], order_by: Sequence[str], value: str,
@@ -42,54 +48,24 @@ def trailing_mean(df: DataFrame, key: Sequence[str], order_by: Sequence[str], va
     """Add ``out``: the mean of ``value`` over the trailing ``window`` rows per key.
 
     ``order_by`` lists ascending column names and must be a total order within a key.
-    The first one is the bucketing axis and must be a number, date or timestamp.
     ``rows_per_bucket=None`` uses one plain window per key.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    order = [F.col(c).asc() for c in order_by]
-    if rows_per_bucket is None or window == 1:
-        w = Window.partitionBy(*key).orderBy(*order).rowsBetween(1 - window, 0)
-        return df.withColumn(out, F.avg(value).over(w))
-
-    lead = order_by[0]
-    axis = _as_number(F.col(lead), df.schema[lead].dataType)
-    stats = df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(axis).alias("_lo"), F.max(axis).alias("_hi")
-    ).select(
-        *key, "_lo", "_hi",
-        # bucket width along the axis so that a key gets about n / rows_per_bucket buckets
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(float(rows_per_bucket)) / F.col("_n")).cast("long"),
-        ).alias("_width"),
-    ).withColumn("_hot", F.floor((F.col("_hi") - F.col("_lo")) / F.col("_width")) > 0)
-    hot = stats.where("_hot").select(*key, "_lo", "_width").checkpoint(eager=True)
-    if hot.isEmpty():
-        # no key spans more than one bucket: one window per key is already balanced
-        w = Window.partitionBy(*key).orderBy(*order).rowsBetween(1 - window, 0)
-        return df.withColumn(out, F.avg(value).over(w))
-
-    rows = join_bounded(df, hot, list(key), how="left").withColumn(
-        "_b", F.coalesce(F.floor((axis - F.col("_lo")) / F.col("_width")).cast("long"), F.lit(0).cast("long"))
-    ).drop("_lo", "_width")
-
-    carry_n = window - 1
-    # last (window - 1) rows of every bucket of a hot key, numbered along the whole key
-    hot_rows = rows.join(hot.select(*key), list(key), "left_semi")
-    tail_w = Window.partitionBy(*key, "_b").orderBy(*[F.col(c).desc() for c in order_by])
-    tails = hot_rows.withColumn("_t", F.row_number().over(tail_w)).where(F.col("_t") <= carry_n).drop("_t")
-    tails = tails.withColumn("_g", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    firsts = tails.groupBy(*key, "_b").agg(F.min("_g").alias("_first"))
-    wanted = firsts.where(F.col("_first") > 1).select(
-        *key, F.col("_b").alias("_to"),
-        F.explode(F.sequence(F.greatest(F.lit(1).cast("long"), F.col("_first") - carry_n), F.col("_first") - 1)).alias("_g"),
-    )
-    carried = tails.join(wanted, [*key, "_g"]).drop("_g", "_b").withColumnRenamed("_to", "_b")
 
-    cols = df.columns
-    marked = rows.select(*cols, "_b", F.lit(False).alias("_carry")).unionByName(
-        carried.select(*cols, "_b", F.lit(True).alias("_carry"))
-    )
-    w = Window.partitionBy(*key, "_b").orderBy(*order).rowsBetween(1 - window, 0)
-    return marked.withColumn(out, F.avg(value).over(w)).where(~F.col("_carry")).drop("_b", "_carry")
+    def mean(rows: DataFrame, *by: str) -> DataFrame:
+        frame = Window.partitionBy(*by).orderBy(*order_by).rowsBetween(1 - window, 0)
+        return rows.withColumn(out, F.avg(value).over(frame))
+
+    if rows_per_bucket is None:
+        return mean(df, *key)
+    df = df.checkpoint()  # read twice below, computed once
+    # at most one key for every rows_per_bucket rows
+    large = df.groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_bucket).checkpoint()
+    n_large = large.agg(F.sum("_n")).first()[0]
+    if n_large is None:
+        return mean(df, *key)
+    large = large.drop("_n")
+    split = ranged_buckets(df.join(large, list(key), "left_semi"), key, order_by, -(-n_large // rows_per_bucket))
+    split = mean(_with_carried(split, key, order_by, window - 1), *key, "_b").where("NOT _carry")
+    return mean(df.join(large, list(key), "left_anti"), *key).unionByName(split.select(*df.columns, out))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import bigrams as B
 from quarry.operators.components import connected_components
 from quarry.operators.ordering import top_k
+from quarry.operators.series import ranged_buckets, trailing_mean
 from quarry.plans.quotes import plain_decimal
 from quarry.sources.adjacency import parse_friend_lines
 from quarry.sources.stored import VersionedTable
@@ -88,3 +89,11 @@ def test_connected_components(spark):
 
 def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_one_far_off_date_keeps_buckets_even(spark):
+    rows = spark.range(20_001).select(F.lit("K").alias("k"), F.when(F.col("id") == 0, -10**15).otherwise(F.col("id")).alias("t"))
+    sizes = [r["count"] for r in ranged_buckets(rows, ["k"], ["t"], 20).groupBy("_b").count().collect()]
+    assert sum(sizes) == 20_001 and len(sizes) == 20 and max(sizes) < 2_000
+    means = trailing_mean(rows.withColumn("v", F.col("t").cast("double")), ["k"], ["t"], "v", 3, rows_per_bucket=1_000)
+    assert means.where("t > 3 AND moving_avg != t - 1").count() == 0 and means.count() == 20_001
