@@ -58,6 +58,20 @@ def relative_frequency(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
     return with_share(dealt.join(totals, [*by, "w1", "_deal"]).select(*by, "w1", "w2", "n", "total"))
 
 
+def drift(counts: DataFrame, by: str) -> DataFrame:
+    """How far relative frequencies inside each ``by`` differ from the whole, also for pairs missing there.
+
+    ``by, w1, w2, n, total, rel_freq, corpus_rel_freq, drift``: for each first word of a
+    group, a row for every word that follows it anywhere. ``counts`` has ``by, w1, w2, n``.
+    """
+    overall = relative_frequency(add_counts(counts)).select(
+        "w1", "w2", F.col("rel_freq").alias("corpus_rel_freq"), F.pmod(F.xxhash64("w2"), F.lit(FOLLOWER_DEALS)).cast("int").alias("_deal"))
+    totals = bigram_marginals(counts, (by,)).withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(FOLLOWER_DEALS - 1))))
+    rows = overall.join(totals, ["w1", "_deal"]).join(counts, [by, "w1", "w2"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    return with_share(rows).select(by, "w1", "w2", "n", "total", "rel_freq", "corpus_rel_freq",
+                                   (F.col("rel_freq") - F.col("corpus_rel_freq")).alias("drift"))
+
+
 def with_share(totalled: DataFrame) -> DataFrame:
     """Adds ``rel_freq = n / total``."""
     return totalled.withColumn("rel_freq", F.col("n") / F.col("total"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.components import connected_components
 from quarry.operators.joins import join_bounded
 
 # Largest share of one user's list that one task pairs with the whole list.
@@ -124,6 +125,25 @@ def suggestions(edges: DataFrame, hub_split: int = HUB_SPLIT, max_linker_degree:
     return fresh.withColumn("mutual", F.size("via").cast("int"))
 
 
+def mutual_suggestions(edges: DataFrame, hub_split: int = HUB_SPLIT) -> DataFrame:
+    """``a, b, mutual``: pairs ``a < b`` that some user lists together and that do not list each other.
+
+    Counted, not listed: no array of linking users is built.
+    """
+    pairs = _salted_wedges(edges, hub_split).where("user < candidate").groupBy(
+        F.col("user").alias("a"), F.col("candidate").alias("b")).agg(F.count("*").cast("int").alias("mutual"))
+    return pairs.join(undirected_pairs(edges).select("a", "b"), ["a", "b"], "left_anti")
+
+
+def networks(edges: DataFrame, users: DataFrame) -> DataFrame:
+    """``user, component, size``: each of ``users`` with the smallest id of its network and the network's size."""
+    alone = users.select(F.col("user").alias("src"), F.col("user").alias("dst"))
+    found = connected_components(edges.unionByName(alone), "src", "dst").checkpoint()
+    # checkpointed, so that the join has an exchange of its own, which can split a giant network
+    sizes = found.groupBy("component").agg(F.count("*").alias("size")).checkpoint()
+    return found.join(sizes, "component").select(F.col("node").alias("user"), "component", "size")
+
+
 def suggestion_maps(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """``user, suggestions``: candidate -> linking users, one row per user, empty map when none."""
     entries = pairs.groupBy("user").agg(

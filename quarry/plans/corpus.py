@@ -58,11 +58,20 @@ def bigram_relative_frequency_job(spark: SparkSession, tables_dir: str) -> DataF
     return B.relative_frequency(counts(spark, tables_dir))
 
 
+def counts_by_collection(physical_lines: DataFrame) -> DataFrame:
+    """``collection, w1, w2, n``."""
+    phys = physical_lines.withColumn("collection", collection_of(F.col("path")))
+    return B.bigram_counts(B.bigram_occurrences(phys, keep=("collection",)), by=("collection",))
+
+
 def bigram_relative_frequency_by_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relative frequencies computed separately inside each corpus collection."""
-    phys = physical(spark, tables_dir).withColumn("collection", collection_of(F.col("path")))
-    occ = B.bigram_occurrences(phys, keep=("collection",))
-    return B.relative_frequency(B.bigram_counts(occ, by=("collection",)), by=("collection",))
+    return B.relative_frequency(counts_by_collection(physical(spark, tables_dir)), by=("collection",))
+
+
+def bigram_collection_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each bigram's relative frequency in a collection differs from the whole corpus."""
+    return B.drift(counts_by_collection(physical(spark, tables_dir)).checkpoint(), "collection")
 
 
 def next_word(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,3 +121,15 @@ def two_hop_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def two_hop_pair_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct friend-of-friend pairs, and the exact wedge total."""
     return G.two_hop_pair_estimate(edges(spark, tables_dir))
+
+
+def suggestion_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggestions that hold in both directions, each pair ``a < b`` once with its mutual friends counted."""
+    return G.mutual_suggestions(edges(spark, tables_dir))
+
+
+def friend_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The separate network each user belongs to, named by its smallest id, and its size."""
+    lines = friend_lines(spark, tables_dir)
+    e = G.edges_from_lists(lines)
+    return G.networks(e, G.all_users(e, G.owners_of(lines)))

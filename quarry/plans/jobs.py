@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.operators import bigrams as B
 from quarry.operators import graph as G
 from quarry.operators.ordering import positions_in_sorted, secondary_sort, top_k, top_k_distinct
+from quarry.plans.corpus import counts_by_collection
 from quarry.plans.people import people_sorted_by_sex, tuple_text
 from quarry.plans.quotes import moving_average_of_closes, price_text
 from quarry.sources.adjacency import list_rejects, parse_contact_lines, parse_friend_lines, valid_lists
@@ -119,6 +120,22 @@ def friend_suggestions(spark: SparkSession, input_path: str, output_dir: str, in
     write_table(result, os.path.join(output_dir, "friend_suggestions"))
 
 
+def friend_components(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
+    """Every user of a friend line table with the network it belongs to."""
+    parsed = parse_friend_lines(_read_lines(spark, input_path, input_format))
+    write_table(list_rejects(parsed), os.path.join(output_dir, "friend_line_rejects"))
+    lines = valid_lists(parsed)
+    edges = G.edges_from_lists(lines)
+    write_table(G.networks(edges, G.all_users(edges, G.owners_of(lines))), os.path.join(output_dir, "friend_components"))
+
+
+def bigram_collection_drift(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
+    """The bigrams of each collection, the most distinctive first."""
+    counts = counts_by_collection(split_physical_lines(_read_lines(spark, input_path, input_format))).checkpoint()
+    ordered = B.drift(counts, "collection").orderBy("collection", F.abs("drift").desc(), "w1", "w2")
+    write_table(ordered, os.path.join(output_dir, "bigram_collection_drift"))
+
+
 def person_records(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Typed person rows in ``person_records``, invalid lines in ``person_line_rejects``."""
     write_table(_people(spark, input_path, output_dir, input_format), os.path.join(output_dir, "person_records"))
@@ -183,6 +200,8 @@ JOBS = {
     "bigram_relative_frequency": bigram_relative_frequency,
     "common_friends": common_friends,
     "friend_suggestions": friend_suggestions,
+    "friend_components": friend_components,
+    "bigram_collection_drift": bigram_collection_drift,
 }
 
 

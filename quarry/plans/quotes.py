@@ -4,14 +4,14 @@ moving averages, current prices per key, vendor conflicts and late deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import utc_date
 from quarry.operators.ordering import positions_in_sorted, secondary_sort
 from quarry.operators.series import trailing_mean
 from quarry.sources.lines import read_named_lines
-from quarry.sources.quotes import close_rows, quote_rejects
+from quarry.sources.quotes import close_rows, parse_quote_lines, quote_rejects
 
 LATE_AFTER_DAYS = 7
 
@@ -46,6 +46,43 @@ def closing_price_moving_average_20(spark: SparkSession, tables_dir: str) -> Dat
     return moving_average_of_closes(closes(spark, tables_dir), 20)
 
 
+def moving_average_of_days(rows: DataFrame, days: int) -> DataFrame:
+    """Mean price per company over the ``days`` calendar days up to each close's date.
+
+    Closes are summed per company and date first: the window then sees one row a day,
+    however many closes a company has.
+    """
+    daily = rows.groupBy("company", "date").agg(F.sum("price").alias("_sum"), F.count("*").alias("_n"))
+    frame = Window.partitionBy("company").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    daily = daily.select("company", "date", (F.sum("_sum").over(frame) / F.sum("_n").over(frame)).alias("moving_avg"))
+    return rows.join(daily, ["company", "date"]).select("line_id", "company", "date", "price", "moving_avg")
+
+
+def closing_price_moving_average_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing mean close over 30 calendar days, for series with gaps."""
+    return moving_average_of_days(closes(spark, tables_dir), 30)
+
+
+def vendor_coverage(lines: DataFrame) -> DataFrame:
+    """``vendor, date, companies``: companies with a valid close from each vendor on each trading day.
+
+    Vendors are the second part of a path; corrections are nobody's delivery. A vendor that
+    delivered nothing for a day that another one covers has a row with 0.
+    """
+    vendor = F.get(F.split("path", "/"), 1)
+    parsed = parse_quote_lines(lines).select(vendor.alias("vendor"), "company", "date", "reason").where("vendor != 'corrections'")
+    covered = parsed.where("reason IS NULL").groupBy("vendor", "date").agg(F.count_distinct("company").alias("companies")).checkpoint()
+    # the calendar is one short array, whatever the number of closes
+    calendar = covered.agg(F.collect_set("date")).scalar()
+    grid = parsed.select("vendor").distinct().select("vendor", F.explode(calendar).alias("date"))
+    return grid.join(covered, ["vendor", "date"], "left").select("vendor", "date", F.coalesce("companies", F.lit(0)).alias("companies"))
+
+
+def quote_vendor_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and trading day, the companies with a valid close; 0 shows a missing delivery."""
+    return vendor_coverage(read_named_lines(spark, tables_dir, "quote_lines"))
+
+
 def current_closes(rows: DataFrame) -> DataFrame:
     """One row per ``(company, date)``: the latest landed line wins (then largest line_id)."""
     latest = F.struct("landed_at", "line_id")
