@@ -125,6 +125,13 @@ def suggestions(edges: DataFrame, hub_split: int = HUB_SPLIT, max_linker_degree:
     return fresh.withColumn("mutual", F.size("via").cast("int"))
 
 
+def suggestion_counts(edges: DataFrame, hub_split: int = HUB_SPLIT) -> DataFrame:
+    """``user, candidate, mutual``: ``suggestions`` with linking users counted instead of listed."""
+    counted = _salted_wedges(edges, hub_split).groupBy("user", "candidate").agg(F.count("*").cast("int").alias("mutual"))
+    existing = edges.select(F.col("src").alias("user"), F.col("dst").alias("candidate"))
+    return counted.join(existing, ["user", "candidate"], "left_anti")
+
+
 def mutual_suggestions(edges: DataFrame, hub_split: int = HUB_SPLIT) -> DataFrame:
     """``a, b, mutual``: pairs ``a < b`` that some user lists together and that do not list each other.
 
@@ -190,6 +197,14 @@ def common_friends(edges: DataFrame, pairs: DataFrame | None = None) -> DataFram
     return pairs.join(common, ["a", "b"], "left").select("a", "b", F.coalesce("common", empty).alias("common"))
 
 
+def common_friend_counts(edges: DataFrame) -> DataFrame:
+    """``a, b, mutual``: ``common_friends`` of every connected pair, counted instead of listed."""
+    pairs = undirected_pairs(edges).select("a", "b")
+    hits = _is_listed(_expand_from_smaller(pairs, edges), edges, "o", "w")
+    counted = hits.groupBy("a", "b").agg(F.count("*").cast("int").alias("mutual"))
+    return pairs.join(counted, ["a", "b"], "left").select("a", "b", F.coalesce("mutual", F.lit(0)).alias("mutual"))
+
+
 def triangle_count(edges: DataFrame) -> DataFrame:
     """``triangles``: unordered triples of users that are pairwise connected (either direction)."""
     pairs = undirected_pairs(edges).select("a", "b")

@@ -50,6 +50,6 @@ def contact_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_mutual_contact_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten connected pairs with the most mutual contacts."""
-    pairs = common_friends_job(spark, tables_dir).select("a", "b", F.size("common").cast("int").alias("mutual"))
+    pairs = G.common_friend_counts(contact_edges(spark, tables_dir))
     ranked = top_k(pairs, [F.col("mutual").desc(), F.col("a").asc(), F.col("b").asc()], TOP_PAIRS)
     return ranked.select("rank", "a", "b", "mutual")

@@ -2,7 +2,7 @@ import os
 
 from quarry.plans import jobs
 from quarry.sources.lines import read_text_lines
-from tests.helpers import collect, line_table
+from tests.helpers import collect, files_table, line_table
 
 # invented person and contact lines
 PEOPLE = ["ann,34,F", "bob,19,M", "cat,52,F", "cat,52,F", "bad"]
@@ -61,3 +61,17 @@ def test_command_line_job_reads_text_files(spark, scratch):
            for r in spark.read.parquet(os.path.join(out, "friend_suggestions")).collect()}
     assert got[2] == {6: [1, 4], 8: [1]} and got[1] == {} and len(got) == 8
     assert spark.read.parquet(os.path.join(out, "friend_line_rejects")).first().reason == "bad_owner"
+
+
+def test_network_and_drift_jobs_write_their_results(spark, scratch):
+    src, out = os.path.join(scratch, "friends"), os.path.join(scratch, "out")
+    line_table(spark, ["1 2", "3", "4 2", "x"]).write.parquet(src)
+    jobs.friend_components(spark, src, out)
+    found = spark.read.parquet(os.path.join(out, "friend_components"))
+    assert collect(found, "user", "component", "size") == [(1, 1, 3), (2, 1, 3), (3, 3, 1), (4, 1, 3)]
+    assert spark.read.parquet(os.path.join(out, "friend_line_rejects")).count() == 1
+    text = os.path.join(scratch, "corpus")
+    files_table(spark, {"corpus/x/a.txt": ["a b", "a b", "a c"], "corpus/y/b.txt": ["a c"]}).write.parquet(text)
+    jobs.bigram_collection_drift(spark, text, out)
+    found = spark.read.parquet(os.path.join(out, "bigram_collection_drift"))
+    assert collect(found, "collection", "w2", "n", "total") == [("x", "b", 2, 3), ("x", "c", 1, 3), ("y", "b", 0, 1), ("y", "c", 1, 1)]
