@@ -3,9 +3,9 @@
 Unlabelled texts are mostly harmless but hold toxic ones too. The classifier minimises the
 non-negative positive-unlabelled risk: the loss of calling unlabelled texts harmless, less
 the share of it that toxic texts among them are expected to cause, which may not push the
-estimate below zero. Its inputs are the words that are much more frequent in toxic texts
-than in others. A logistic curve fitted on labelled texts turns its output into a
-probability.
+estimate below zero. Its inputs are words, and word stems that a text keeps returning to,
+which toxic texts hold significantly more often than others. A logistic curve fitted on
+labelled texts turns its output into a probability.
 """
 
 from __future__ import annotations
@@ -19,34 +19,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.labelled import fit_logistic, held_out, labelled_texts, logistic, sampled_texts
-from quarry.llm.word_hashes import word_hashes
+from quarry.llm.word_hashes import mix, word_hashes
 
 # labelled texts of each class, and unlabelled texts, that a model is trained on
 SAMPLE_ROWS = 3_000
 UNLABELLED_ROWS = 8_000
-WORDS = 256
+TRAITS = 256
+# log-likelihood ratio above which a difference is chance in one of 1,000 cases
+SIGNIFICANT = 10.83
+# bytes that make a stem, and how many of 250 words must share one to tell something
+STEM_BYTES = 6
+STEM_LEVELS = np.array([2, 3, 4, 5, 6, 8, 10, 12], np.uint64)
 EPOCHS = 60
 BATCHES = 20
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def _words(text: str) -> np.ndarray:
-    """The distinct hashes of a text's words, without punctuation and the case of A-Z."""
-    return np.unique(word_hashes(text.encode().translate(_NO_PUNCTUATION).decode(), lower=True))
+def _traits(text: str) -> np.ndarray:
+    """Hashes of a text's words and of how densely it uses their stems, sorted and distinct.
+
+    Punctuation and the case of A-Z do not count. The density of a stem is one trait for
+    each level that it reaches; in texts under 60 words it is that of a text of 60.
+    """
+    text = text.encode().translate(_NO_PUNCTUATION).decode()
+    stems, times = np.unique(word_hashes(text, lower=True, leading=STEM_BYTES), return_counts=True)
+    share = 250 * times / max(60, times.sum())
+    often = share >= STEM_LEVELS[0]
+    reached = share[often, None] >= STEM_LEVELS
+    return np.unique(np.concatenate([word_hashes(text, lower=True), mix((stems[often, None] + STEM_LEVELS)[reached])]))
+
+
+def _surprise(held: np.ndarray, texts: int, share: np.ndarray) -> np.ndarray:
+    """Log-likelihood gained by the observed share of ``texts`` that hold a trait over the expected ``share``."""
+    parts = ((held, texts * share), (texts - held, texts * (1 - share)))
+    return sum(seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1)) for seen, expected in parts)
 
 
-def telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], n: int = WORDS) -> np.ndarray:
-    """The ``n`` words whose share of toxic texts most exceeds their share of unlabelled ones, sorted."""
-    words, at = np.unique(np.concatenate([*toxic, *unlabelled]), return_inverse=True)
+def telling_traits(toxic: list[np.ndarray], unlabelled: list[np.ndarray], n: int = TRAITS) -> np.ndarray:
+    """Up to ``n`` traits that significantly more toxic texts hold than unlabelled ones, sorted."""
+    traits, at = np.unique(np.concatenate([*toxic, *unlabelled]), return_inverse=True)
     cut = sum(map(len, toxic))
-    shares = [np.bincount(part, minlength=len(words)) / len(texts) for part, texts in ((at[:cut], toxic), (at[cut:], unlabelled))]
-    rare = 10 / len(toxic)  # holds back words seen in a few texts only
-    return np.sort(words[np.argsort(-(shares[0] + rare) / (shares[1] + rare), kind="stable")[:n]])
+    held = [np.bincount(part, minlength=len(traits)) for part in (at[:cut], at[cut:])]
+    sizes = len(toxic), max(1, len(unlabelled))
+    ratio = 2 * sum(_surprise(h, size, sum(held) / sum(sizes)) for h, size in zip(held, sizes))
+    ratio[held[0] / sizes[0] <= held[1] / sizes[1]] = 0
+    best = np.argsort(-ratio, kind="stable")[:n]
+    return np.sort(traits[best[ratio[best] >= SIGNIFICANT]])
 
 
-def held_words(words: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
-    """For each text, which of ``words`` it holds."""
-    return np.array([np.isin(words, t, assume_unique=True) for t in texts], float).reshape(len(texts), len(words))
+def held_traits(traits: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
+    """For each text, which of ``traits`` it holds."""
+    return np.array([np.isin(traits, t, assume_unique=True) for t in texts], float).reshape(len(texts), len(traits))
 
 
 def fit_positive_unlabelled(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, ridge: float = 1e-3) -> np.ndarray:
@@ -76,19 +99,19 @@ def fit_positive_unlabelled(toxic: np.ndarray, unlabelled: np.ndarray, prior: fl
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """Words, their weights and the calibration; None without labels of both classes."""
+    """Traits, their weights and the calibration; None without labels of both classes."""
     labelled = labelled_texts(docs, labels, "toxic", SAMPLE_ROWS)
     if labelled["label"].nunique() < 2:
         return None
     chosen = docs.where(~held_out()).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(UNLABELLED_ROWS)
-    unlabelled = [_words(t) for t in sampled_texts(docs, chosen)["text"]]
-    texts, label = [_words(t) for t in labelled["text"]], labelled["label"].to_numpy(float)
+    unlabelled = [_traits(t) for t in sampled_texts(docs, chosen)["text"]]
+    texts, label = [_traits(t) for t in labelled["text"]], labelled["label"].to_numpy(float)
     toxic = [t for t, y in zip(texts, label) if y]
-    words = telling_words(toxic, unlabelled)
+    traits = telling_traits(toxic, unlabelled)
     prior = float(np.average(label, weights=labelled["weight"]))
-    weights = fit_positive_unlabelled(held_words(words, toxic), held_words(words, unlabelled), prior)
-    output = held_words(words, texts) @ weights[:-1] + weights[-1]
-    return words, weights, fit_logistic(output[:, None], label, labelled["weight"].to_numpy(), ridge=1e-4)
+    weights = fit_positive_unlabelled(held_traits(traits, toxic), held_traits(traits, unlabelled), prior)
+    output = held_traits(traits, texts) @ weights[:-1] + weights[-1]
+    return traits, weights, fit_logistic(output[:, None], label, labelled["weight"].to_numpy(), ridge=1e-4)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -96,7 +119,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``predicted`` is 1 from a score of 0.7. Labels of the held-out fold are never read, and
     nothing but the text enters a score. Null and empty texts score as texts without any
-    telling word; all scores are 0 where labels of one class are missing. One row for each
+    telling trait; all scores are 0 where labels of one class are missing. One row for each
     input row.
     """
     model = train(docs, labels)
@@ -107,8 +130,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             if model is None:
                 yield pd.Series(np.zeros(len(texts)))
                 continue
-            words, weights, fitted = model
-            output = held_words(words, [_words(t) for t in texts]) @ weights[:-1] + weights[-1]
+            traits, weights, fitted = model
+            output = held_traits(traits, [_traits(t) for t in texts]) @ weights[:-1] + weights[-1]
             yield pd.Series(logistic(fitted, output[:, None]))
 
     return docs.select("doc_id", held_out().alias("held_out"), score(F.coalesce("text", F.lit(""))).alias("score")).withColumn(

@@ -48,7 +48,7 @@ def _next_space(data: np.ndarray, begin: int) -> int:
     return len(data)
 
 
-def _hash_slice(data: np.ndarray) -> np.ndarray:
+def _hash_slice(data: np.ndarray, leading: int | None) -> np.ndarray:
     solid = ~_WHITE[data]
     edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
     sizes = edges[1::2] - edges[::2]
@@ -56,18 +56,24 @@ def _hash_slice(data: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.uint64)
     starts = np.cumsum(sizes) - sizes
     place = np.arange(int(sizes.sum())) - np.repeat(starts, sizes)
-    return np.add.reduceat(_BYTES[data[solid]] * _power(_STEP, int(sizes.max()))[place], starts)
+    values = _BYTES[data[solid]] * _power(_STEP, int(sizes.max()))[place]
+    if leading:
+        values[place >= leading] = 0
+    return np.add.reduceat(values, starts)
 
 
-def word_hashes(text: str, lower: bool = False) -> np.ndarray:
-    """The hash of each word of ``text``; with ``lower``, A-Z count as a-z."""
+def word_hashes(text: str, lower: bool = False, leading: int | None = None) -> np.ndarray:
+    """The hash of each word of ``text``; with ``lower``, A-Z count as a-z.
+
+    With ``leading``, words that start with the same so many bytes have the same hash.
+    """
     data = np.frombuffer(text.encode(), np.uint8)
     if lower:
         data = _LOWER[data]
     parts, begin = [np.zeros(0, np.uint64)], 0
     while begin < len(data):
         end = _next_space(data, begin + _SLICE)
-        parts.append(_hash_slice(data[begin:end]))
+        parts.append(_hash_slice(data[begin:end], leading))
         begin = end
     return mix(np.concatenate(parts))
 
