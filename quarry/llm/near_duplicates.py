@@ -1,17 +1,19 @@
 """Near duplicates, by an inverted join of MinHash signatures.
 
-The signature of a document has ``COORDINATES`` coordinates, each folding ``FOLDED``
-minimum hashes of its shingles. Documents with equal shingle sets are one class from the
+The signature of a document has ``COORDINATES`` coordinates, each folding several minimum
+hashes of its shingles: as many as the wanted similarity allows, so that few other
+documents meet. Documents with equal shingle sets are one class from the
 start; one document of each class is posted under its coordinate-value pairs. Documents
 that meet in a posting are counted, and pairs that meet at least ``LEAST_MEETINGS`` times
 are candidates; a posting with very many documents links them all to its smallest one
 instead of pairing them. Candidates form clusters, and inside each cluster the links are
-decided on the full shingle sets. Two documents above the threshold meet too rarely less
-than once in 100,000 cases.
+decided on the full shingle sets. Two documents at the threshold meet too rarely in one of
+100,000 cases (``MISSED``), more similar ones less often.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +27,9 @@ from quarry.llm.word_hashes import RunHashes, mix, word_hashes
 from quarry.operators.components import connected_components
 
 COORDINATES = 48
-FOLDED = 8
+MOST_FOLDED = 8
 LEAST_MEETINGS = 2
+MISSED = 1e-5
 # postings with more documents than this are linked as stars
 PAIRED_POSTING = 50
 # documents, and shingles, of a cluster that are compared in one task
@@ -34,8 +37,8 @@ BLOCK_DOCS = 2_000
 BLOCK_SHINGLES = 4_000_000
 
 _rng = np.random.default_rng(11)
-_FACTORS = (_rng.integers(0, 2**32, (COORDINATES * FOLDED, 1), dtype=np.uint32) | np.uint32(1))
-_SHIFTS = _rng.integers(0, 2**32, (COORDINATES * FOLDED, 1), dtype=np.uint32)
+_FACTORS = (_rng.integers(0, 2**32, (COORDINATES * MOST_FOLDED, 1), dtype=np.uint32) | np.uint32(1))
+_SHIFTS = _rng.integers(0, 2**32, (COORDINATES * MOST_FOLDED, 1), dtype=np.uint32)
 _PLACES = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
 
@@ -48,19 +51,29 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     return np.unique(RunHashes(hashes).all(min(words, len(hashes)))) if len(hashes) else hashes
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def folded_hashes(percent: int) -> int:
+    """The most hashes that a coordinate can fold while documents of this similarity still meet."""
+    for folded in range(MOST_FOLDED, 1, -1):
+        meet = (percent / 100) ** folded
+        if sum(math.comb(COORDINATES, k) * meet**k * (1 - meet) ** (COORDINATES - k) for k in range(LEAST_MEETINGS)) < MISSED:
+            return folded
+    return 1
+
+
+def signature(shingles: np.ndarray, folded: int) -> np.ndarray:
     """The coordinates of a set of shingles; place and value are folded into one number."""
+    factors, shifts = _FACTORS[:COORDINATES * folded], _SHIFTS[:COORDINATES * folded]
     low, lowest = (shingles >> np.uint64(32)).astype(np.uint32), None
     for k in range(0, len(low), 256):
-        part = (_FACTORS * low[k:k + 256] + _SHIFTS).min(axis=1)
+        part = (factors * low[k:k + 256] + shifts).min(axis=1)
         lowest = part if lowest is None else np.minimum(lowest, part)
-    folded = _PLACES.copy()
-    for column in lowest.reshape(COORDINATES, FOLDED).T:
-        folded = mix(folded + column)
-    return folded.view(np.int64)
+    values = _PLACES.copy()
+    for column in lowest.reshape(COORDINATES, folded).T:
+        values = mix(values + column)
+    return values.view(np.int64)
 
 
-def _signed(words: int):
+def _signed(words: int, folded: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, first, second, signatures = [], [], [], []
@@ -70,7 +83,7 @@ def _signed(words: int):
                 # the set's identity, together with its size
                 first.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
                 second.append(int(mix(shingles ^ np.uint64(_PLACES[0])).sum(dtype=np.uint64).view(np.int64)))
-                signatures.append(signature(shingles) if len(shingles) else np.zeros(0, np.int64))
+                signatures.append(signature(shingles, folded) if len(shingles) else np.zeros(0, np.int64))
             ends = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
@@ -130,7 +143,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     without an id are kept unless another document has the same shingles.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = written(docs.mapInArrow(_signed(words), "doc_id long, n_shingles long, s1 long, s2 long,"
+    signed = written(docs.mapInArrow(_signed(words, folded_hashes(percent)), "doc_id long, n_shingles long, s1 long, s2 long,"
                                                      " signature array<long>"), "signed")
     same = ["n_shingles", "s1", "s2"]
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
