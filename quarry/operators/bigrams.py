@@ -86,6 +86,28 @@ def top_followers(counts: DataFrame, k: int) -> DataFrame:
     return with_share(best.join(bigram_marginals(counts), "w1"))
 
 
+def collocations(counts: DataFrame, least: float) -> DataFrame:
+    """``w1, w2, n, expected, score``: pairs more frequent than chance, by log-likelihood ratio.
+
+    ``expected`` is the count if second words did not depend on first ones; pairs with a
+    higher count and a ``score`` of at least ``least`` are kept. Both words' totals are sent
+    to several groups of pairs, so a very common word is spread over many tasks.
+    """
+    deals = F.explode(F.sequence(F.lit(0), F.lit(FOLLOWER_DEALS - 1))).alias("_deal")
+    first = bigram_marginals(counts).select("w1", F.col("total").alias("_r"), deals)
+    second = counts.groupBy("w2").agg(F.sum("n").alias("_c")).select("w2", "_c", deals)
+    by_w1, by_w2 = (F.pmod(F.xxhash64(word), F.lit(FOLLOWER_DEALS)).cast("int") for word in ("w1", "w2"))
+    rows = counts.withColumn("_deal", by_w2).join(first, ["w1", "_deal"]).drop("_deal")
+    rows = rows.withColumn("_deal", by_w1).join(second, ["w2", "_deal"])
+    rows = rows.withColumn("_all", counts.agg(F.sum("n")).scalar())
+
+    n, r, c, total = (F.col(name).cast("double") for name in ("n", "_r", "_c", "_all"))
+    cells = [(n, r, c), (r - n, r, total - c), (c - n, total - r, c), (total - r - c + n, total - r, total - c)]
+    gains = [F.when(seen > 0, seen * F.ln(seen * total / (row * column))).otherwise(0.0) for seen, row, column in cells]
+    scored = rows.select("w1", "w2", "n", (r * c / total).alias("expected"), (2 * sum(gains[1:], gains[0])).alias("score"))
+    return scored.where((F.col("n") > F.col("expected")) & (F.col("score") >= least))
+
+
 def frequent_pairs(counts: DataFrame, support: float) -> DataFrame:
     """Pairs whose count is at least ``support`` times all bigram occurrences."""
     total = counts.agg(F.sum("n")).scalar()
@@ -98,5 +120,6 @@ __all__ = [
     "bigram_marginals",
     "relative_frequency",
     "top_followers",
+    "collocations",
     "frequent_pairs",
 ]

@@ -151,6 +151,42 @@ def networks(edges: DataFrame, users: DataFrame) -> DataFrame:
     return found.join(sizes, "component").select(F.col("node").alias("user"), "component", "size")
 
 
+def suggestion_hits(early: DataFrame, edges: DataFrame) -> DataFrame:
+    """``mutual, suggestions, came_true, hit_rate``: suggestions from ``early`` edges that are in ``edges``."""
+    later = edges.select(F.col("src").alias("user"), F.col("dst").alias("candidate"), F.lit(1).alias("_hit"))
+    return suggestion_counts(early).join(later, ["user", "candidate"], "left").groupBy("mutual").agg(
+        F.count("*").alias("suggestions"), F.count("_hit").alias("came_true")
+    ).withColumn("hit_rate", F.col("came_true") / F.col("suggestions"))
+
+
+def influence(edges: DataFrame, users: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """``user, rank``: PageRank of ``users``, who pass their rank to those they list.
+
+    Users that list nobody pass it to everybody alike. Ranks sum to 1. Rounds go on until
+    the distance to the exact solution is below ``tolerance`` of the lowest possible rank,
+    so every single rank is that exact. What flows to a user is summed before it is
+    shuffled, so a user that very many list is no burden; each round is checkpointed.
+    """
+    degrees = out_degrees(edges).checkpoint()
+    state = users.join(degrees, users.user == degrees.src, "left").select("user", "deg").checkpoint()
+    n = state.count()
+    links = edges.join(degrees, "src").select("src", "dst", "deg").checkpoint()
+    ranks = state.select("user", "deg", F.lit(1 / max(n, 1)).alias("rank"))
+    while n:
+        passed = links.join(ranks.select(F.col("user").alias("src"), "rank"), "src").groupBy("dst").agg(
+            F.sum(F.col("rank") / F.col("deg")).alias("_in"))
+        idle = ranks.where("deg IS NULL").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        rank = (1 - damping + damping * idle) / n + damping * F.coalesce("_in", F.lit(0.0))
+        after = ranks.join(passed, ranks.user == passed.dst, "left").select(
+            "user", "deg", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("_change")).checkpoint()
+        change = after.agg(F.sum("_change")).first()[0]
+        ranks = after.drop("_change")
+        # each round shrinks the distance at least by the damping factor
+        if change * damping / (1 - damping) <= tolerance * (1 - damping) / n:
+            break
+    return ranks.select("user", "rank")
+
+
 def suggestion_maps(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """``user, suggestions``: candidate -> linking users, one row per user, empty map when none."""
     entries = pairs.groupBy("user").agg(

@@ -16,6 +16,8 @@ from quarry.sources.lines import read_named_lines
 TOP_FOLLOWERS = 10
 TOP_PAIRS = 10
 FREQUENT_SUPPORT = 0.0001
+# log-likelihood ratio that chance exceeds in one of 1,000 cases
+SIGNIFICANT = 10.83
 # log2 of the HyperLogLog sketch size: 2^18 registers give a relative standard error of
 # about 0.2%, so a 2% bound is ten errors away
 SKETCH_LG_K = 18
@@ -103,6 +105,11 @@ def frequent_bigrams_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.frequent_pairs(counts(spark, tables_dir), FREQUENT_SUPPORT).select("w1", "w2", F.col("n").alias("n_est"))
 
 
+def collocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word pairs that stand together significantly more often than chance (0.1% level)."""
+    return B.collocations(counts(spark, tables_dir).checkpoint(), SIGNIFICANT)
+
+
 def distinct_tokens_by_collection_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection: estimated distinct tokens and exact token occurrences.
 

@@ -133,3 +133,27 @@ def friend_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = friend_lines(spark, tables_dir)
     e = G.edges_from_lists(lines)
     return G.networks(e, G.all_users(e, G.owners_of(lines)))
+
+
+def backtest(lines: DataFrame, table: DataFrame) -> DataFrame:
+    """How often suggestions from early lists came true, by number of mutual friends.
+
+    ``lines`` are valid lists of the line table ``table``; those that landed nearer to the
+    table's first file than to its last are early.
+    """
+    landed = F.unix_micros("landed_at")
+    first, last = table.agg(F.min(landed), F.max(landed)).first()
+    early = lines.where(landed - F.lit(first) < F.lit(last) - landed)
+    return G.suggestion_hits(G.edges_from_lists(early), G.edges_from_lists(lines))
+
+
+def suggestion_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hit rate of suggestions made from the earlier half of the files, by number of mutual friends."""
+    return backtest(friend_lines(spark, tables_dir), read_named_lines(spark, tables_dir, "friend_lists"))
+
+
+def friend_influence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every user over who lists whom."""
+    lines = friend_lines(spark, tables_dir)
+    e = G.edges_from_lists(lines).checkpoint()
+    return G.influence(e, G.all_users(e, G.owners_of(lines)))

@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 from quarry.operators import bigrams as B
 from quarry.operators import graph as G
 from quarry.operators.ordering import positions_in_sorted, secondary_sort, top_k, top_k_distinct
-from quarry.plans.corpus import counts_by_collection
+from quarry.operators.trades import daily_bars
+from quarry.plans.corpus import counts_by_collection, SIGNIFICANT
+from quarry.plans.exports import exported_results
+from quarry.plans.friends import backtest
 from quarry.plans.people import people_sorted_by_sex, tuple_text
-from quarry.plans.quotes import moving_average_of_closes, price_text
+from quarry.plans.quotes import compare_closes, current_closes, moving_average_of_closes, price_risk, price_text
 from quarry.sources.adjacency import list_rejects, parse_contact_lines, parse_friend_lines, valid_lists
 from quarry.sources.corpus import split_physical_lines
-from quarry.sources.lines import read_line_table, read_text_line_table
+from quarry.sources.lines import read_line_table, read_text_line_table, table_path
 from quarry.sources.people import parse_person_lines, PERSON_COLUMNS, REJECT_COLUMNS
 from quarry.sources.quotes import parse_quote_lines, CLOSE_COLUMNS
-from quarry.sources.writers import write_table, write_text_by_group
+from quarry.sources.writers import write_table, write_text_by_group, write_tuples
 
 
 def _read_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
@@ -136,6 +139,47 @@ def bigram_collection_drift(spark: SparkSession, input_path: str, output_dir: st
     write_table(ordered, os.path.join(output_dir, "bigram_collection_drift"))
 
 
+def company_risk(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
+    """Return, volatility and deepest fall of every company in a quote line table."""
+    prices = current_closes(_closes(spark, input_path, output_dir, input_format))
+    write_table(price_risk(prices), os.path.join(output_dir, "company_risk"))
+
+
+def close_reconciliation(spark: SparkSession, tables_dir: str, output_dir: str, input_format: str = "parquet") -> None:
+    """Last trades beside official closes, from a folder holding ``trades`` and ``quote_lines`` tables."""
+    prices = current_closes(_closes(spark, table_path(tables_dir, "quote_lines"), output_dir, input_format))
+    bars = daily_bars(spark.read.parquet(table_path(tables_dir, "trades")))
+    write_table(compare_closes(bars, prices), os.path.join(output_dir, "close_reconciliation"))
+
+
+def collocations(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
+    """The fixed phrases of a corpus line table."""
+    occ = B.bigram_occurrences(split_physical_lines(_read_lines(spark, input_path, input_format)))
+    write_table(B.collocations(B.bigram_counts(occ).checkpoint(), SIGNIFICANT), os.path.join(output_dir, "collocations"))
+
+
+def suggestion_backtest(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
+    """How often suggestions from the earlier files of a friend line table came true."""
+    table = _read_lines(spark, input_path, input_format)
+    write_table(backtest(valid_lists(parse_friend_lines(table)), table), os.path.join(output_dir, "suggestion_backtest"))
+
+
+def friend_influence(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
+    """PageRank of every user of a friend line table, highest first."""
+    lines = valid_lists(parse_friend_lines(_read_lines(spark, input_path, input_format)))
+    edges = G.edges_from_lists(lines).checkpoint()
+    ranks = G.influence(edges, G.all_users(edges, G.owners_of(lines)))
+    write_table(ranks.orderBy(F.col("rank").desc(), "user"), os.path.join(output_dir, "friend_influence"))
+
+
+def tuple_text_export(spark: SparkSession, tables_dir: str, output_dir: str, input_format: str = "parquet") -> None:
+    """People, bigram counts and friendships of a folder of tables as tuple text, one folder each."""
+    if input_format != "parquet":
+        raise ValueError("the export reads a folder of Parquet tables")
+    for name, rows in exported_results(spark, tables_dir).items():
+        write_tuples(rows, os.path.join(output_dir, name))
+
+
 def person_records(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
     """Typed person rows in ``person_records``, invalid lines in ``person_line_rejects``."""
     write_table(_people(spark, input_path, output_dir, input_format), os.path.join(output_dir, "person_records"))
@@ -202,13 +246,19 @@ JOBS = {
     "friend_suggestions": friend_suggestions,
     "friend_components": friend_components,
     "bigram_collection_drift": bigram_collection_drift,
+    "company_risk": company_risk,
+    "close_reconciliation": close_reconciliation,
+    "collocations": collocations,
+    "suggestion_backtest": suggestion_backtest,
+    "friend_influence": friend_influence,
+    "tuple_text_export": tuple_text_export,
 }
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m quarry.plans.jobs", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--input", required=True, help="Parquet line table (or trade feed) to read")
+    parser.add_argument("--input", required=True, help="Parquet line table (or trade feed) to read; a folder of tables for jobs that join several")
     parser.add_argument("--output", required=True, help="folder to create for the results")
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"],
                         help="input as Parquet line tables or as plain text files")

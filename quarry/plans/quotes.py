@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quarry.functions import utc_date
 from quarry.operators.ordering import positions_in_sorted, secondary_sort
 from quarry.operators.series import trailing_mean
-from quarry.sources.lines import read_named_lines
+from quarry.operators.trades import daily_bars
+from quarry.sources.lines import read_named_lines, table_path
 from quarry.sources.quotes import close_rows, parse_quote_lines, quote_rejects
 
 LATE_AFTER_DAYS = 7
@@ -100,6 +101,45 @@ def latest_closing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_closes(closes(spark, tables_dir))
 
 
+def price_risk(prices: DataFrame) -> DataFrame:
+    """``company, closes, total_return, volatility, max_drawdown`` over one price per company and date.
+
+    Prices that are not finite and above 0 are left out. Volatility is the sample standard
+    deviation of the returns from one price to the next, null with fewer than two returns;
+    the drawdown is the deepest fall below the highest price so far.
+    """
+    good = prices.where("price > 0 AND price < DOUBLE('Infinity')").select("company", "date", "price")
+    by_date = Window.partitionBy("company").orderBy("date")
+    steps = good.select("company", "date", "price", (F.col("price") / F.lag("price").over(by_date) - 1).alias("_return"),
+                        (1 - F.col("price") / F.max("price").over(by_date)).alias("_fall"))
+    return steps.groupBy("company").agg(
+        F.count("*").alias("closes"),
+        (F.max_by("price", "date") / F.min_by("price", "date") - 1).alias("total_return"),
+        F.when(F.count("_return") >= 2, F.stddev_samp("_return")).alias("volatility"),
+        F.max("_fall").alias("max_drawdown"))
+
+
+def company_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company: total return, volatility of returns and deepest fall of its current prices."""
+    return price_risk(latest_closing_prices(spark, tables_dir))
+
+
+def compare_closes(bars: DataFrame, prices: DataFrame) -> DataFrame:
+    """``ticker, day, trade_close, vendor_close, gap``: closes of daily bars beside the vendors' prices.
+
+    A row for every day that either side has; what the other side lacks is null.
+    """
+    traded = bars.select("ticker", "day", F.col("close").alias("trade_close"))
+    official = prices.select(F.col("company").alias("ticker"), F.col("date").alias("day"), F.col("price").alias("vendor_close"))
+    return traded.join(official, ["ticker", "day"], "full").withColumn("gap", F.col("trade_close") - F.col("vendor_close"))
+
+
+def close_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last trade of each ticker and day beside the official closing price."""
+    trades = spark.read.parquet(table_path(tables_dir, "trades"))
+    return compare_closes(daily_bars(trades), latest_closing_prices(spark, tables_dir))
+
+
 def conflicting_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company-days with two or more different valid prices (NaN counts as one value)."""
     finite = F.when(~F.isnan("price"), F.col("price"))

@@ -6,7 +6,8 @@ mode), so a rerun never silently mixes two outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -14,6 +15,17 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def tuple_line(*columns: str) -> Column:
+    """The columns as ``(a,b,c)``: plain values, nothing quoted, escaped or trimmed, nulls empty."""
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    return F.concat(F.lit("("), F.concat_ws(",", *values), F.lit(")"))
+
+
+def write_tuples(df: DataFrame, path: str) -> None:
+    """Write every row as one ``tuple_line`` of text into one folder; fails if ``path`` exists."""
+    df.select(tuple_line(*df.columns).alias("text")).write.mode("errorifexists").text(path)
+
+
 def write_text_by_group(df: DataFrame, path: str, group: str, text: str, order: list[str] | None = None) -> None:
     """Write ``text`` lines into one folder per value of ``group`` (``<group>=<value>/``).
 

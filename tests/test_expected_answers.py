@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from quarry.operators import graph as G
-from quarry.plans import contacts, corpus, friends, incremental, landing, people, quotes, trades
+from quarry.plans import contacts, corpus, exports, friends, incremental, landing, people, quotes, trades
 from tests.helpers import collect, files_table
 
 FILES = {
@@ -61,6 +61,13 @@ EXPECTED = [
         ("v1", DEC_24, 1), ("v1", DEC_31, 2), ("v2", DEC_24, 0), ("v2", DEC_31, 1)]),
     (quotes.closing_price_moving_average_days, "line_id moving_avg", [
         (1, 3.6), (2, 3.6), (3, 5.0), (4, 5.0), *[(k, pytest.approx(float("nan"), nan_ok=True)) for k in (6, 7, 8)], (10, 5.0)]),
+    (quotes.company_risk_job, "company closes total_return volatility max_drawdown", [("AB", 2, pytest.approx(-0.6), None, pytest.approx(0.6))]),
+    (quotes.close_reconciliation_job, "ticker day trade_close", [
+        ("AB", DEC_24, None), ("AB", DEC_31, None), ("CD", DEC_31, None), ("X", JAN_2, 12.0), ("X", JAN_3, 9.0), ("Y", JAN_3, 3.0)]),
+    (exports.tuple_text_export_job, "result text", [
+        *[("bigrams", t) for t in ("(a,b,2)", "(a,c,2)", "(b,a,2)")],
+        *[("friends", t) for t in ("(1,2)", "(1,3)", "(2,1)", "(2,3)", "(2,4)", "(4,2)", "(6,7)", "(7,8)")],
+        *[("people", t) for t in ("(F,ann,30)", "(F,ann,30)", "(F,bea,40)", "(M,abe,40)", "(M,cy,40)", "(m,dan,7)")]]),
     (corpus.next_word, "w1 w2 n total rel_freq", [("a", "b", 2, 4, 0.5), ("b", "a", 2, 2, 1.0)]),
     (corpus.top_next_words, "w1 rank w2 n rel_freq", [("a", 1, "b", 2, 0.5), ("a", 2, "c", 2, 0.5), ("b", 1, "a", 2, 1.0)]),
     (corpus.top_bigrams, "rank w1 w2 n share", [(1, "a", "b", 2, third), (2, "a", "c", 2, third), (3, "b", "a", 2, third)]),

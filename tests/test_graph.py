@@ -1,10 +1,13 @@
 import os
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
+from quarry.plans.friends import backtest
 from quarry.sources.adjacency import list_rejects, parse_contact_lines, parse_friend_lines, valid_lists
-from tests.helpers import collect, line_table
+from tests.helpers import collect, files_table, line_table
 
 # the sample graph with string ids, and the one with integer ids
 CONTACTS = ["100,200 300 400 500 600", "200,100 300 400", "300,100 200 400 500", "400,100 200 300",
@@ -107,3 +110,24 @@ def test_pair_estimate_is_close_to_the_exact_count(spark, data_root):
     row = G.two_hop_pair_estimate(e).first()
     assert abs(row.pairs_est - exact) <= 0.02 * exact
     assert row.generated == G.wedge_sizes(e).agg(F.sum("pairs")).first()[0]
+
+
+def test_influence_solves_its_equations(spark):
+    """Against the solved linear system, with users that list nobody and one that everybody lists."""
+    edges = [(k, 0) for k in range(1, 30)] + [(k, k + 1) for k in range(1, 20)] + [(0, 5), (5, 31)]
+    n, damping, passed = 33, 0.85, np.zeros((33, 33))
+    for a, b in edges:
+        passed[b, a] = 1 / sum(src == a for src, _ in edges)
+    passed[:, passed.sum(axis=0) == 0] = 1 / n
+    exact = np.linalg.solve(np.eye(n) - damping * passed, np.full(n, (1 - damping) / n))
+    users = spark.range(n).withColumnRenamed("id", "user")
+    got = dict(collect(G.influence(spark.createDataFrame(edges, "src long, dst long"), users)))
+    assert [got[k] for k in range(n)] == pytest.approx(exact.tolist(), rel=1e-3)
+    assert collect(G.influence(spark.createDataFrame([], "src long, dst long"), users.limit(0))) == []
+
+
+def test_suggestions_from_early_files_are_checked_against_all(spark):
+    # 1 links 2, 3 and 4 early; 2 lists 3 later, and 5's list is too late to suggest anything
+    table = files_table(spark, {"graph/a": ["1 2,3,4"], "graph/b": [None], "graph/c": ["2 3", "5 6,7"]})
+    lines = valid_lists(parse_friend_lines(table))
+    assert collect(backtest(lines, table)) == [(1, 6, 1, pytest.approx(1 / 6))]
