@@ -159,12 +159,12 @@ def suggestion_hits(early: DataFrame, edges: DataFrame) -> DataFrame:
     ).withColumn("hit_rate", F.col("came_true") / F.col("suggestions"))
 
 
-def influence(edges: DataFrame, users: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def influence(edges: DataFrame, users: DataFrame, damping: float = 0.85, tolerance: float = 2e-4) -> DataFrame:
     """``user, rank``: PageRank of ``users``, who pass their rank to those they list.
 
-    Users that list nobody pass it to everybody alike. Ranks sum to 1. Rounds go on until
-    the distance to the exact solution is below ``tolerance`` of the lowest possible rank,
-    so every single rank is that exact. What flows to a user is summed before it is
+    Users that list nobody pass it to everybody alike. Ranks sum to 1. Each round shrinks
+    the distance to the exact solution by ``damping`` or more; rounds go on until what is
+    left to come is below ``tolerance`` of every single rank. What flows to a user is summed before it is
     shuffled, so a user that very many list is no burden; each round is checkpointed.
     """
     degrees = out_degrees(edges).checkpoint()
@@ -172,17 +172,16 @@ def influence(edges: DataFrame, users: DataFrame, damping: float = 0.85, toleran
     n = state.count()
     links = edges.join(degrees, "src").select("src", "dst", "deg").checkpoint()
     ranks = state.select("user", "deg", F.lit(1 / max(n, 1)).alias("rank"))
+    idle = state.where("deg IS NULL").count() / max(n, 1)
     while n:
         passed = links.join(ranks.select(F.col("user").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") / F.col("deg")).alias("_in"))
-        idle = ranks.where("deg IS NULL").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         rank = (1 - damping + damping * idle) / n + damping * F.coalesce("_in", F.lit(0.0))
         after = ranks.join(passed, ranks.user == passed.dst, "left").select(
-            "user", "deg", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("_change")).checkpoint()
-        change = after.agg(F.sum("_change")).first()[0]
+            "user", "deg", rank.alias("rank"), (F.abs(rank - F.col("rank")) / rank).alias("_change")).checkpoint()
+        change, idle = after.agg(F.max("_change"), F.coalesce(F.sum(F.when(F.col("deg").isNull(), F.col("rank"))), F.lit(0.0))).first()
         ranks = after.drop("_change")
-        # each round shrinks the distance at least by the damping factor
-        if change * damping / (1 - damping) <= tolerance * (1 - damping) / n:
+        if change * damping / (1 - damping) <= tolerance:
             break
     return ranks.select("user", "rank")
 
