@@ -3,9 +3,9 @@
 Sources get shares of the mix by weight, none more than a set multiple of its own size.
 Targets are turned into equal blocks of words by Sainte-Laguë apportionment (each next
 block goes to the highest quotient ``target / (2 * blocks + 1)``), first among sources and
-then among the shards of a source. Each shard lines its documents up in a seeded order
-and takes the leading blocks of that line, running through it again where a source is
-taken more than once.
+then among the shards of a source. A source has about as many shards as documents in each
+shard. Each shard lines its documents up in a seeded order and takes the leading blocks of
+that line, running through it again where a source is taken more than once.
 """
 
 from __future__ import annotations
@@ -71,10 +71,11 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
     """
     sizes = written(docs.select("doc_id", "source", F.regexp_count(
         F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")), "sizes")
-    # as many shards as documents in a shard: neither side outgrows a task
-    shards = max(1, math.isqrt(sizes.count()))
-    sizes = sizes.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)))
-    per_shard = written(sizes.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")), "shards")
+    # fine enough for the shards of a source that holds all documents; those of a smaller one join several buckets
+    buckets = max(1, math.isqrt(sizes.count()))
+    sizes = sizes.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)))
+    per_bucket = written(sizes.groupBy("source", "bucket").agg(
+        F.sum("size").alias("bucket_size"), F.count("*").alias("documents")), "buckets")
 
     def source_quotas(sources: pd.DataFrame) -> pd.DataFrame:
         known = sources[sources["source"].notna()].sort_values("source")
@@ -85,38 +86,44 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
         blocks = sainte_lague(target, round(target.sum() / BLOCK_WORDS))
         return sources[["source", "source_size"]].assign(target=target, blocks=blocks)
 
-    def shard_quotas(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("shard")
-        blocks = sainte_lague(shard["shard_size"].to_numpy(), int(shard["blocks"].iloc[0]))
-        quota = np.minimum(blocks * BLOCK_WORDS, np.floor(most * shard["shard_size"]).astype("int64"))
-        return shard[["source", "shard", "shard_size", "source_size", "target"]].assign(quota=quota)
-
-    # one row for each source, then one for each shard of one source
-    sources = (per_shard.groupBy("source").agg(F.sum("shard_size").alias("source_size")).groupBy(F.lit(True))
+    def shard_quotas(bucket: pd.DataFrame) -> pd.DataFrame:
+        # as many shards as documents in a shard: neither side outgrows a task, and no shard is a lone document
+        bucket = bucket.assign(shard=bucket["bucket"] % math.isqrt(int(bucket["documents"].sum())))
+        size = bucket.groupby("shard")["bucket_size"].sum()
+        blocks = sainte_lague(size.to_numpy(), int(bucket["blocks"].iloc[0]))
+        quota = np.minimum(blocks * BLOCK_WORDS, np.floor(most * size).astype("int64"))
+        return bucket[["source", "bucket", "shard", "source_size", "target"]].assign(
+            shard_size=bucket["shard"].map(size), quota=bucket["shard"].map(quota))
+
+    # one row for each source, then one for each bucket of one source
+    sources = (per_bucket.groupBy("source").agg(F.sum("bucket_size").alias("source_size")).groupBy(F.lit(True))
                .applyInPandas(source_quotas, "source string, source_size long, target double, blocks long"))
     s = sources.alias("s")
-    quotas = (per_shard.alias("p").join(s, F.expr("p.source <=> s.source"))
+    quotas = (per_bucket.alias("p").join(s, F.expr("p.source <=> s.source"))
               .select("p.*", "source_size", "target", "blocks").groupBy("source")
-              .applyInPandas(shard_quotas, "source string, shard long, shard_size long, source_size long,"
-                                           " target double, quota long"))
+              .applyInPandas(shard_quotas, "source string, bucket long, shard long, source_size long, target double,"
+                                           " shard_size long, quota long"))
+    dealt = (sizes.alias("d").join(written(quotas, "quotas").alias("q"), F.expr(
+                 "d.source <=> q.source AND d.bucket = q.bucket"))
+             .select("d.*", "shard", "source_size", "target", "shard_size", "quota"))
     line = (Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = sizes.withColumn("before", F.sum("size").over(line) - F.col("size"))
+    placed = dealt.withColumn("before", F.sum("size").over(line) - F.col("size"))
     passes = F.expr("CASE WHEN shard_size > 0 THEN quota DIV shard_size ELSE 0 END")
     rest = F.col("quota") - passes * F.col("shard_size") - F.col("before")
-    return (placed.alias("d").join(written(quotas, "quotas").alias("q"), F.expr(
-                "d.source <=> q.source AND d.shard = q.shard"))
-            .select("doc_id", "size", "source_size", "target",
-                    (passes * F.col("size") + F.greatest(F.lit(0), F.least(rest, "size"))).alias("taken")))
+    return placed.select("doc_id", "size", "source_size", "target",
+                         (passes * F.col("size") + F.greatest(F.lit(0), F.least(rest, "size"))).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix: each as often as ``mix_sources`` takes its text, to the nearest whole copy.
+def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """The documents of the mix: each as often as ``mix_sources`` takes its text, in whole copies.
 
-    Keeps all columns. A text that is taken by less than half is left out; rows that share
-    an id are repeated alike.
+    Keeps all columns. A text that is taken in part gets one more copy with a seeded chance
+    equal to that part, so that sources of a single document also meet their targets
+    together. Rows that share an id are repeated alike.
     """
-    copies = written(mix_sources(docs, **options).where("2 * taken >= size AND size > 0").groupBy("doc_id").agg(
-        F.max(F.expr("CAST(floor(taken / size + 0.5) AS INT)")).alias("copies")), "copies")
+    chance = F.pmod(F.xxhash64(F.lit(seed + 2), "doc_id"), F.lit(1 << 20)) / (1 << 20)
+    copies = written(mix_sources(docs, seed=seed, **options).where("size > 0").groupBy("doc_id").agg(
+        F.max(F.floor(F.col("taken") / F.col("size") + chance).cast("int")).alias("copies")).where("copies > 0"), "copies")
     joined = docs.alias("d").join(copies.hint("merge").alias("c"), F.expr("d.doc_id <=> c.doc_id"))
     return joined.select("d.*", F.explode(F.sequence(F.lit(1), "c.copies")).alias("_copy")).drop("_copy")
