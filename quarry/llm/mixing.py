@@ -1,11 +1,12 @@
 """Mixing sources to target weights.
 
 Sources get shares of the mix by weight, none more than a set multiple of its own size.
-Targets are turned into equal blocks of words by Sainte-Laguë apportionment (each next
-block goes to the highest quotient ``target / (2 * blocks + 1)``), first among sources and
-then among the shards of a source. A source has about as many shards as documents in each
-shard. Each shard lines its documents up in a seeded order and takes the leading blocks of
-that line, running through it again where a source is taken more than once.
+Targets are turned into whole words by Sainte-Laguë apportionment (each next word goes to
+the highest quotient ``target / (2 * words + 1)``), first among sources and then among the
+shards of a source; what a full shard cannot take goes to the others. A source has about as
+many shards as documents in each shard. Each shard lines its documents up in a seeded order
+and takes the leading words of that line, running through it again where a source is taken
+more than once.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from quarry.llm.scratch import written
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 32
 
 
 def capped_targets(sizes: np.ndarray, weights: np.ndarray, total: float, most: float) -> np.ndarray:
@@ -40,21 +40,30 @@ def capped_targets(sizes: np.ndarray, weights: np.ndarray, total: float, most: f
     return targets
 
 
-def sainte_lague(votes: np.ndarray, seats: int) -> np.ndarray:
-    """Seats handed out one by one to the highest ``votes / (2 * won + 1)``, the first of equals winning."""
+def sainte_lague(votes: np.ndarray, seats: int, room: np.ndarray | None = None) -> np.ndarray:
+    """Seats handed out one by one to the highest ``votes / (2 * won + 1)``, the first of equals winning.
+
+    None wins more than its ``room``; once all are full, the seats left over stay free.
+    """
     votes = np.asarray(votes, float)
+    room = np.full(len(votes), max(seats, 0)) if room is None else np.asarray(room, np.int64)
     won = np.zeros(len(votes), np.int64)
     if seats <= 0 or not votes.sum() > 0:
         return won
     sure = seats - len(votes) / 2
     if sure > 0:  # rounding by this divisor gives out most seats at once, and never too many
-        won = np.floor(votes / (votes.sum() / sure) + 0.5 - 1e-9).astype(np.int64).clip(0)
-    queue = [(-v / (2 * w + 1), k) for k, (v, w) in enumerate(zip(votes, won)) if v > 0]
+        won = np.floor(votes / (votes.sum() / sure) + 0.5 - 1e-9).astype(np.int64).clip(0, room)
+    queue = [(-v / (2 * w + 1), k) for k, (v, w) in enumerate(zip(votes, won)) if v > 0 and w < room[k]]
     heapq.heapify(queue)
     for _ in range(seats - int(won.sum())):
+        if not queue:
+            break
         k = queue[0][1]
         won[k] += 1
-        heapq.heapreplace(queue, (-votes[k] / (2 * won[k] + 1), k))
+        if won[k] < room[k]:
+            heapq.heapreplace(queue, (-votes[k] / (2 * won[k] + 1), k))
+        else:
+            heapq.heappop(queue)
     return won
 
 
@@ -83,24 +92,23 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
         size = sources["source_size"].to_numpy(float)
         weight = np.resize(np.asarray(weights, float), len(sources))
         target = capped_targets(size, weight, share * size.sum(), most)
-        blocks = sainte_lague(target, round(target.sum() / BLOCK_WORDS))
-        return sources[["source", "source_size"]].assign(target=target, blocks=blocks)
+        words = sainte_lague(target, round(target.sum()), np.ceil(most * size))
+        return sources[["source", "source_size"]].assign(target=target, words=words)
 
     def shard_quotas(bucket: pd.DataFrame) -> pd.DataFrame:
         # as many shards as documents in a shard: neither side outgrows a task, and no shard is a lone document
         bucket = bucket.assign(shard=bucket["bucket"] % math.isqrt(int(bucket["documents"].sum())))
         size = bucket.groupby("shard")["bucket_size"].sum()
-        blocks = sainte_lague(size.to_numpy(), int(bucket["blocks"].iloc[0]))
-        quota = np.minimum(blocks * BLOCK_WORDS, np.floor(most * size).astype("int64"))
+        quota = pd.Series(sainte_lague(size, int(bucket["words"].iloc[0]), np.ceil(most * size)), size.index)
         return bucket[["source", "bucket", "shard", "source_size", "target"]].assign(
             shard_size=bucket["shard"].map(size), quota=bucket["shard"].map(quota))
 
     # one row for each source, then one for each bucket of one source
     sources = (per_bucket.groupBy("source").agg(F.sum("bucket_size").alias("source_size")).groupBy(F.lit(True))
-               .applyInPandas(source_quotas, "source string, source_size long, target double, blocks long"))
+               .applyInPandas(source_quotas, "source string, source_size long, target double, words long"))
     s = sources.alias("s")
     quotas = (per_bucket.alias("p").join(s, F.expr("p.source <=> s.source"))
-              .select("p.*", "source_size", "target", "blocks").groupBy("source")
+              .select("p.*", "source_size", "target", "words").groupBy("source")
               .applyInPandas(shard_quotas, "source string, bucket long, shard long, source_size long, target double,"
                                            " shard_size long, quota long"))
     dealt = (sizes.alias("d").join(written(quotas, "quotas").alias("q"), F.expr(
