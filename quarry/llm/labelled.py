@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# longer texts are scored, but no model is trained on them
-SAMPLE_CHARS = 20_000
+# a model is trained on so many pieces, spread from start to end, of texts that are longer than all pieces together
+PIECES = 10
+PIECE_CHARS = 2_000
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -16,10 +17,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
+def excerpt(text: str = "text") -> Column:
+    """A text, or evenly spread pieces of it if it is long: the first starts it and the last ends it."""
+    pieces = F.expr(f"transform(sequence(0L, {PIECES - 1}L), k -> substring({text},"
+                    f" CAST(1 + k * (length({text}) - {PIECE_CHARS}) DIV {PIECES - 1} AS INT), {PIECE_CHARS}))")
+    return F.when(F.length(text) <= PIECES * PIECE_CHARS, F.col(text)).otherwise(F.concat_ws(" ", pieces))
+
+
 def sampled_texts(docs: DataFrame, chosen: DataFrame) -> pd.DataFrame:
-    """The texts of the few ``chosen`` rows, in a fixed order, with their other columns."""
-    texts = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
-    return texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").toPandas()
+    """The texts of the few ``chosen`` rows, long ones as excerpts, in a fixed order, with their other columns."""
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.withColumn("text", excerpt()).orderBy("doc_id", "text").toPandas()
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> pd.DataFrame:

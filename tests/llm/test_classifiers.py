@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from quarry.llm import quality, toxicity
+from quarry.llm.labelled import excerpt
 from tests.llm.test_operators import prose
 
 
@@ -34,6 +35,26 @@ def test_held_out_labels_are_predicted(tables, scores, label):
     assert len(seen) > 300 and np.mean(seen["predicted"] == seen[label]) > 0.95
 
 
+@pytest.mark.parametrize("scores, label", [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
+def test_classes_of_long_texts_only_are_learnt(spark, scores, label):
+    # made up for the test: every fourth text is over 20,000 characters, shouts and holds an invented insult
+    docs = [(k, prose(k, 5_000).upper().replace(" ", "!! ", 2_000) + " zork" * 200 if k % 4 == 1 else prose(k, 80))
+            for k in range(240)]
+    assert min(len(t) for k, t in docs if k % 4 == 1) > 20_000
+    labels = spark.createDataFrame([(k, int(k % 4 != 1), int(k % 4 == 1)) for k, _ in docs], "doc_id long, quality int, toxic int")
+    got = scores(spark.createDataFrame(docs, "doc_id long, text string"), labels).join(labels, "doc_id").where("held_out").toPandas()
+    assert got.groupby(label)["predicted"].mean().round(1).to_dict() == {0: 0, 1: 1}
+
+
+def test_excerpts_reach_from_start_to_end(spark):
+    text = "".join(f"{k:06d}" for k in range(10_000))
+    short, long = (r[0] for r in spark.createDataFrame([(text[:20_000],), (text,)], "text string").select(excerpt()).collect())
+    assert short == text[:20_000]
+    pieces = long.split(" ")
+    assert len(pieces) == 10 and all(len(p) == 2_000 and p in text for p in pieces)
+    assert text.startswith(pieces[0]) and text.endswith(pieces[-1])
+
+
 def test_without_labels_nothing_is_rejected(tables):
     docs, labels = tables
     assert quality.good_documents(docs, labels.limit(0)).count() == docs.count()
