@@ -7,11 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, exact_duplicates, mixing, near_duplicates, quality, repeated_passages, secrets, toxicity
+from quarry.llm import contamination, exact_duplicates, mixing, near_duplicates, quality, repeated_passages, secrets
+from quarry.llm import target_resampling, toxicity, url_filter
 from quarry.llm import token_counts as counts
 from quarry.llm import token_files as files
+from quarry.llm.url_filter import UrlRule
 from quarry.sources.stored import work_dir
 
+URL_RULES = (
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -72,3 +82,13 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic."""
     return toxicity.toxicity_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    return target_resampling.resample_towards(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages may be used, by the rules for their hosts or by resemblance to decided URLs."""
+    return url_filter.filter_urls(_table(spark, tables_dir, "pages"), URL_RULES)
