@@ -1,53 +1,29 @@
-"""Versioned Parquet tables for incremental and streaming jobs.
+"""Parquet tables that grow batch by batch.
 
-A store is a folder of *snapshots*. Each snapshot ``<version>-<attempt>/`` holds one or
-more named Parquet tables and becomes visible only when its ``_COMMITTED`` marker is
-written, after all its tables. Readers take the committed snapshot with the highest
-version, so a job that stops part way leaves nothing visible and simply redoes that
-version; an attempt never overwrites or deletes an earlier folder. Versions are
-chosen by the caller (for example a streaming batch id), which makes reruns
-idempotent: the work for version ``v`` always starts from the latest snapshot before
-``v``.
-
-A table can also be kept in hash *buckets* (``VersionedTable.upsert``): the snapshot
-then holds a small list of bucket folders instead of one folder, and a merge rewrites
-only the buckets its new rows fall into, pointing at the earlier snapshots' folders for
-the rest. With a bucket key that new data clusters on (a date, a minute), a merge costs
-the size of the buckets it touches, not of the whole table. A table of additive rows
-(counts) can instead grow by *parts* (``VersionedTable.append``): each merge adds its
-own rows as a part, readers sum over the parts, and the parts are compacted into one
-once there are too many.
-
-Paths go through Hadoop's ``FileSystem`` API, so a store can live on any file system
-Spark can write to (the cluster's shared storage).
+A stored table is a plain Parquet folder with one partition for each batch. A batch writes
+only its own partition, and replaces it when it runs again after a stop, so earlier data
+is never rewritten and nothing counts twice. Rows of different batches are combined when
+the table is read: counts are summed, and of several versions of a row the newest wins.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import re
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-_MARKER = "_COMMITTED"
-_SNAPSHOT = re.compile(r"^(\d{12})-[0-9a-f]{32}$")
-# a bucketed or appended table is listed in "<table>.buckets": the schema as JSON, then "bucket<TAB>folder" lines
-_BUCKETS = ".buckets"
-BUCKET = "_bucket"
-_BUCKET_DIR = re.compile(rf"^{BUCKET}=(\d+)$")
+BATCH = "batch"
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the session's ``spark.checkpoint.dir``.
 
     That setting names the shared folder a cluster uses for checkpoints; jobs that need
-    scratch state (stores, stream checkpoints) keep it there, never on a machine-local
-    temporary folder.
+    scratch state (stored tables, stream checkpoints) keep it there, never on a
+    machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
@@ -55,183 +31,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"quarry-{name}-{uuid.uuid4().hex}")
 
 
-class VersionedTable:
-    """A folder of committed snapshots of named tables."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _snapshots(self) -> list[tuple[int, str]]:
-        base = self._Path(self.root)
-        if not self._fs.exists(base):
-            return []
-        found = []
-        for st in self._fs.listStatus(base):
-            name = st.getPath().getName()
-            m = _SNAPSHOT.match(name)
-            if m and st.isDirectory() and self._fs.exists(self._Path(st.getPath(), _MARKER)):
-                found.append((int(m.group(1)), st.getPath().toString()))
-        return sorted(found)
-
-    def latest(self, before: int | None = None) -> tuple[int, str] | None:
-        """``(version, path)`` of the newest committed snapshot (older than ``before``)."""
-        snaps = [s for s in self._snapshots() if before is None or s[0] < before]
-        return snaps[-1] if snaps else None
-
-    def read(self, table: str, before: int | None = None) -> DataFrame | None:
-        """Table ``table`` of the newest committed snapshot, or None when there is none."""
-        snap = self.latest(before)
-        if snap is None:
-            return None
-        listed = self._bucket_list(snap[1], table)
-        if listed is None:
-            return self.spark.read.parquet(os.path.join(snap[1], table))
-        schema, folders, _ = listed
-        return self._read_folders(schema, list(folders.values()))
-
-    def _read_folders(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _bucket_list(self, snap_path: str, table: str) -> tuple[StructType, dict[int, str], int | None] | None:
-        """Schema, folders by bucket or part, and the number of buckets that rows are dealt to."""
-        path = self._Path(snap_path, table + _BUCKETS)
-        if not self._fs.exists(path):
-            return None
-        stream = self._fs.open(path)
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            head = json.loads(reader.readLine())
-            schema = StructType.fromJson(head.get("schema", head))
-            folders = {}
-            line = reader.readLine()
-            while line is not None:
-                bucket, folder = line.split("\t", 1)
-                folders[int(bucket)] = folder
-                line = reader.readLine()
-        finally:
-            stream.close()
-        return schema, folders, head.get("buckets")
-
-    def upsert(self, version: int, table: str, rows: DataFrame, bucket_by: list[str | Column], buckets: int,
-               merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-               also: dict[str, DataFrame] | None = None) -> str:
-        """Commit snapshot ``version`` with ``table`` = ``merge(stored rows, rows)``, bucket by bucket.
-
-        Rows go to bucket ``pmod(xxhash64(bucket_by), buckets)``; the number of buckets is
-        stored with the table, so ``buckets`` only counts when it is new. ``merge`` must work
-        key by key, with every key inside one bucket (``bucket_by`` a function of the key),
-        so it only sees the stored rows of the buckets that ``rows`` touch; those are
-        rewritten and every other bucket is carried over by reference. ``also`` are
-        whole tables written into the same snapshot. Returns the snapshot path.
-        """
-        prev = self.latest(before=version)
-        listed = self._bucket_list(prev[1], table) if prev else None
-        buckets = (listed and listed[2]) or buckets
-        bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(buckets)).cast("int")
-        if prev is not None and listed is None:
-            raise ValueError(f"table {table!r} of {prev[1]} is not bucketed")
-        folders = listed[1] if listed else {}
-        # at most `buckets` small integers reach the driver
-        touched = sorted(r[0] for r in rows.select(bucket.alias(BUCKET)).distinct().collect())
-        stored = None
-        if listed is not None:
-            stored = self._read_folders(listed[0], [folders[b] for b in touched if b in folders])
-        merged = merge(stored, rows)
-        snap = self.begin(version)
-        target = os.path.join(snap.path, table)
-        # a rebalance lets adaptive execution split large buckets and pack small ones into few files
-        merged.withColumn(BUCKET, bucket).hint("rebalance", BUCKET) \
-            .write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
-        keep = {b: f for b, f in folders.items() if b not in touched}
-        base = self._Path(target)
-        if self._fs.exists(base):
-            for st in self._fs.listStatus(base):
-                m = _BUCKET_DIR.match(st.getPath().getName())
-                if m and st.isDirectory():
-                    keep[int(m.group(1))] = st.getPath().toString()
-        self._write_list(snap.path, table, merged.schema, keep, buckets)
-        for name, df in (also or {}).items():
-            snap.write(name, df)
-        return snap.commit()
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Write ``rows`` as partition ``batch`` of the table at ``path``, replacing that partition only."""
+    rows.withColumn(BATCH, F.lit(batch).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
-    def append(self, version: int, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame],
-               max_parts: int, also: dict[str, DataFrame] | None = None) -> str:
-        """Commit snapshot ``version`` with ``rows`` added to ``table`` as one more part.
 
-        Earlier parts are carried over by reference, so a merge writes only its own rows;
-        ``read`` returns the union of the parts, which readers fold with ``combine``.
-        When the parts would exceed ``max_parts``, ``combine`` of all of them is
-        written as the single part instead, which bounds the read cost.
-        """
-        prev = self.latest(before=version)
-        listed = self._bucket_list(prev[1], table) if prev else None
-        if prev is not None and listed is None:
-            raise ValueError(f"table {table!r} of {prev[1]} is not kept in parts")
-        parts = dict(listed[1]) if listed else {}
-        snap = self.begin(version)
-        target = os.path.join(snap.path, table)
-        if len(parts) + 1 > max_parts:
-            combine(self._read_folders(listed[0], list(parts.values())).unionByName(rows)) \
-                .write.mode("errorifexists").parquet(target)
-            parts = {}
-        else:
-            rows.write.mode("errorifexists").parquet(target)
-        parts[max(parts, default=-1) + 1] = self._Path(target).toString()
-        self._write_list(snap.path, table, rows.schema, parts)
-        for name, df in (also or {}).items():
-            snap.write(name, df)
-        return snap.commit()
+def read_batches(spark: SparkSession, path: str, schema: str, up_to: int | None = None) -> DataFrame:
+    """All rows of a stored table with their ``batch``; none if nothing was stored yet.
 
-    def _write_list(self, snap_path: str, table: str, schema: StructType, folders: dict[int, str],
-                    buckets: int | None = None) -> None:
-        out = self._fs.create(self._Path(snap_path, table + _BUCKETS), False)
-        try:
-            text = json.dumps({"schema": schema.jsonValue(), "buckets": buckets}) + "".join(f"\n{b}\t{folders[b]}" for b in sorted(folders)) + "\n"
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def version(self) -> int:
-        """Version of the newest committed snapshot, 0 when empty."""
-        snap = self.latest()
-        return snap[0] if snap else 0
-
-    def begin(self, version: int) -> "Snapshot":
-        """Start writing snapshot ``version``; nothing is visible until ``Snapshot.commit``."""
-        return Snapshot(self, version)
-
-    def commit(self, version: int, tables: dict[str, DataFrame]) -> str:
-        """Write ``tables`` as snapshot ``version`` and make it visible. Returns its path."""
-        snap = self.begin(version)
-        for name, df in tables.items():
-            snap.write(name, df)
-        return snap.commit()
-
-
-class Snapshot:
-    """A snapshot being written: tables are added one by one, then committed together."""
-
-    def __init__(self, store: VersionedTable, version: int):
-        self.store = store
-        self.path = os.path.join(store.root, f"{version:012d}-{uuid.uuid4().hex}")
-
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write table ``name`` and return it read back from storage.
-
-        Later tables of the snapshot can be built from the returned DataFrame, which
-        starts from the written files instead of recomputing ``df``'s lineage.
-        """
-        target = os.path.join(self.path, name)
-        df.write.mode("errorifexists").parquet(target)
-        return self.store.spark.read.parquet(target)
-
-    def commit(self) -> str:
-        """Make the snapshot visible to readers."""
-        self.store._fs.create(self.store._Path(self.path, _MARKER), False).close()
-        return self.path
+    With ``up_to``, later batches are left out: a batch reads the table as it was before it.
+    """
+    schema = f"{schema}, {BATCH} long"
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return rows if up_to is None else rows.where(F.col(BATCH) <= up_to)
+
+
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of rows with equal ``keys``, those of the latest batch, which stored each key once."""
+    # a rank limit is applied before rows travel, so old versions mostly stay where they are
+    latest = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
+    return rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank", BATCH)

@@ -1,14 +1,16 @@
 """Streams that keep a stored table current: bigram counts, the ten oldest people,
 per-ticker two-trade moving averages and one-minute trade bars.
 
-Each micro-batch ``b`` reads the newest committed snapshot older than ``b + 1``,
-merges the batch into it and commits snapshot ``b + 1`` (see ``quarry.sources.stored``).
-A batch replayed after a stop therefore starts from the same snapshot and writes the
-same result, so no row is lost or counted twice.
+Each micro-batch writes its own partition of the stored table (see
+``quarry.sources.stored``), from the batch itself and, where results build on earlier
+ones, from the partitions before it. A batch replayed after a stop therefore replaces what
+it wrote with the same rows, and no row is lost or counted twice. The streams keep no
+state of their own.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,97 +22,60 @@ from quarry.operators.ordering import top_k
 from quarry.operators.series import trailing_mean
 from quarry.sources.corpus import split_physical_lines
 from quarry.sources.people import person_rows
-from quarry.sources.stored import VersionedTable
+from quarry.sources.stored import newest, read_batches, write_batch
 from quarry.streaming.sources import line_stream, trade_stream
 
-OLDEST_ORDER = ("age", "name", "sex", "line_id")
 # a trade is on time when it arrives within ten minutes after its minute ends
 ON_TIME_MINUTES = 11
-# copies arrive up to ten minutes after the original, which is itself on time
-DEDUP_WATERMARK = "25 minutes"
-# appended count parts kept before they are summed into one
-COUNT_PARTS = 8
-# hash buckets of the stored bars, by bar hour: a micro-batch of recent trades rewrites one or two
-BAR_BUCKETS = 32
 
+COUNTS = "w1 string, w2 string, n long"
+PEOPLE = "line_id long, name string, age int, sex string"
+AVERAGES = "trade_id long, ticker string, ts timestamp, price double, moving_avg double"
+TRADES = "trade_id long, ticker string, window_start timestamp, price double, qty int, day long"
+BARS = "ticker string, window_start timestamp, trades long, volume long, vwap double"
+CLOCK = "received_at timestamp"
 
-def _run(df: DataFrame, store: VersionedTable, checkpoint: str, merge: Callable[[DataFrame, DataFrame | None], dict],
-         table: str, mode: str, available_now: bool) -> StreamingQuery:
-    def write(batch: DataFrame, version: int) -> None:
-        store.commit(version, merge(batch, store.read(table, before=version)))
 
-    return _start(df, checkpoint, write, mode, available_now)
-
-
-def _start(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str,
-           available_now: bool, keep_batch: bool = True) -> StreamingQuery:
-    """Run ``write(batch, batch_id + 1)`` for every non-empty micro-batch.
-
-    ``keep_batch`` persists the batch for writers that read it more than once.
-    """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if keep_batch:
-            batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            write(batch, batch_id + 1)
-        finally:
-            if keep_batch:
-                batch.unpersist()
-
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
+def _start(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], available_now: bool) -> StreamingQuery:
+    """Run ``write(batch, batch_id)`` for every micro-batch."""
+    w = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
-def _replace_by_key(prev: DataFrame | None, rows: DataFrame, keys: list[str]) -> DataFrame:
-    if prev is None:
-        return rows
-    return prev.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-
-
-def start_bigram_counts(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
+def start_bigram_counts(spark: SparkSession, landing: str, store: str, checkpoint: str,
                         available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running bigram counts over all corpus lines landed so far, kept in ``counts``.
+    """Running bigram counts over all corpus lines landed so far, see ``stored_bigram_counts``.
 
-    Each micro-batch counts its own lines and appends them as one part of ``counts``;
-    ``stored_bigram_counts`` sums the parts into ``w1, w2, n``, and the parts are summed
-    into one after ``COUNT_PARTS``. The stream itself keeps no per-bigram state, and a
-    batch never rewrites the counts of earlier ones.
+    Each micro-batch counts its own lines and never rewrites the counts of earlier ones.
     """
     occ = B.bigram_occurrences(split_physical_lines(line_stream(spark, landing, max_files_per_trigger)))
-    store = VersionedTable(spark, store_root)
-
-    def write(batch, version):
-        store.append(version, "counts", B.bigram_counts(batch), B.add_counts, COUNT_PARTS)
+    return _start(occ, checkpoint, lambda batch, number: write_batch(B.bigram_counts(batch), store, number), available_now)
 
-    # the raw occurrences are read once, to count them
-    return _start(occ, checkpoint, write, "append", available_now, keep_batch=False)
 
-
-def stored_bigram_counts(spark: SparkSession, store_root: str) -> DataFrame | None:
+def stored_bigram_counts(spark: SparkSession, store: str) -> DataFrame:
     """``w1, w2, n`` over everything the bigram-count stream has stored so far."""
-    parts = VersionedTable(spark, store_root).read("counts")
-    return None if parts is None else B.add_counts(parts)
+    return B.add_counts(read_batches(spark, store, COUNTS))
 
 
-def start_top_oldest(spark: SparkSession, landing: str, store_root: str, checkpoint: str, k: int = 10,
+def start_top_oldest(spark: SparkSession, landing: str, store: str, checkpoint: str, k: int = 10,
                      available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """The ``k`` oldest valid people so far in ``top``: rank, line_id, name, age, sex."""
+    """The ``k`` oldest valid people of each micro-batch, from which ``stored_oldest`` takes those of all."""
     rows = person_rows(line_stream(spark, landing, max_files_per_trigger)).select("line_id", "name", "age", "sex")
-    order = [F.col("age").desc(), F.col("name").asc(), F.col("sex").asc(), F.col("line_id").asc()]
+    return _start(rows, checkpoint, lambda batch, number: write_batch(_oldest(batch, k).drop("rank"), store, number), available_now)
+
+
+def _oldest(people: DataFrame, k: int) -> DataFrame:
+    return top_k(people, [F.col("age").desc(), F.col("name").asc(), F.col("sex").asc(), F.col("line_id").asc()], k)
 
-    def merge(batch, prev):
-        cand = batch if prev is None else prev.select("line_id", "name", "age", "sex").unionByName(batch)
-        top = top_k(cand.dropDuplicates(["line_id"]), order, k)
-        return {"top": top.select("rank", "line_id", "name", "age", "sex")}
 
-    return _run(rows, VersionedTable(spark, store_root), checkpoint, merge, "top", "append", available_now)
+def stored_oldest(spark: SparkSession, store: str, k: int = 10) -> DataFrame:
+    """``rank, line_id, name, age, sex`` of the ``k`` oldest so far; at most the ``k`` that the stream keeps."""
+    return _oldest(read_batches(spark, store, PEOPLE).drop("batch"), k).select("rank", "line_id", "name", "age", "sex")
 
 
-def refresh_moving_average(prev: DataFrame | None, batch: DataFrame, window: int = 2) -> DataFrame:
-    """Fold newly received trades into stored per-ticker moving averages.
+def changed_averages(stored: DataFrame, batch: DataFrame, window: int = 2) -> DataFrame:
+    """The moving averages that newly received trades add or change.
 
     New trades are deduplicated against each other and the store. For every ticker
     touched, the rows from its earliest new trade on are recomputed, with the
@@ -119,31 +84,30 @@ def refresh_moving_average(prev: DataFrame | None, batch: DataFrame, window: int
     """
     cols = ["trade_id", "ticker", "ts", "price"]
     new = batch.where(F.col("price").isNotNull()).dropDuplicates(["trade_id"]).select(*cols)
-    if prev is None:
-        frame = new.withColumn("_ctx", F.lit(False))
-    else:
-        new = new.join(prev.select("trade_id"), "trade_id", "left_anti")
-        start = new.groupBy("ticker").agg(F.min(F.struct("ts", "trade_id")).alias("_s"))
-        at = F.struct("ts", "trade_id")
-        touched = prev.select(*cols).join(start, "ticker")
-        redo = touched.where(at >= F.col("_s")).select(*cols)
-        ctx_rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.col("ts").desc(), F.col("trade_id").desc()))
-        ctx = touched.where(at < F.col("_s")).select(*cols).withColumn("_r", ctx_rank).where(F.col("_r") < window).drop("_r")
-        frame = new.unionByName(redo).withColumn("_ctx", F.lit(False)).unionByName(ctx.withColumn("_ctx", F.lit(True)))
-    fresh = trailing_mean(frame, ["ticker"], ["ts", "trade_id"], "price", window, rows_per_bucket=None) \
-        .where(~F.col("_ctx")).select(*cols, "moving_avg")
-    return _replace_by_key(prev, fresh, ["trade_id"])
-
-
-def start_trade_moving_average(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
+    new = new.join(stored.select("trade_id"), "trade_id", "left_anti").checkpoint()
+    start = new.groupBy("ticker").agg(F.min(F.struct("ts", "trade_id")).alias("_s"))
+    at = F.struct("ts", "trade_id")
+    touched = stored.select(*cols).join(start, "ticker")
+    redo = touched.where(at >= F.col("_s")).select(*cols)
+    ctx_rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.col("ts").desc(), F.col("trade_id").desc()))
+    ctx = touched.where(at < F.col("_s")).select(*cols).withColumn("_r", ctx_rank).where(F.col("_r") < window).drop("_r")
+    frame = new.unionByName(redo).withColumn("_ctx", F.lit(False)).unionByName(ctx.withColumn("_ctx", F.lit(True)))
+    return trailing_mean(frame, ["ticker"], ["ts", "trade_id"], "price", window).where(~F.col("_ctx")).select(*cols, "moving_avg")
+
+
+def start_trade_moving_average(spark: SparkSession, landing: str, store: str, checkpoint: str,
                                available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Two-trade moving average per ticker kept in ``averages``, late and re-sent trades included."""
-    trades = trade_stream(spark, landing, max_files_per_trigger)
+    """Two-trade moving average per ticker, late and re-sent trades included, see ``stored_averages``."""
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        write_batch(changed_averages(stored_averages(spark, store, up_to=number - 1), batch), store, number)
 
-    def merge(batch, prev):
-        return {"averages": refresh_moving_average(prev, batch)}
+    return _start(trade_stream(spark, landing, max_files_per_trigger), checkpoint, write, available_now)
 
-    return _run(trades, VersionedTable(spark, store_root), checkpoint, merge, "averages", "append", available_now)
+
+def stored_averages(spark: SparkSession, store: str, up_to: int | None = None) -> DataFrame:
+    """``trade_id, ticker, ts, price, moving_avg`` of every priced trade received so far."""
+    return newest(read_batches(spark, store, AVERAGES, up_to), ["trade_id"])
 
 
 def on_time_minute_trades(trades: DataFrame) -> DataFrame:
@@ -162,33 +126,42 @@ def minute_bar_columns(grouped) -> DataFrame:
     ).withColumn("vwap", F.try_divide(F.col("_pq"), F.col("volume"))).drop("_pq")
 
 
-def start_minute_bars(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
-                      available_now: bool = False, max_files_per_trigger: int | None = None,
-                      arrival_ordered: bool = False) -> StreamingQuery:
-    """One-minute VWAP bars per ticker in ``bars``, trades over ten minutes late dropped.
-
-    Lateness is decided per trade from its own ``received_at``, so it never depends on
-    batch boundaries. Copies are removed by streaming deduplication on ``trade_id`` over
-    the on-time trades, and every batch upserts the bars it changed, rewriting only the
-    stored buckets of their hours; the result is the same whatever order files and
-    rows arrive in.
+def start_minute_bars(spark: SparkSession, landing: str, store: str, checkpoint: str,
+                      available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """One-minute VWAP bars per ticker, trades over ten minutes late dropped, see ``stored_minute_bars``.
 
-    ``arrival_ordered=True`` is for feeds that arrive in ``received_at`` order (copies up
-    to ten minutes behind): a watermark on the bar minute then bounds the
-    deduplication and bar state, and a bar's state is released once its lateness limit
-    has passed.
+    Lateness is decided per trade from its own ``received_at``, so it never depends on batch
+    boundaries or on the order in which files and rows arrive. The on-time trades are kept by
+    the day of their bar: a batch reads back only the days that it adds to, drops re-sent
+    copies there (they repeat the time of the trade), and stores the bars that it changed.
+    """
+    trades_path, bars_path, clock_path = (os.path.join(store, name) for name in ("trades", "bars", "clock"))
+
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        new = on_time_minute_trades(batch).withColumn("day", F.expr("unix_micros(window_start) DIV 86400000000"))
+        new = new.select("trade_id", "ticker", "window_start", "price", "qty", "day").withColumn("batch", F.lit(number).cast("long"))
+        new.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "day", "batch").parquet(trades_path)
+        kept = read_batches(spark, trades_path, TRADES, up_to=number)
+        changed = kept.where(F.col("batch") == number).select("day", "ticker", "window_start").distinct()
+        # the days of a batch are few: a filter on the partitions of the stored trades
+        days = [r["day"] for r in changed.select("day").distinct().collect()]
+        again = kept.where(F.col("day").isin(days)).join(changed, ["day", "ticker", "window_start"], "left_semi").dropDuplicates(["trade_id"])
+        write_batch(minute_bar_columns(again.groupBy("ticker", "window_start")), bars_path, number)
+        write_batch(batch.agg(F.max("received_at").alias("received_at")), clock_path, number)
+
+    return _start(trade_stream(spark, landing, max_files_per_trigger), checkpoint, write, available_now)
+
+
+def stored_minute_bars(spark: SparkSession, store: str, ended: bool = False) -> DataFrame:
+    """``ticker, window_start, trades, volume, vwap`` of the bars that can no longer change.
+
+    A bar is final once a trade received after its lateness limit has been read, or once the
+    stream has ended for good (``ended``).
     """
-    t = on_time_minute_trades(trade_stream(spark, landing, max_files_per_trigger))
-    if arrival_ordered:
-        t = t.withWatermark("window_start", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["trade_id"])
-    else:
-        t = t.dropDuplicates(["trade_id"])
-    bars = minute_bar_columns(t.groupBy("ticker", "window_start"))
-    store = VersionedTable(spark, store_root)
-    keys = ["ticker", "window_start"]
-
-    def write(batch, version):
-        store.upsert(version, "bars", batch, [F.date_trunc("hour", "window_start")], BAR_BUCKETS,
-                     lambda prev, rows: _replace_by_key(prev, rows, keys))
-
-    return _start(bars, checkpoint, write, "update", available_now)
+    bars = newest(read_batches(spark, os.path.join(store, "bars"), BARS), ["ticker", "window_start"])
+    if ended:
+        return bars
+    read_until = read_batches(spark, os.path.join(store, "clock"), CLOCK).agg(F.max("received_at")).scalar()
+    return bars.where(F.col("window_start") + F.expr(f"INTERVAL {ON_TIME_MINUTES} MINUTES") < read_until)

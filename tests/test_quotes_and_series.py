@@ -3,10 +3,9 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.operators.series import trailing_mean
-from quarry.plans.incremental import merge_closes
+from quarry.plans.incremental import merge_new_files, stored_closes
 from quarry.plans.quotes import moving_average_of_closes, plain_decimal
 from quarry.sources.quotes import close_rows, quote_rejects
-from quarry.sources.stored import VersionedTable
 from tests.helpers import collect, files_table, line_table
 
 # the sample price series: company, date, price
@@ -77,12 +76,12 @@ def test_prices_render_in_shortest_plain_decimal(spark):
 
 
 def test_upsert_is_idempotent_and_latest_landing_wins(spark, scratch):
-    store = VersionedTable(spark, scratch + "/closes")
+    store = scratch + "/closes"
     first = files_table(spark, {"q/a.csv": ["AB,2020-01-02,1.0", "CD,2020-01-02,5.0"]})
     later = files_table(spark, {"q/a.csv": ["AB,2020-01-02,1.0", "CD,2020-01-02,5.0"],
                                 "q/corrections/b.csv": ["AB,2020-01-02,2.0"]})
-    assert merge_closes(store, first)
-    assert merge_closes(store, later)
-    assert not merge_closes(store, later)
-    got = collect(store.read("closes"), "company", "price", "versions")
+    assert merge_new_files(spark, store, "quote_lines", first)
+    assert merge_new_files(spark, store, "quote_lines", later)
+    assert not merge_new_files(spark, store, "quote_lines", later)
+    got = collect(stored_closes(spark, store), "company", "price", "versions")
     assert got == [("AB", 2.0, 2), ("CD", 5.0, 1)]

@@ -11,7 +11,6 @@ from quarry.operators.ordering import top_k
 from quarry.operators.series import ranged_buckets, trailing_mean
 from quarry.plans.quotes import plain_decimal
 from quarry.sources.adjacency import parse_friend_lines
-from quarry.sources.stored import VersionedTable
 from quarry.streaming.sources import line_stream
 from tests.helpers import collect, line_table
 
@@ -41,19 +40,6 @@ def test_stream_reads_files_that_are_weeks_old(spark, scratch):
     assert run() == 3
 
 
-def test_bucket_setting_changed_between_merges(spark, scratch):
-    store = VersionedTable(spark, scratch)
-
-    def newest(old, new):
-        rows = new if old is None else old.drop("_bucket").unionByName(new)
-        return rows.groupBy("k").agg(F.max("v").alias("v"))
-
-    for version, buckets in ((1, 4), (2, 16)):
-        rows = spark.range(40).select(F.col("id").alias("k"), F.lit(version).alias("v"))
-        store.upsert(version, "t", rows, ["k"], buckets, newest)
-    assert collect(store.read("t"), "k", "v") == [(k, 2) for k in range(40)]
-
-
 def test_top_k_beyond_the_pushed_limit(spark):
     rows = spark.range(5000).select("id", (F.col("id") % 2).alias("g"))
     best = top_k(rows, [F.col("id").desc()], 1001)

@@ -1,70 +1,140 @@
-"""Bucketed tables in the versioned store: partial rewrites, carried buckets, empty starts."""
+"""Stored tables: batches that replace themselves, stops part way, and refreshes in any batches."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.sources.stored import VersionedTable
-
-
-def _replace(prev, rows):
-    if prev is None:
-        return rows
-    return prev.join(rows.select("k"), "k", "left_anti").unionByName(rows)
-
-
-def _rows(spark, pairs):
-    return spark.createDataFrame(pairs, "k int, day int, v string")
-
-
-def _as_set(df):
-    return {tuple(r) for r in df.select("k", "day", "v").collect()}
-
-
-def test_upsert_rewrites_only_touched_buckets(spark, scratch):
-    store = VersionedTable(spark, os.path.join(scratch, "t"))
-    first = [(k, k % 10, f"a{k}") for k in range(200)]
-    store.upsert(1, "t", _rows(spark, first), ["day"], 8, _replace)
-    v1 = store._bucket_list(store.latest()[1], "t")[1]
-    assert len(v1) >= 2
-
-    # every updated or added key lives on day 3, so a single bucket changes
-    update = [(3, 3, "b3"), (13, 3, "b13"), (1000, 3, "new")]
-    store.upsert(2, "t", _rows(spark, update), ["day"], 8, _replace, also={"note": spark.range(1)})
-    v2 = store._bucket_list(store.latest()[1], "t")[1]
-    touched = spark.range(1).select(F.pmod(F.xxhash64(F.lit(3).cast("int")), F.lit(8))).first()[0]
-    assert set(v2) == set(v1)
-    assert [b for b in v2 if v2[b] != v1[b]] == [touched]
-
-    want = {r for r in first if r[0] not in (3, 13)} | set(update)
-    assert _as_set(store.read("t")) == want
-    assert store.read("note").count() == 1
-    # the older snapshot is untouched
-    assert _as_set(store.read("t", before=2)) == set(first)
-
-
-def test_upsert_into_empty_store_and_rerun_of_a_version(spark, scratch):
-    store = VersionedTable(spark, os.path.join(scratch, "t"))
-    rows = _rows(spark, [(1, 1, "x"), (2, 2, None)])
-    store.upsert(1, "t", rows, ["day"], 4, _replace)
-    # a rerun of version 2 (after a stop) starts again from version 1
-    store.upsert(2, "t", _rows(spark, [(1, 1, "y")]), ["day"], 4, _replace)
-    store.upsert(2, "t", _rows(spark, [(1, 1, "y")]), ["day"], 4, _replace)
-    assert _as_set(store.read("t")) == {(1, 1, "y"), (2, 2, None)}
-
-
-def _sum(parts):
-    return parts.groupBy("k").agg(F.sum("n").alias("n"))
-
-
-def test_appended_parts_sum_to_the_total_and_compact(spark, scratch):
-    store = VersionedTable(spark, os.path.join(scratch, "c"))
-    batches = [[(1, 2), (2, 1)], [(1, 3)], [(3, 4), (1, 1)], [(2, 5)]]
-    for version, batch in enumerate(batches, start=1):
-        store.append(version, "c", spark.createDataFrame(batch, "k int, n long"), _sum, max_parts=3)
-        parts = store._bucket_list(store.latest()[1], "c")[1]
-        assert len(parts) == (version - 1) % 3 + 1
-    assert {tuple(r) for r in _sum(store.read("c")).collect()} == {(1, 6), (2, 6), (3, 4)}
-    # version 4 compacted the parts into one with a row per key; version 3 still holds all five rows
-    assert store.read("c").count() == 3
-    assert store.read("c", before=4).count() == 5
+from quarry.operators import graph as G
+from quarry.plans import contacts, corpus, friends, incremental, landing, people, quotes
+from quarry.sources.stored import newest, read_batches, write_batch
+from tests.helpers import collect, files_table
+from tests.oracle import rows_of_spark
+
+
+def _files(path):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+
+def test_a_batch_replaces_itself_and_leaves_others_alone(spark, scratch):
+    path, schema = os.path.join(scratch, "t"), "k int, v string"
+    assert read_batches(spark, path, schema).collect() == []
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b")], schema), path, 0)
+    earlier = _files(path)
+    write_batch(spark.createDataFrame([(2, "half")], schema), path, 1)
+    write_batch(spark.createDataFrame([(2, "c"), (3, None)], schema), path, 1)
+    assert earlier.items() <= _files(path).items()
+    assert collect(newest(read_batches(spark, path, schema), ["k"]).where("k < 3"), "k", "v") == [(1, "a"), (2, "c")]
+    assert collect(read_batches(spark, path, schema, up_to=0), "k", "v", "batch") == [(1, "a", 0), (2, "b", 0)]
+
+
+# invented lines for all five sources
+LANDED = {
+    "person_lines": {"p/1.csv": ["ann,34,F", "bob,x,M", None], "p/2.csv": ["cat,52,F"], "p/3.csv": ["", "dan,1,M"]},
+    "quote_lines": {"q/v/a.csv": ["AB,2020-01-02,1.0", "AB,2020-01-03,n/a"], "q/v/b.csv": ["AB,2020-01-02,2.0"], "q/v/c.csv": ["CD,2020-01-02,5.0"]},
+    "corpus_lines": {"c/a/1.txt": ["a b a b", None], "c/a/2.txt": ["a b c", ""], "c/b/3.txt": ["b a"]},
+    "friend_lists": {"g/1.txt": ["1 2,3", "2 1"], "g/2.txt": ["3 4", "x17 3", "2 5"], "g/3.txt": ["1 5", "6"]},
+    "contact_lists": {"h/1.txt": ["a,b c", ",x"], "h/2.txt": ["a,d", "b"], "h/3.txt": ["c,a a c"]},
+}
+
+
+@pytest.fixture()
+def tables_dir(spark, scratch):
+    for source, files in LANDED.items():
+        files_table(spark, files).write.parquet(os.path.join(scratch, "tables", f"{source}.parquet"))
+    return os.path.join(scratch, "tables")
+
+
+def _stored(spark, store):
+    """Every stored result in comparable form."""
+    found = (incremental.stored_people, incremental.stored_closes, incremental.stored_bigram_counts, incremental.stored_suggestions,
+             incremental.stored_contacts, incremental.landed_lines)
+    return [rows_of_spark(read(spark, store)) for read in found]
+
+
+def _expected(spark, tables_dir):
+    whole = (people.person_records, quotes.latest_closing_prices, corpus.bigram_counts, friends.friend_suggestions_job, contacts.contact_adjacency)
+    return [rows_of_spark(query(spark, tables_dir)) for query in whole]
+
+
+def test_a_refresh_stores_what_whole_tables_give_and_accounts_for_every_line(spark, scratch, tables_dir):
+    store = os.path.join(scratch, "store")
+    assert all(incremental.refresh(spark, tables_dir, store).values())
+    first = _stored(spark, store)
+    assert first[:5] == _expected(spark, tables_dir)
+    day = dt.date(2025, 1, 1)
+    days = {(r["source"], (r["day"] - day).days): (r["files"], r["lines"], r["accepted"], r["rejected"])
+            for r in incremental.landed_lines(spark, store).collect()}
+    assert len(days) == 15
+    assert days["person_lines", 0] == (1, 3, 1, 2) and days["corpus_lines", 0] == (1, 2, 1, 1)
+    assert days["friend_lists", 1] == (1, 3, 2, 1) and days["contact_lists", 0] == (1, 2, 1, 1)
+    assert collect(incremental.rejected_lines(spark, store, "person_lines"), "path", "reason") == [
+        ("p/1.csv", "bad_age"), ("p/1.csv", "null"), ("p/3.csv", "too_few_fields")]
+    # nothing new: nothing is written
+    written = _files(store)
+    assert not any(incremental.refresh(spark, tables_dir, store).values())
+    assert _files(store) == written and _stored(spark, store) == first
+
+
+def test_a_refresh_that_stopped_part_way_is_invisible_and_runs_again(spark, scratch, tables_dir, monkeypatch):
+    store = os.path.join(scratch, "store")
+    for source in LANDED:
+        lines = spark.read.parquet(os.path.join(tables_dir, f"{source}.parquet"))
+        some = lines.where(F.substring_index("path", "/", -1).rlike("^[1a]"))
+        assert incremental.merge_new_files(spark, store, source, some)
+    before, earlier = _stored(spark, store), _files(store)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    real = incremental.write_batch
+    for source in LANDED:
+        def write_until_files(rows, path, batch):
+            return stop() if path.endswith("_files") else real(rows, path, batch)
+
+        monkeypatch.setattr(incremental, "write_batch", write_until_files)
+        with pytest.raises(KeyboardInterrupt):
+            incremental.merge_new_files(spark, store, source, spark.read.parquet(os.path.join(tables_dir, f"{source}.parquet")))
+    assert _stored(spark, store) == before
+    monkeypatch.setattr(incremental, "write_batch", real)
+    assert all(incremental.refresh(spark, tables_dir, store).values())
+    assert _stored(spark, store)[:5] == _expected(spark, tables_dir)
+    assert earlier.items() <= _files(store).items()
+
+
+def test_streams_refresh_the_same_tables(spark, scratch, tables_dir):
+    landing, store, checkpoint = (os.path.join(scratch, name) for name in ("landing", "store", "checkpoint"))
+    for wave in (["1", "a"], ["2", "b", "3", "c"]):
+        for source in LANDED:
+            lines = spark.read.parquet(os.path.join(tables_dir, f"{source}.parquet"))
+            name = F.substring_index(F.substring_index("path", "/", -1), ".", 1)
+            lines.where(name.isin(wave)).write.parquet(os.path.join(landing, source, f"wave-{wave[0]}"))
+        for query in incremental.start_refresh(spark, landing, store, checkpoint, available_now=True):
+            query.awaitTermination()
+    assert _stored(spark, store)[:5] == _expected(spark, tables_dir)
+    assert incremental.landed_lines(spark, store).agg(F.sum("lines")).first()[0] == sum(len(f) for s in LANDED.values() for f in s.values())
+
+
+def test_common_friends_stay_right_after_merging(spark, scratch, tables_dir):
+    store = os.path.join(scratch, "store")
+    incremental.refresh(spark, tables_dir, store)
+    adjacency = incremental.stored_contacts(spark, store).select(F.col("user").alias("owner"), "friends")
+    assert collect(G.common_friends(G.edges_from_lists(adjacency)), "a", "b", "common") == [("a", "b", []), ("a", "c", []), ("a", "d", [])]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_every_line_of_whole_tables_is_accounted_for(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    files = landing.landing_file_manifest(spark, folder)
+    rejects = {"person_lines": people.person_line_rejects, "quote_lines": quotes.quote_line_rejects,
+               "friend_lists": friends.friend_line_rejects, "contact_lists": contacts.contact_line_rejects}
+    expected = {}
+    bad = {s: {r["path"]: r["count"] for r in query(spark, folder).groupBy("path").count().collect()} for s, query in rejects.items()}
+    for r in files.collect():
+        day = expected.setdefault((r["source"], r["landed_at"].astimezone(dt.timezone.utc).date()), [0, 0, 0, 0])
+        rejected = r["null_lines"] if r["source"] == "corpus_lines" else bad[r["source"]].get(r["path"], 0)
+        for k, n in enumerate((1, r["lines"], r["lines"] - rejected, rejected)):
+            day[k] += n
+    found = incremental.landed_files_refresh_job(spark, folder)
+    assert {(r[0], r[1]): list(r[2:]) for r in found.collect()} == expected

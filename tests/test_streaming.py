@@ -2,8 +2,7 @@
 
 import os
 
-from quarry.plans.incremental import merge_friend_suggestions
-from quarry.sources.stored import VersionedTable
+from quarry.plans import incremental
 from quarry.streaming import ingest, stateful
 from tests.helpers import collect, files_table, line_table
 
@@ -38,7 +37,7 @@ def test_top_oldest_stream_replaces_its_table(spark, scratch):
     stateful.start_top_oldest(spark, os.path.join(landing, "*"), store, ck, k=2, available_now=True).awaitTermination()
     _land(spark, landing, "w2", WAVE_2, 10)
     stateful.start_top_oldest(spark, os.path.join(landing, "*"), store, ck, k=2, available_now=True).awaitTermination()
-    top = collect(VersionedTable(spark, store).read("top"), "rank", "line_id", "name")
+    top = collect(stateful.stored_oldest(spark, store, k=2), "rank", "line_id", "name")
     assert top == [(1, 3, "cat"), (2, 13, "cat")]
 
 
@@ -48,10 +47,10 @@ def test_incremental_suggestions_match_a_full_recompute(spark, scratch):
 
     files = {"g/1.txt": ["1 2,3", "2 1"], "g/2.txt": ["3 4", "2 5"], "g/3.txt": ["1 5", "6"]}
     lines = files_table(spark, files)
-    store = VersionedTable(spark, os.path.join(scratch, "sugg"))
+    store = os.path.join(scratch, "sugg")
     for path in files:
-        assert merge_friend_suggestions(store, lines.where(lines.path == path))
-    assert not merge_friend_suggestions(store, lines)
+        assert incremental.merge_new_files(spark, store, "friend_lists", lines.where(lines.path == path))
+    assert not incremental.merge_new_files(spark, store, "friend_lists", lines)
     lists = valid_lists(parse_friend_lines(lines))
     e = G.edges_from_lists(lists)
     full = G.suggestion_maps(G.suggestions(e), G.all_users(e, G.owners_of(lists)))
@@ -59,7 +58,7 @@ def test_incremental_suggestions_match_a_full_recompute(spark, scratch):
     def as_dict(df):
         return {r.user: {k: list(v) for k, v in r.suggestions.items()} for r in df.collect()}
 
-    assert as_dict(store.read("suggestions")) == as_dict(full)
+    assert as_dict(incremental.stored_suggestions(spark, store)) == as_dict(full)
 
 
 def _bar_trade(i, minute, second, price, qty, late_minutes=0):
@@ -70,21 +69,22 @@ def _bar_trade(i, minute, second, price, qty, late_minutes=0):
     return (i, "ABCDE", ts, price, qty, "V1", ts + dt.timedelta(minutes=late_minutes, seconds=1))
 
 
-def test_minute_bars_with_and_without_arrival_order(spark, scratch):
+def test_minute_bars_appear_once_they_can_no_longer_change(spark, scratch):
     from quarry.streaming.sources import TRADE_SCHEMA
 
-    # invented trades: a copy re-sent in the next file, one trade 15 minutes late, one null quantity
+    # invented trades: a copy re-sent in the next file, one trade 15 minutes late, one null quantity, one for an earlier bar
     wave_1 = [_bar_trade(1, 0, 5, 10.0, 100), _bar_trade(2, 0, 30, 12.0, 300), _bar_trade(3, 1, 0, 11.0, 100)]
     wave_2 = [_bar_trade(2, 0, 30, 12.0, 300), _bar_trade(4, 1, 10, 13.0, 100, late_minutes=15),
-              _bar_trade(5, 2, 0, 9.0, None), _bar_trade(6, 40, 0, 8.0, 50)]
-    want = {(0, 2, 400, 11.5), (1, 1, 100, 11.0), (40, 1, 50, 8.0)}
-    for ordered in (False, True):
-        root = os.path.join(scratch, f"ordered-{ordered}")
-        landing, store, ck = (os.path.join(root, p) for p in ("landing", "store", "ck"))
-        for k, wave in enumerate((wave_1, wave_2)):
-            spark.createDataFrame(wave, TRADE_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"w{k}"))
-            stateful.start_minute_bars(spark, os.path.join(landing, "*"), store, ck, available_now=True,
-                                       arrival_ordered=ordered).awaitTermination()
-        bars = VersionedTable(spark, store).read("bars").collect()
-        got = {(r.window_start.minute, r.trades, r.volume, r.vwap) for r in bars}
-        assert got == want, ordered
+              _bar_trade(5, 2, 0, 9.0, None), _bar_trade(7, 1, 20, 11.0, 100, late_minutes=5), _bar_trade(6, 40, 0, 8.0, 50)]
+    landing, store, ck = (os.path.join(scratch, p) for p in ("landing", "store", "ck"))
+
+    def bars(ended):
+        return {(r.window_start.minute, r.trades, r.volume, r.vwap) for r in stateful.stored_minute_bars(spark, store, ended).collect()}
+
+    for k, (wave, final, all_) in enumerate((
+            (wave_1, set(), {(0, 2, 400, 11.5), (1, 1, 100, 11.0)}),
+            (wave_2, {(0, 2, 400, 11.5), (1, 2, 200, 11.0)}, {(0, 2, 400, 11.5), (1, 2, 200, 11.0), (40, 1, 50, 8.0)}))):
+        spark.createDataFrame(wave, TRADE_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"w{k}"))
+        stateful.start_minute_bars(spark, os.path.join(landing, "*"), store, ck, available_now=True).awaitTermination()
+        assert bars(False) == final
+        assert bars(True) == all_
