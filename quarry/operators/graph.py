@@ -10,7 +10,8 @@ Skew: the graphs have hub users listed by (and listing) a large share of everybo
   per salt, so the ``d * (d - 1)`` pairs a hub generates are produced by many tasks.
 * ``common_friends`` and ``triangle_count`` expand every pair from its endpoint with the
   smaller list and check membership with an equi-join on ``(owner, friend)``; the work is
-  the sum over pairs of the smaller degree, and no hub list is ever shipped per edge.
+  the sum over pairs of the smaller degree, no hub list is ever shipped per edge, and the
+  pairs of a hub are dealt to all tasks.
 """
 
 from __future__ import annotations
@@ -195,21 +196,39 @@ def suggestion_maps(pairs: DataFrame, users: DataFrame) -> DataFrame:
     return users.join(entries, "user", "left").select("user", F.coalesce("suggestions", empty).alias("suggestions"))
 
 
-def _expand_from_smaller(pairs: DataFrame, nbrs: DataFrame) -> DataFrame:
+def _with_degree(pairs: DataFrame, end: str, other: str, out: str, degrees: DataFrame, hub_split: int) -> DataFrame:
+    """Add ``out``: the list size of the user in column ``end``, 0 without a list.
+
+    Hubs, which may stand in a large share of all pairs, get theirs from a small side. Their
+    pairs are then dealt out by the ``other`` end, so they gather in no task.
+    """
+    hubs = degrees.where(F.col("deg") > hub_split).select(F.col("src").alias(end), F.col("deg").alias("_hub"))
+    pairs = join_bounded(pairs, hubs, end, "left").withColumn(
+        "_deal", F.when(F.col("_hub").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(other), F.lit(1 << 20))))
+    others = degrees.where(F.col("deg") <= hub_split).select(F.col("src").alias(end), "deg", F.lit(0).cast("long").alias("_deal"))
+    return pairs.join(others, [end, "_deal"], "left").withColumn(out, F.coalesce("_hub", "deg", F.lit(0))).drop("_hub", "deg", "_deal")
+
+
+def _expand_from_smaller(pairs: DataFrame, nbrs: DataFrame, hub_split: int = HUB_SPLIT) -> DataFrame:
     """For pairs ``a, b``: rows ``a, b, o, w`` for ``w`` in the smaller list of the two, ``o`` the other end.
 
-    ``nbrs(src, dst)`` gives the lists; a user without a list has degree 0.
+    ``nbrs(src, dst)`` gives the lists; a user without a list has degree 0. The list of a hub
+    is only expanded beside another hub's, and then in parts of about ``hub_split`` users.
     """
-    deg = out_degrees(nbrs)
-    with_deg = pairs.join(deg.select(F.col("src").alias("a"), F.col("deg").alias("_da")), "a", "left") \
-        .join(deg.select(F.col("src").alias("b"), F.col("deg").alias("_db")), "b", "left")
-    a_first = F.coalesce("_da", F.lit(0)) <= F.coalesce("_db", F.lit(0))
+    degrees = out_degrees(nbrs).checkpoint()
+    with_deg = _with_degree(_with_degree(pairs, "a", "b", "_da", degrees, hub_split), "b", "a", "_db", degrees, hub_split)
+    a_first = F.col("_da") <= F.col("_db")
+    parts = F.ceil(F.greatest(F.lit(1), F.least("_da", "_db")) / hub_split)
     sides = with_deg.select(
         "a", "b",
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("_s"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("o"),
+        F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_part"),
     )
-    return sides.join(nbrs.select(F.col("src").alias("_s"), F.col("dst").alias("w")), "_s").drop("_s")
+    hubs = degrees.where(F.col("deg") > hub_split)
+    part = F.coalesce(F.pmod(F.xxhash64("dst"), F.ceil(F.col("deg") / hub_split)), F.lit(0))
+    lists = join_bounded(nbrs, hubs, "src", "left").select(F.col("src").alias("_s"), F.col("dst").alias("w"), part.alias("_part"))
+    return sides.join(lists, ["_s", "_part"]).drop("_s", "_part")
 
 
 def _is_listed(rows: DataFrame, nbrs: DataFrame, owner: str, friend: str) -> DataFrame:

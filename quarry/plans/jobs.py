@@ -24,7 +24,9 @@ from quarry.plans.corpus import counts_by_collection, SIGNIFICANT
 from quarry.plans.exports import exported_results
 from quarry.plans.friends import backtest
 from quarry.plans.people import people_sorted_by_sex, tuple_text
-from quarry.plans.quotes import compare_closes, current_closes, moving_average_of_closes, price_risk, price_text
+from quarry.plans.quotes import changed_lines, compare_closes, current_closes, moving_average_of_closes, price_risk, price_text
+from quarry.plans.quotes import redelivery_audit, redelivery_differences
+from quarry.plans.trades import against_prior_close
 from quarry.sources.adjacency import list_rejects, parse_contact_lines, parse_friend_lines, valid_lists
 from quarry.sources.corpus import split_physical_lines
 from quarry.sources.lines import read_line_table, read_text_line_table, table_path
@@ -227,6 +229,22 @@ def distinct_trades(spark: SparkSession, input_path: str, output_dir: str, input
     write_table(dedupe(spark.read.parquet(input_path)), os.path.join(output_dir, "distinct_trades"))
 
 
+def trade_prior_close(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
+    """Every trade of a folder of tables beside the last official close before its day."""
+    from quarry.operators.trades import distinct_trades as dedupe
+
+    prices = current_closes(_closes(spark, table_path(input_path, "quote_lines"), output_dir, input_format))
+    trades = dedupe(spark.read.parquet(table_path(input_path, "trades")))
+    write_table(against_prior_close(trades, prices), os.path.join(output_dir, "trade_prior_close"))
+
+
+def resent_delivery_audit(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
+    """What changed between delivered files and their re-sent copies, in numbers and line by line."""
+    differences = redelivery_differences(_read_lines(spark, input_path, input_format)).checkpoint()
+    write_table(redelivery_audit(differences), os.path.join(output_dir, "resent_delivery_audit"))
+    write_table(changed_lines(differences), os.path.join(output_dir, "resent_delivery_changes"))
+
+
 JOBS = {
     "person_records": person_records,
     "distinct_person_records": distinct_person_records,
@@ -252,6 +270,8 @@ JOBS = {
     "suggestion_backtest": suggestion_backtest,
     "friend_influence": friend_influence,
     "tuple_text_export": tuple_text_export,
+    "trade_prior_close": trade_prior_close,
+    "resent_delivery_audit": resent_delivery_audit,
 }
 
 

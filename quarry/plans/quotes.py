@@ -152,6 +152,41 @@ def conflicting_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.where(F.col("prices") >= 2)
 
 
+def _with_originals(lines: DataFrame) -> DataFrame:
+    """The lines of re-sent files (``resent``) and of their originals, under the ``path`` of the re-sent file."""
+    is_resent = F.col("path").rlike(r"(?s)(^|/)resent/[^/]*\z")
+    resent = lines.where(is_resent).select("path", "line", F.lit(True).alias("resent"))
+    pairs = resent.select("path").distinct().withColumn("original", F.regexp_replace("path", r"(?s)(^|/)resent/([^/]*)\z", "$1$2"))
+    original = lines.select(F.col("path").alias("original"), "line").join(pairs, "original")
+    return resent.unionByName(original.select("path", "line", F.lit(False).alias("resent")))
+
+
+def redelivery_differences(lines: DataFrame) -> DataFrame:
+    """``path, line, original_lines, resent_lines``: how often each line stands in a re-sent file and in its original."""
+    return _with_originals(lines).groupBy("path", "line").agg(
+        F.count_if(~F.col("resent")).alias("original_lines"), F.count_if("resent").alias("resent_lines"))
+
+
+def redelivery_audit(differences: DataFrame) -> DataFrame:
+    """``path, original_lines, resent_lines, unchanged, removed, added`` for each re-sent file; repeats count."""
+    unchanged = F.sum(F.least("original_lines", "resent_lines"))
+    sums = differences.groupBy("path").agg(F.sum("original_lines").alias("original_lines"), F.sum("resent_lines").alias("resent_lines"),
+                                           unchanged.alias("unchanged"))
+    return sums.select("*", (F.col("original_lines") - F.col("unchanged")).alias("removed"), (F.col("resent_lines") - F.col("unchanged")).alias("added"))
+
+
+def changed_lines(differences: DataFrame) -> DataFrame:
+    """``path, change, line``: every line ``removed`` from or ``added`` to a re-sent file, repeats included."""
+    more = F.col("resent_lines") - F.col("original_lines")
+    return differences.where(more != 0).select("path", F.when(more > 0, "added").otherwise("removed").alias("change"), "line",
+                                               F.explode(F.sequence(F.lit(1), F.abs(more))).alias("_n")).drop("_n")
+
+
+def resent_delivery_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed between each delivered price file and the copy that its vendor sent again."""
+    return redelivery_audit(redelivery_differences(read_named_lines(spark, tables_dir, "quote_lines")))
+
+
 def late_close_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid closes that landed more than seven days after their trading date."""
     rows = closes(spark, tables_dir).withColumn(

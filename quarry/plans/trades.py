@@ -7,9 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions import utc_date
 from quarry.operators import trades as TR
 from quarry.operators.ordering import top_k
 from quarry.operators.series import trailing_mean
+from quarry.operators.temporal import as_of_join
+from quarry.plans.quotes import latest_closing_prices
 from quarry.sources.lines import table_path
 
 LATE_SECONDS = 60
@@ -90,3 +93,21 @@ def trade_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = on_time_minute_trades(TR.distinct_trades(feed(spark, tables_dir)))
     return minute_bar_columns(t.groupBy("ticker", "window_start"))
+
+
+def against_prior_close(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """``trade_id, ticker, ts, price, close_date, prior_close, change``: trades beside the last close before their day.
+
+    ``prices`` has one current close per company and date; those that are not finite and
+    above 0 are left out. A price in the wrong unit shows as a change near 99 or -0.99.
+    """
+    known = prices.where("price > 0 AND price < double('Infinity')").select(
+        F.col("company").alias("ticker"), F.col("date").alias("day"), F.col("date").alias("close_date"), F.col("price").alias("prior_close"))
+    rows = trades.select("trade_id", "ticker", "ts", "price", utc_date(F.col("ts")).alias("day"))
+    return as_of_join(rows, known, "ticker", "day", ["close_date", "prior_close"]).drop("day").withColumn(
+        "change", F.col("price") / F.col("prior_close") - 1)
+
+
+def trade_prior_close_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct trade against the last official closing price before its day."""
+    return against_prior_close(distinct_trades(spark, tables_dir), latest_closing_prices(spark, tables_dir))

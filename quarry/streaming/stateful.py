@@ -31,7 +31,7 @@ ON_TIME_MINUTES = 11
 COUNTS = "w1 string, w2 string, n long"
 PEOPLE = "line_id long, name string, age int, sex string"
 AVERAGES = "trade_id long, ticker string, ts timestamp, price double, moving_avg double"
-TRADES = "trade_id long, ticker string, window_start timestamp, price double, qty int, day long"
+TRADES = "trade_id long, ticker string, window_start timestamp, price double, qty int, week long"
 BARS = "ticker string, window_start timestamp, trades long, volume long, vwap double"
 CLOCK = "received_at timestamp"
 
@@ -132,22 +132,22 @@ def start_minute_bars(spark: SparkSession, landing: str, store: str, checkpoint:
 
     Lateness is decided per trade from its own ``received_at``, so it never depends on batch
     boundaries or on the order in which files and rows arrive. The on-time trades are kept by
-    the day of their bar: a batch reads back only the days that it adds to, drops re-sent
+    the week of their bar: a batch reads back only the weeks that it adds to, drops re-sent
     copies there (they repeat the time of the trade), and stores the bars that it changed.
     """
     trades_path, bars_path, clock_path = (os.path.join(store, name) for name in ("trades", "bars", "clock"))
 
     def write(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        new = on_time_minute_trades(batch).withColumn("day", F.expr("unix_micros(window_start) DIV 86400000000"))
-        new = new.select("trade_id", "ticker", "window_start", "price", "qty", "day").withColumn("batch", F.lit(number).cast("long"))
-        new.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "day", "batch").parquet(trades_path)
+        new = on_time_minute_trades(batch).withColumn("week", F.expr("unix_micros(window_start) DIV 604800000000"))
+        new = new.select("trade_id", "ticker", "window_start", "price", "qty", "week").withColumn("batch", F.lit(number).cast("long"))
+        new.hint("rebalance", "week").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "week", "batch").parquet(trades_path)
         kept = read_batches(spark, trades_path, TRADES, up_to=number)
-        changed = kept.where(F.col("batch") == number).select("day", "ticker", "window_start").distinct()
-        # the days of a batch are few: a filter on the partitions of the stored trades
-        days = [r["day"] for r in changed.select("day").distinct().collect()]
-        again = kept.where(F.col("day").isin(days)).join(changed, ["day", "ticker", "window_start"], "left_semi").dropDuplicates(["trade_id"])
+        changed = kept.where(F.col("batch") == number).select("week", "ticker", "window_start").distinct()
+        # the weeks of a batch are few: a filter on the partitions of the stored trades
+        weeks = [r["week"] for r in changed.select("week").distinct().collect()]
+        again = kept.where(F.col("week").isin(weeks)).join(changed, ["week", "ticker", "window_start"], "left_semi").dropDuplicates(["trade_id"])
         write_batch(minute_bar_columns(again.groupBy("ticker", "window_start")), bars_path, number)
         write_batch(batch.agg(F.max("received_at").alias("received_at")), clock_path, number)
 

@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = (
     "person_lines", "quote_lines", "corpus_lines", "friend_lists", "contact_lists", "trades",
+    "events", "customer", "orders",
 )
 
 
