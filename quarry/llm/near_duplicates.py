@@ -7,7 +7,9 @@ start; one document of each class is posted under its coordinate-value pairs. Do
 that meet in a posting are counted, and pairs that meet at least ``LEAST_MEETINGS`` times
 are candidates; a posting with very many documents links them all to its smallest one
 instead of pairing them. Candidates form clusters, and inside each cluster the links are
-decided on the full shingle sets. Two documents at the threshold meet too rarely in one of
+decided on the full shingle sets. In a large cluster every document is first compared with
+the smallest one only, which settles a group of near copies in linear time; just those that
+it is not linked to are then compared with all others. Two documents at the threshold meet too rarely in one of
 100,000 cases (``MISSED``), more similar ones less often.
 """
 
@@ -33,8 +35,8 @@ MISSED = 1e-5
 # postings with more documents than this are linked as stars
 PAIRED_POSTING = 50
 # documents, and shingles, of a cluster that are compared in one task
-BLOCK_DOCS = 2_000
-BLOCK_SHINGLES = 4_000_000
+BLOCK_DOCS = 1_000
+BLOCK_SHINGLES = 1_000_000
 
 _rng = np.random.default_rng(11)
 _FACTORS = (_rng.integers(0, 2**32, (COORDINATES * MOST_FOLDED, 1), dtype=np.uint32) | np.uint32(1))
@@ -92,30 +94,34 @@ def _signed(words: int, folded: int):
     return sign
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the smallest index that it is connected to by links of at least ``percent`` similarity."""
+def linked(sets: list[np.ndarray], percent: int, asking: int | None = None) -> np.ndarray:
+    """For each set an index that it is connected to, the same for all that are connected.
+
+    Links need at least ``percent`` similarity. With ``asking``, only links of the first so many sets are looked for.
+    """
+    asking = len(sets) if asking is None else asking
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, token, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times[token] > 1
     order = np.argsort(token[shared], kind="stable")
     owner, token = owner[shared][order], np.unique(token[shared][order], return_inverse=True)[1]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((asking, len(sets)), np.float32)
     step = max(1, 8_000_000 // len(sets))
     for k in range(0, int(token[-1]) + 1 if len(token) else 0, step):
         a, b = np.searchsorted(token, [k, k + step])
         held = np.zeros((len(sets), min(step, int(token[-1]) + 1 - k)), np.float32)
         held[owner[a:b], token[a:b] - k] = 1
-        common += held @ held.T
-    link = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        common += held[:asking] @ held.T
+    link = 100 * common >= percent * (sizes[:asking, None] + sizes[None, :] - common)
     np.fill_diagonal(link, True)
     label = np.arange(len(sets))
     while True:
-        nearest = np.array([label[row].min() for row in link])
-        nearest = nearest[nearest]
-        if (nearest == label).all():
+        before = label.copy()
+        for row in link:
+            label[row] = label[row].min()
+        if (label == before).all():
             return label
-        label = nearest
 
 
 def _candidate_clusters(classes: DataFrame) -> DataFrame:
@@ -133,6 +139,45 @@ def _candidate_clusters(classes: DataFrame) -> DataFrame:
     return connected_components(pairs.union(stars))
 
 
+def _blocks(members: DataFrame, name: str) -> DataFrame:
+    """``component``, ``name``: how many blocks the ``members`` of each cluster are dealt to."""
+    return members.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias(name))
+
+
+def _verified_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` inside clusters, decided on full shingle sets; ``members`` has ``doc_id, component, n_shingles``."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["asks", "doc_id"], ascending=[False, True])
+        ids = rows["doc_id"].to_numpy()
+        root = linked([shingle_set(t, words) for t in rows["text"]], percent, int(rows["asks"].sum()))
+        return pd.DataFrame({"a": ids[root], "b": ids})[ids[root] != ids]
+
+    def compared(dealt: DataFrame, name: str) -> DataFrame:
+        # merged at every size, so that the plan does not change as the clusters grow
+        dealt = written(dealt.select("doc_id", "component", "block", "turn", "asks"), f"{name}-comparisons")
+        return written(dealt.hint("merge").join(docs, "doc_id").groupBy("component", "block", "turn").applyInPandas(
+            compare, "a long, b long"), f"{name}-links")
+
+    def every(blocks: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    # a cluster is named by its smallest document, which is compared with the others of every block
+    members = written(members.join(_blocks(members, "blocks"), "component"), "cluster-members")
+    block, none = F.pmod(F.xxhash64("doc_id"), "blocks"), F.lit(0).cast("long")
+    first = members.where("doc_id = component").withColumn("block", every("blocks")).withColumn("asks", F.lit(True))
+    others = members.where("doc_id != component").withColumn("block", block).withColumn("asks", F.col("blocks") == 1)
+    links = compared(first.union(others.select(*first.columns)).withColumn("turn", none), "first")
+
+    # in clusters of several blocks, documents without that link are compared with all
+    settled = links.select(F.col("b").alias("doc_id"))
+    open_ = written(members.where("blocks > 1 AND doc_id != component").join(settled.hint("merge"), "doc_id", "left_anti"), "open-documents")
+    turns = written(_blocks(open_, "turns"), "turns")
+    asking = open_.join(turns, "component").withColumn("turn", F.pmod(F.xxhash64("doc_id"), "turns")).withColumn("block", every("blocks"))
+    asked = members.join(turns, "component").withColumn("turn", every("turns")).withColumn("block", block)
+    return links.union(compared(asking.withColumn("asks", F.lit(True)).unionByName(asked.withColumn("asks", F.lit(False))), "further"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of similar documents: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -150,24 +195,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = written(filled.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "classes")
     clusters = written(_candidate_clusters(classes), "clusters")
 
-    # large clusters are dealt to blocks, and each pair of blocks is compared by itself
-    sized = classes.join(clusters, classes.doc_id == clusters.node).select("doc_id", "component", "n_shingles")
-    blocks = written(sized.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")), "cluster-sizes")
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    dealt = sized.join(blocks, "component").select("doc_id", "component", "blocks", own.alias("own")).select(
-        "doc_id", "component", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-            F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))).alias("pair"))
-    dealt = written(dealt, "comparisons")
-
-    def compare(members: pd.DataFrame) -> pd.DataFrame:
-        members = members.sort_values("doc_id")
-        ids = members["doc_id"].to_numpy()
-        root = linked([shingle_set(t, words) for t in members["text"]], percent)
-        return pd.DataFrame({"a": ids[root], "b": ids})[root != np.arange(len(ids))]
-
-    # merged at every size, so that the plan does not change as the clusters grow
-    links = written(dealt.hint("merge").join(docs, "doc_id").groupBy("component", "pair").applyInPandas(compare, "a long, b long"), "links")
+    members = classes.join(clusters, classes.doc_id == clusters.node).select("doc_id", "component", "n_shingles")
+    links = _verified_links(docs, members, words, percent)
     components = connected_components(links)
     classes = written(classes.drop("signature").join(components, classes.doc_id == components.node, "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id")), "components")

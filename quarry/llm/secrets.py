@@ -105,7 +105,11 @@ def candidates(docs: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Dat
 
 
 def _spans(rule: SecretRule, order: int) -> Column:
-    """The rule's spans in ``text``: places follow from the lengths of matches and of the texts between them."""
+    """The rule's spans in ``text``: places follow from the lengths of matches and of the texts between them.
+
+    Lengths are added up in about as many runs as a run has matches, so that no long list
+    is copied for every match.
+    """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(F.split("text", rule.pattern).alias("gap"),
                          F.regexp_extract_all("text", pattern, F.lit(0)).alias("hit"),
@@ -118,8 +122,20 @@ def _spans(rule: SecretRule, order: int) -> Column:
         return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= rule.least, F.concat(
             state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(parts, start, add, lambda state: state["spans"])
+    def add_run(state: Column, run: Column) -> Column:
+        moved = F.transform(run["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), s["order"].alias("order"), (s["end"] + state["at"]).alias("end")))
+        return F.struct((state["at"] + run["at"]).alias("at"), F.concat(state["spans"], F.array(moved)).alias("spans"))
+
+    def summed(parts: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        runs = F.transform(F.sequence(F.lit(1), F.size(parts), length), lambda k: F.aggregate(
+            F.slice(parts, k, length), F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("spans"))
+        return F.aggregate(runs, start, add_run, lambda state: F.flatten(state["spans"]))
+
+    # bound to a variable, so that the text is searched once
+    return F.transform(F.array(parts), summed)[0]
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:

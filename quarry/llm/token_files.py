@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TOKEN_FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
-# words and word parts whose ids a worker remembers (about 150 bytes each)
-REMEMBERED_WORDS = 500_000
+# memory in which a worker remembers the ids of words, and of word parts, and what an entry takes beside its own bytes
+REMEMBERED_BYTES = 48 << 20
+ENTRY_BYTES = 170
 _LAST_SIMPLE = "ɏ"  # up to here (Latin letters) case and composition need no context
 
 
@@ -39,11 +40,13 @@ class _Remembered(dict):
     def __init__(self, find):
         super().__init__()
         self.find = find
+        self.room = REMEMBERED_BYTES
 
     def __missing__(self, key):
         value = self.find(key)
-        if len(self) < REMEMBERED_WORDS:
+        if self.room > 0:
             self[key] = value
+            self.room -= ENTRY_BYTES + len(key) + len(value)
         return value
 
 
