@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from quarry.operators import trades as TR
 from quarry.plans import people, trades
 from quarry.streaming.sources import TRADE_SCHEMA
-from quarry.streaming.stateful import refresh_moving_average
+from quarry.sources.stored import write_batch
+from quarry.streaming.stateful import changed_averages, stored_averages
 
 
 def _rank_ok(values, reported, q, slack):
@@ -74,9 +75,10 @@ def _trade(i, ts_min, price, recv_min=None):
     return (i, "ABCDE", ts, price, 100, "V1", recv)
 
 
-def test_a_late_trade_corrects_the_average_after_it(spark):
+def test_a_late_trade_corrects_the_average_after_it(spark, scratch):
     first = spark.createDataFrame([_trade(1, 0, 10.0), _trade(3, 2, 30.0), _trade(3, 2, 30.0)], TRADE_SCHEMA)
-    stored = refresh_moving_average(None, first)
     late = spark.createDataFrame([_trade(2, 1, 20.0, recv_min=500), _trade(1, 0, 10.0), _trade(4, 3, None)], TRADE_SCHEMA)
-    after = {r.trade_id: r.moving_avg for r in refresh_moving_average(stored, late).collect()}
+    for number, batch in enumerate((first, late, late)):
+        write_batch(changed_averages(stored_averages(spark, scratch, up_to=number - 1), batch), scratch, number)
+    after = {r.trade_id: r.moving_avg for r in stored_averages(spark, scratch).collect()}
     assert after == {1: 10.0, 2: 15.0, 3: 25.0}
