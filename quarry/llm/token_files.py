@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 TOKEN_FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 # memory in which a worker remembers the ids of words, and of word parts, and what an entry takes beside its own bytes
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 72 << 20
 ENTRY_BYTES = 170
 _LAST_SIMPLE = "ɏ"  # up to here (Latin letters) case and composition need no context
 
