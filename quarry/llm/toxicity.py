@@ -4,8 +4,10 @@ Unlabelled texts are mostly harmless but hold toxic ones too. The classifier min
 non-negative positive-unlabelled risk: the loss of calling unlabelled texts harmless, less
 the share of it that toxic texts among them are expected to cause, which may not push the
 estimate below zero. Its inputs are words, and word stems that a text keeps returning to,
-which toxic texts hold significantly more often than others. A logistic curve fitted on
-labelled texts turns its output into a probability.
+which toxic texts hold significantly more often than others. With squared loss the risk
+depends on the unlabelled texts only through how often any two inputs occur together, so
+Spark counts that over the whole corpus and no unlabelled text is left out. A logistic
+curve fitted on labelled texts turns the output into a probability.
 """
 
 from __future__ import annotations
@@ -18,20 +20,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.labelled import fit_logistic, held_out, labelled_texts, logistic, sampled_texts
+from quarry.llm.labelled import fit_logistic, held_out, labelled_texts, logistic
+from quarry.llm.scratch import written
 from quarry.llm.word_hashes import mix, word_hashes
 
-# labelled texts of each class, and unlabelled texts, that a model is trained on
+# labelled texts of each class that a model is trained on
 SAMPLE_ROWS = 3_000
-UNLABELLED_ROWS = 8_000
-TRAITS = 256
+# toxic texts that must share a trait before it can say anything about others
+LEAST_TEXTS = 3
 # log-likelihood ratio above which a difference is chance in one of 1,000 cases
 SIGNIFICANT = 10.83
 # bytes that make a stem, and how many of 250 words must share one to tell something
 STEM_BYTES = 6
 STEM_LEVELS = np.array([2, 3, 4, 5, 6, 8, 10, 12], np.uint64)
-EPOCHS = 60
-BATCHES = 20
+# texts whose traits are laid out as a matrix at a time
+MATRIX_ROWS = 1_000
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -55,63 +58,114 @@ def _surprise(held: np.ndarray, texts: int, share: np.ndarray) -> np.ndarray:
     return sum(seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1)) for seen, expected in parts)
 
 
-def telling_traits(toxic: list[np.ndarray], unlabelled: list[np.ndarray], n: int = TRAITS) -> np.ndarray:
-    """Up to ``n`` traits that significantly more toxic texts hold than unlabelled ones, sorted."""
-    traits, at = np.unique(np.concatenate([*toxic, *unlabelled]), return_inverse=True)
-    cut = sum(map(len, toxic))
-    held = [np.bincount(part, minlength=len(traits)) for part in (at[:cut], at[cut:])]
-    sizes = len(toxic), max(1, len(unlabelled))
-    ratio = 2 * sum(_surprise(h, size, sum(held) / sum(sizes)) for h, size in zip(held, sizes))
-    ratio[held[0] / sizes[0] <= held[1] / sizes[1]] = 0
-    best = np.argsort(-ratio, kind="stable")[:n]
-    return np.sort(traits[best[ratio[best] >= SIGNIFICANT]])
+def candidate_traits(toxic: list[np.ndarray]) -> np.ndarray:
+    """The traits that at least ``LEAST_TEXTS`` of the toxic texts share, sorted."""
+    traits, held = np.unique(np.concatenate(toxic), return_counts=True)
+    return traits[held >= LEAST_TEXTS]
 
 
-def held_traits(traits: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
-    """For each text, which of ``traits`` it holds."""
-    return np.array([np.isin(traits, t, assume_unique=True) for t in texts], float).reshape(len(texts), len(traits))
+def places_of(traits: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Where in the sorted ``candidates`` those of ``traits`` stand that are among them."""
+    at = np.searchsorted(candidates, traits)
+    traits, at = traits[at < len(candidates)], at[at < len(candidates)]
+    return at[candidates[at] == traits]
+
+
+def significant(toxic: np.ndarray, toxic_texts: int, unlabelled: np.ndarray, unlabelled_texts: int) -> np.ndarray:
+    """Which traits significantly more toxic texts hold than unlabelled ones, by how many of each hold them."""
+    together = (toxic + unlabelled) / (toxic_texts + unlabelled_texts)
+    ratio = 2 * (_surprise(toxic, toxic_texts, together) + _surprise(unlabelled, unlabelled_texts, together))
+    return (ratio >= SIGNIFICANT) & (toxic / toxic_texts > unlabelled / unlabelled_texts)
+
+
+def trait_matrix(texts: list[np.ndarray], column: np.ndarray) -> np.ndarray:
+    """A row of 0 and 1 for each text; ``column`` places each candidate, -1 for none. The last column is all 1."""
+    matrix = np.zeros((len(texts), column.max(initial=-1) + 2))
+    for row, held in zip(matrix, texts):
+        at = column[held]
+        row[at[at >= 0]] = 1
+    matrix[:, -1] = 1
+    return matrix
 
 
 def fit_positive_unlabelled(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, ridge: float = 1e-3) -> np.ndarray:
-    """Weights, the last for the constant, of a linear classifier under the non-negative risk (Adam steps)."""
-    rng, step = np.random.default_rng(0), 0
-    toxic, unlabelled = (np.column_stack([x, np.ones(len(x))]) for x in (toxic, unlabelled))
-    weights = np.zeros(toxic.shape[1])
-    weights[-1] = np.log(prior / (1 - prior))
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for _ in range(EPOCHS):
-        order = [np.array_split(rng.permutation(len(x)), min(BATCHES, len(toxic), len(unlabelled))) for x in (toxic, unlabelled)]
-        for p, u in zip(*order):
-            p, u = toxic[p], unlabelled[u]
-            zp, zu = np.clip(p @ weights, -30, 30), np.clip(u @ weights, -30, 30)
-            as_toxic, as_unlabelled = 1 / (1 + np.exp(-zp)), 1 / (1 + np.exp(-zu))
-            harmless = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-            slope = u.T @ as_unlabelled / len(u) - prior * (p.T @ as_toxic) / len(p)
-            if harmless >= 0:
-                slope += prior * (p.T @ (as_toxic - 1)) / len(p)
-            else:  # undo what made the risk negative
-                slope = -slope
-            slope[:-1] += ridge * weights[:-1]
-            step += 1
-            mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-            weights = weights - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return weights
-
-
-def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """Traits, their weights and the calibration; None without labels of both classes."""
-    labelled = labelled_texts(docs, labels, "toxic", SAMPLE_ROWS)
-    if labelled["label"].nunique() < 2:
-        return None
-    chosen = docs.where(~held_out()).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(UNLABELLED_ROWS)
-    unlabelled = [_traits(t) for t in sampled_texts(docs, chosen)["text"]]
-    texts, label = [_traits(t) for t in labelled["text"]], labelled["label"].to_numpy(float)
+    """Weights of the linear classifier with the least non-negative risk under squared loss.
+
+    ``toxic`` and ``unlabelled`` are the mean products of any two inputs, the constant last.
+    Where the plain minimum has a negative estimate for harmless texts, that estimate counts
+    only as much as brings it back to zero.
+    """
+    penalty = ridge * np.diag(np.append(np.ones(len(toxic) - 1), 0))
+
+    def fitted(share: float) -> np.ndarray:
+        bend = (share * unlabelled + (1 - share) * prior * toxic) / 2 + penalty
+        return np.linalg.solve(bend, ((1 + share) * prior * toxic[-1] - share * unlabelled[-1]) / 2)
+
+    def harmless_risk(weights: np.ndarray) -> float:
+        shifted = weights + np.append(np.zeros(len(weights) - 1), 1)
+        return shifted @ (unlabelled - prior * toxic) @ shifted
+
+    if harmless_risk(fitted(1.0)) >= 0:
+        return fitted(1.0)
+    low, high = 0.0, 1.0
+    while high - low > 1e-6:
+        share = (low + high) / 2
+        low, high = (low, share) if harmless_risk(fitted(share)) < 0 else (share, high)
+    return fitted(high)
+
+
+def _held_candidates(docs: DataFrame, candidates: np.ndarray) -> DataFrame:
+    """Per document ``doc_id``, ``held_out`` and ``traits``, the places of the candidates that its text holds."""
+
+    @F.pandas_udf("array<int>")
+    def places(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([places_of(_traits(t), candidates) for t in texts], dtype=object)
+
+    return written(docs.select("doc_id", held_out().alias("held_out"), places(F.coalesce("text", F.lit(""))).alias("traits")),
+                   "traits")
+
+
+def _mean_products(held: DataFrame, column: np.ndarray, texts: int) -> np.ndarray:
+    """In which share of all ``texts`` any two of the placed traits occur together."""
+    size = int(column.max(initial=-1)) + 2
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            for begin in range(0, len(batch), MATRIX_ROWS):
+                matrix = trait_matrix(list(batch["traits"][begin:begin + MATRIX_ROWS]), column)
+                total += matrix.T @ matrix
+        cell = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": cell, "n": total.ravel()[cell].astype(np.int64)})
+
+    cells = held.select("traits").mapInPandas(products, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(size * size)
+    out[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(float) / texts
+    return out.reshape(size, size)
+
+
+def _fit(held: DataFrame, sample: pd.DataFrame, candidates: int) -> tuple[np.ndarray, float, np.ndarray]:
+    """The weight of each candidate, the constant and the calibration."""
+    chosen = held.sparkSession.createDataFrame(
+        sample[["doc_id", "label", "weight"]].drop_duplicates("doc_id"), "doc_id long, label int, weight double")
+    known = held.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "traits").toPandas()
+    label, texts = known["label"].to_numpy(float), list(known["traits"])
     toxic = [t for t, y in zip(texts, label) if y]
-    traits = telling_traits(toxic, unlabelled)
-    prior = float(np.average(label, weights=labelled["weight"]))
-    weights = fit_positive_unlabelled(held_traits(traits, toxic), held_traits(traits, unlabelled), prior)
-    output = held_traits(traits, texts) @ weights[:-1] + weights[-1]
-    return traits, weights, fit_logistic(output[:, None], label, labelled["weight"].to_numpy(), ridge=1e-4)
+
+    among_all = held.select(F.explode("traits").alias("trait")).groupBy("trait").count().toPandas()
+    n, holders = held.count(), np.zeros(candidates)
+    holders[among_all["trait"].to_numpy(np.int64)] = among_all["count"]
+    telling = significant(np.bincount(np.concatenate(toxic), minlength=candidates), len(toxic), holders, n)
+    column = np.where(telling, np.cumsum(telling) - 1, -1)
+
+    matrix = trait_matrix(toxic, column)
+    fitted = fit_positive_unlabelled(matrix.T @ matrix / len(toxic), _mean_products(held, column, n),
+                                     float(np.average(label, weights=known["weight"])))
+    output = trait_matrix(texts, column) @ fitted
+    weights = np.zeros(candidates)
+    weights[telling] = fitted[:-1]
+    return weights, fitted[-1], fit_logistic(output[:, None], label, known["weight"].to_numpy(), ridge=1e-4)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -122,17 +176,18 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     telling trait; all scores are 0 where labels of one class are missing. One row for each
     input row.
     """
-    model = train(docs, labels)
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            if model is None:
-                yield pd.Series(np.zeros(len(texts)))
-                continue
-            traits, weights, fitted = model
-            output = held_traits(traits, [_traits(t) for t in texts]) @ weights[:-1] + weights[-1]
-            yield pd.Series(logistic(fitted, output[:, None]))
-
-    return docs.select("doc_id", held_out().alias("held_out"), score(F.coalesce("text", F.lit(""))).alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.7).cast("int"))
+    sample = labelled_texts(docs, labels, "toxic", SAMPLE_ROWS)
+    if sample["label"].nunique() < 2:
+        scored = docs.select("doc_id", held_out().alias("held_out"), F.lit(0.0).alias("score"))
+    else:
+        candidates = candidate_traits([_traits(t) for t in sample["text"][sample["label"] == 1]])
+        held = _held_candidates(docs, candidates)
+        weights, constant, calibration = _fit(held, sample, len(candidates))
+
+        @F.pandas_udf("double")
+        def score(traits: pd.Series) -> pd.Series:
+            output = np.array([weights[t].sum() for t in traits], float) + constant
+            return pd.Series(logistic(calibration, output[:, None]))
+
+        scored = held.select("doc_id", "held_out", score("traits").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

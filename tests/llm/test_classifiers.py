@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import quality, toxicity
 from quarry.llm.labelled import excerpt
@@ -46,6 +47,39 @@ def test_classes_of_long_texts_only_are_learnt(spark, scores, label):
     assert got.groupby(label)["predicted"].mean().round(1).to_dict() == {0: 0, 1: 1}
 
 
+@pytest.mark.parametrize("scores", [quality.quality_scores, toxicity.toxicity_scores])
+def test_repeated_rows_and_clashing_columns(spark, tables, scores):
+    docs, labels = tables
+    names = ["score", "label", "weight", "traits", "quality", "toxic", "held_out"]
+    odd = docs.union(docs.where("doc_id < 50")).select("*", *(F.lit("x").alias(n) for n in names))
+    got = scores(odd, labels.union(labels.where("doc_id < 50"))).toPandas()
+    assert len(got) == docs.count() + 52 and got["score"].between(0, 1).all()
+    assert got.groupby("doc_id")["score"].nunique().max() == 1
+
+
+def test_products_are_counted_over_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MATRIX_ROWS", 7)
+    rng = np.random.default_rng(3)
+    texts = [np.flatnonzero(rng.random(6) < 0.4) for _ in range(100)] + [np.zeros(0, int)]
+    held = spark.createDataFrame([(t.tolist(),) for t in texts], "traits array<int>").repartition(5)
+    column = np.array([0, -1, 1, 2, -1, 3])
+    rows = np.array([[*(k in t for k in (0, 2, 3, 5)), True] for t in texts], float)
+    assert np.allclose(toxicity._mean_products(held, column, len(texts)), rows.T @ rows / len(texts))
+
+
+def test_the_fitted_risk_is_the_least_that_is_not_negative():
+    rng, prior = np.random.default_rng(5), 0.3
+    toxic = np.column_stack([rng.random((40, 3)) < 0.7, np.ones(40)]).astype(float)
+    others = np.column_stack([rng.random((400, 3)) < 0.2, np.ones(400)]).astype(float)
+
+    def risk(w):
+        harmless = np.mean((1 + others @ w) ** 2) - prior * np.mean((1 + toxic @ w) ** 2)
+        return (max(0, harmless) + prior * np.mean((1 - toxic @ w) ** 2)) / 4 + 5e-4 * w[:-1] @ w[:-1]
+
+    best = toxicity.fit_positive_unlabelled(toxic.T @ toxic / 40, others.T @ others / 400, prior)
+    assert all(risk(best) <= risk(best + rng.normal(0, size, 4)) + 1e-6 for size in (0.001, 0.01, 0.1, 1) for _ in range(200))
+
+
 def test_excerpts_reach_from_start_to_end(spark):
     text = "".join(f"{k:06d}" for k in range(10_000))
     short, long = (r[0] for r in spark.createDataFrame([(text[:20_000],), (text,)], "text string").select(excerpt()).collect())
