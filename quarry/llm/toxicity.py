@@ -3,11 +3,12 @@
 Unlabelled texts are mostly harmless but hold toxic ones too. The classifier minimises the
 non-negative positive-unlabelled risk: the loss of calling unlabelled texts harmless, less
 the share of it that toxic texts among them are expected to cause, which may not push the
-estimate below zero. Its inputs are words, and word stems that a text keeps returning to,
-which toxic texts hold significantly more often than others. With squared loss the risk
-depends on the unlabelled texts only through how often any two inputs occur together, so
-Spark counts that over the whole corpus and no unlabelled text is left out. A logistic
-curve fitted on labelled texts turns the output into a probability.
+estimate below zero. It looks at words, and word stems that a text keeps returning to, which
+toxic texts hold significantly more often than others; its inputs are how many of them a
+text holds in each band of how much more often that is. With squared loss the risk depends
+on the unlabelled texts only through the mean products of these few inputs, so Spark takes
+them over the whole corpus and no unlabelled text is left out. A logistic curve fitted on
+labelled texts turns the output into a probability.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ SIGNIFICANT = 10.83
 # bytes that make a stem, and how many of 250 words must share one to tell something
 STEM_BYTES = 6
 STEM_LEVELS = np.array([2, 3, 4, 5, 6, 8, 10, 12], np.uint64)
-# texts whose traits are laid out as a matrix at a time
-MATRIX_ROWS = 1_000
+# traits of one band are this much alike in the logarithm of how much more often toxic texts hold them
+BAND = 0.5
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -71,21 +72,26 @@ def places_of(traits: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return at[candidates[at] == traits]
 
 
-def significant(toxic: np.ndarray, toxic_texts: int, unlabelled: np.ndarray, unlabelled_texts: int) -> np.ndarray:
-    """Which traits significantly more toxic texts hold than unlabelled ones, by how many of each hold them."""
+def bands(toxic: np.ndarray, toxic_texts: int, unlabelled: np.ndarray, unlabelled_texts: int) -> np.ndarray:
+    """The band of each trait, by how many texts of each kind hold it.
+
+    It is -1 unless significantly more of the toxic texts hold the trait than of the unlabelled ones.
+    """
     together = (toxic + unlabelled) / (toxic_texts + unlabelled_texts)
     ratio = 2 * (_surprise(toxic, toxic_texts, together) + _surprise(unlabelled, unlabelled_texts, together))
-    return (ratio >= SIGNIFICANT) & (toxic / toxic_texts > unlabelled / unlabelled_texts)
+    odds = np.log(np.maximum(toxic, 1) / toxic_texts / ((unlabelled + 1) / (unlabelled_texts + 1)))
+    telling = (ratio >= SIGNIFICANT) & (toxic / toxic_texts > unlabelled / unlabelled_texts)
+    return np.where(telling, np.floor(np.maximum(odds, 0) / BAND), -1).astype(np.int64)
 
 
-def trait_matrix(texts: list[np.ndarray], column: np.ndarray) -> np.ndarray:
-    """A row of 0 and 1 for each text; ``column`` places each candidate, -1 for none. The last column is all 1."""
-    matrix = np.zeros((len(texts), column.max(initial=-1) + 2))
-    for row, held in zip(matrix, texts):
-        at = column[held]
-        row[at[at >= 0]] = 1
-    matrix[:, -1] = 1
-    return matrix
+def inputs(texts: list[np.ndarray], band: np.ndarray) -> np.ndarray:
+    """For each text, given as places of traits, the logarithm of 1 + its traits in each band; the last input is 1."""
+    size = int(band.max(initial=-1)) + 2
+    row, held = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), band[np.concatenate([np.zeros(0, int), *texts])]
+    counts = np.bincount((row * size + held)[held >= 0], minlength=len(texts) * size).reshape(len(texts), size)
+    out = np.log1p(counts)
+    out[:, -1] = 1
+    return out
 
 
 def fit_positive_unlabelled(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, ridge: float = 1e-3) -> np.ndarray:
@@ -126,46 +132,39 @@ def _held_candidates(docs: DataFrame, candidates: np.ndarray) -> DataFrame:
                    "traits")
 
 
-def _mean_products(held: DataFrame, column: np.ndarray, texts: int) -> np.ndarray:
-    """In which share of all ``texts`` any two of the placed traits occur together."""
-    size = int(column.max(initial=-1)) + 2
+def _mean_products(held: DataFrame, band: np.ndarray, texts: int) -> np.ndarray:
+    """The mean product of any two inputs over all ``texts`` of ``held``."""
+    size = int(band.max(initial=-1)) + 2
 
     def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((size, size))
         for batch in batches:
-            for begin in range(0, len(batch), MATRIX_ROWS):
-                matrix = trait_matrix(list(batch["traits"][begin:begin + MATRIX_ROWS]), column)
-                total += matrix.T @ matrix
-        cell = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cell, "n": total.ravel()[cell].astype(np.int64)})
+            rows = inputs(list(batch["traits"]), band)
+            total += rows.T @ rows
+        yield pd.DataFrame({"cell": np.arange(size * size), "total": total.ravel()})
 
-    cells = held.select("traits").mapInPandas(products, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(size * size)
-    out[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(float) / texts
-    return out.reshape(size, size)
+    cells = held.select("traits").mapInPandas(products, "cell long, total double").groupBy("cell").agg(F.sum("total").alias("total"))
+    return cells.orderBy("cell").toPandas()["total"].to_numpy(float).reshape(size, size) / texts
 
 
-def _fit(held: DataFrame, sample: pd.DataFrame, candidates: int) -> tuple[np.ndarray, float, np.ndarray]:
-    """The weight of each candidate, the constant and the calibration."""
+def _fit(held: DataFrame, sample: pd.DataFrame, candidates: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The band of each candidate, the weights of the inputs and the calibration."""
     chosen = held.sparkSession.createDataFrame(
         sample[["doc_id", "label", "weight"]].drop_duplicates("doc_id"), "doc_id long, label int, weight double")
-    known = held.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "traits").toPandas()
+    known = held.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "traits").toArrow().to_pandas()
     label, texts = known["label"].to_numpy(float), list(known["traits"])
     toxic = [t for t, y in zip(texts, label) if y]
 
-    among_all = held.select(F.explode("traits").alias("trait")).groupBy("trait").count().toPandas()
+    among_all = held.select(F.explode("traits").alias("trait")).groupBy("trait").count().toArrow()
     n, holders = held.count(), np.zeros(candidates)
-    holders[among_all["trait"].to_numpy(np.int64)] = among_all["count"]
-    telling = significant(np.bincount(np.concatenate(toxic), minlength=candidates), len(toxic), holders, n)
-    column = np.where(telling, np.cumsum(telling) - 1, -1)
+    holders[among_all["trait"].to_numpy()] = among_all["count"].to_numpy()
+    band = bands(np.bincount(np.concatenate(toxic), minlength=candidates), len(toxic), holders, n)
 
-    matrix = trait_matrix(toxic, column)
-    fitted = fit_positive_unlabelled(matrix.T @ matrix / len(toxic), _mean_products(held, column, n),
-                                     float(np.average(label, weights=known["weight"])))
-    output = trait_matrix(texts, column) @ fitted
-    weights = np.zeros(candidates)
-    weights[telling] = fitted[:-1]
-    return weights, fitted[-1], fit_logistic(output[:, None], label, known["weight"].to_numpy(), ridge=1e-4)
+    rows = inputs(toxic, band)
+    weights = fit_positive_unlabelled(rows.T @ rows / len(toxic), _mean_products(held, band, n),
+                                      float(np.average(label, weights=known["weight"])))
+    output = inputs(texts, band) @ weights
+    return band, weights, fit_logistic(output[:, None], label, known["weight"].to_numpy(), ridge=1e-4)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -182,12 +181,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     else:
         candidates = candidate_traits([_traits(t) for t in sample["text"][sample["label"] == 1]])
         held = _held_candidates(docs, candidates)
-        weights, constant, calibration = _fit(held, sample, len(candidates))
+        band, weights, calibration = _fit(held, sample, len(candidates))
 
         @F.pandas_udf("double")
         def score(traits: pd.Series) -> pd.Series:
-            output = np.array([weights[t].sum() for t in traits], float) + constant
-            return pd.Series(logistic(calibration, output[:, None]))
+            return pd.Series(logistic(calibration, (inputs(list(traits), band) @ weights)[:, None]))
 
         scored = held.select("doc_id", "held_out", score("traits").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

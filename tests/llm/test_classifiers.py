@@ -57,14 +57,18 @@ def test_repeated_rows_and_clashing_columns(spark, tables, scores):
     assert got.groupby("doc_id")["score"].nunique().max() == 1
 
 
-def test_products_are_counted_over_all_texts(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "MATRIX_ROWS", 7)
+def test_products_are_taken_over_all_texts(spark):
     rng = np.random.default_rng(3)
     texts = [np.flatnonzero(rng.random(6) < 0.4) for _ in range(100)] + [np.zeros(0, int)]
     held = spark.createDataFrame([(t.tolist(),) for t in texts], "traits array<int>").repartition(5)
-    column = np.array([0, -1, 1, 2, -1, 3])
-    rows = np.array([[*(k in t for k in (0, 2, 3, 5)), True] for t in texts], float)
-    assert np.allclose(toxicity._mean_products(held, column, len(texts)), rows.T @ rows / len(texts))
+    band = np.array([0, -1, 1, 1, -1, 3])
+    rows = np.array([[*(np.log1p(sum(band[k] == b for k in t)) for b in range(4)), 1] for t in texts], float)
+    assert np.allclose(toxicity._mean_products(held, band, len(texts)), rows.T @ rows / len(texts))
+
+
+def test_only_significant_traits_have_a_band():
+    toxic, others = np.array([50, 50, 3, 20]), np.array([100, 5_000, 250, 0])
+    assert toxicity.bands(toxic, 100, others, 10_000).tolist() == [7, -1, -1, 15]
 
 
 def test_the_fitted_risk_is_the_least_that_is_not_negative():
