@@ -134,4 +134,5 @@ def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     copies = written(mix_sources(docs, seed=seed, **options).where("size > 0").groupBy("doc_id").agg(
         F.max(F.floor(F.col("taken") / F.col("size") + chance).cast("int")).alias("copies")).where("copies > 0"), "copies")
     joined = docs.alias("d").join(copies.hint("merge").alias("c"), F.expr("d.doc_id <=> c.doc_id"))
-    return joined.select("d.*", F.explode(F.sequence(F.lit(1), "c.copies")).alias("_copy")).drop("_copy")
+    copy = "_".join(["copy", *docs.columns])  # longer than the name of any column
+    return joined.select("d.*", F.explode(F.sequence(F.lit(1), "c.copies")).alias(copy)).drop(copy)
