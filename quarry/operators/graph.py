@@ -16,7 +16,7 @@ Skew: the graphs have hub users listed by (and listing) a large share of everybo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,6 +187,32 @@ def influence(edges: DataFrame, users: DataFrame, damping: float = 0.85, toleran
     return ranks.select("user", "rank")
 
 
+def cores(edges: DataFrame, users: DataFrame) -> DataFrame:
+    """``user, friends, core``: for each of ``users`` the largest k of a group that links each member to k others of it.
+
+    Direction is ignored. Everybody starts with the number of friends; each round lowers a
+    user to the largest k for which k friends still have k or more, until nobody changes.
+    Friends are counted by their value before they are shuffled, so a hub sends one row for
+    each different value, not for each friend. Rounds are checkpointed; their number grows
+    with the longest chain of users that drop one after another.
+    """
+    pairs = undirected_pairs(edges).select("a", "b")
+    links = pairs.union(pairs.select("b", "a")).toDF("user", "friend").checkpoint()
+    state = links.groupBy("user").agg(F.count("*").alias("friends")).withColumn("core", F.col("friends")).checkpoint()
+    highest_first = Window.partitionBy("user").orderBy(F.col("core").desc())
+    changed = True
+    while changed:
+        values = links.join(state.select(F.col("user").alias("friend"), "core"), "friend").groupBy("user", "core").agg(F.count("*").alias("n"))
+        lowered = values.select("user", F.least("core", F.sum("n").over(highest_first)).alias("_core")).groupBy("user").agg(
+            F.max("_core").alias("_core"))
+        after = state.join(lowered, "user").select("user", "friends", F.col("_core").alias("core"), (F.col("_core") < F.col("core")).alias("_lower")).checkpoint()
+        changed = not after.where("_lower").isEmpty()
+        state = after.drop("_lower")
+    zero = F.lit(0).cast("long")
+    return users.join(state, "user", "left").select(
+        "user", F.coalesce("friends", zero).alias("friends"), F.coalesce("core", zero).cast("int").alias("core"))
+
+
 def suggestion_maps(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """``user, suggestions``: candidate -> linking users, one row per user, empty map when none."""
     entries = pairs.groupBy("user").agg(

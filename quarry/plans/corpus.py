@@ -122,3 +122,21 @@ def distinct_tokens_by_collection_approx(spark: SparkSession, tables_dir: str) -
         F.hll_sketch_estimate(F.hll_sketch_agg("token", SKETCH_LG_K)).cast("long").alias("distinct_tokens"),
         F.count(F.lit(1)).alias("tokens"),
     )
+
+
+def document_index(lines: DataFrame) -> DataFrame:
+    """``token, path, n, documents, weight``: the documents that hold each token, and what it says about them.
+
+    ``weight`` is ``n * ln(D / documents)`` over the ``D`` documents that hold any token. Null cells are skipped.
+    """
+    found = lines.select("path", F.explode(tokens("line")).alias("token")).groupBy("token", "path").agg(F.count("*").alias("n")).checkpoint()
+    # checkpointed, so that the join has an exchange of its own, which can split a token found everywhere
+    holders = found.groupBy("token").agg(F.count("*").alias("documents")).checkpoint()
+    total = found.select("path").distinct().count()
+    return found.join(holders, "token").select(
+        "token", "path", "n", "documents", (F.col("n") * F.ln(F.lit(total) / F.col("documents"))).alias("weight"))
+
+
+def document_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A search index of the corpus: every token with its documents, counts and weights."""
+    return document_index(read_named_lines(spark, tables_dir, "corpus_lines"))

@@ -157,3 +157,10 @@ def friend_influence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = friend_lines(spark, tables_dir)
     e = G.edges_from_lists(lines).checkpoint()
     return G.influence(e, G.all_users(e, G.owners_of(lines)))
+
+
+def friend_cores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep inside a dense group of friends each user sits."""
+    lines = friend_lines(spark, tables_dir)
+    e = G.edges_from_lists(lines).checkpoint()
+    return G.cores(e, G.all_users(e, G.owners_of(lines)))

@@ -20,11 +20,13 @@ from quarry.operators import bigrams as B
 from quarry.operators import graph as G
 from quarry.operators.ordering import positions_in_sorted, secondary_sort, top_k, top_k_distinct
 from quarry.operators.trades import daily_bars
-from quarry.plans.corpus import counts_by_collection, SIGNIFICANT
+from quarry.plans.corpus import counts_by_collection, document_index as index_of, SIGNIFICANT
 from quarry.plans.exports import exported_results
 from quarry.plans.friends import backtest
+from quarry.plans.orders import basket_rules as rules_of, order_baskets
 from quarry.plans.people import people_sorted_by_sex, tuple_text
 from quarry.plans.quotes import changed_lines, compare_closes, current_closes, moving_average_of_closes, price_risk, price_text
+from quarry.plans.quotes import market_beta as beta_of, market_returns, price_returns
 from quarry.plans.quotes import redelivery_audit, redelivery_differences
 from quarry.plans.trades import against_prior_close
 from quarry.sources.adjacency import list_rejects, parse_contact_lines, parse_friend_lines, valid_lists
@@ -245,6 +247,35 @@ def resent_delivery_audit(spark: SparkSession, input_path: str, output_dir: str,
     write_table(changed_lines(differences), os.path.join(output_dir, "resent_delivery_changes"))
 
 
+def market_beta(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
+    """The market's return of every date, and how each company of a quote line table moves with it."""
+    returns = price_returns(current_closes(_closes(spark, input_path, output_dir, input_format))).checkpoint()
+    market_path = os.path.join(output_dir, "market_returns")
+    write_table(market_returns(returns), market_path)
+    write_table(beta_of(returns, spark.read.parquet(market_path)), os.path.join(output_dir, "market_beta"))
+
+
+def document_index(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
+    """The search index of a corpus line table, sorted by token, so that a lookup skips all other files."""
+    index = index_of(_read_lines(spark, input_path, input_format))
+    write_table(index.orderBy("token", "path"), os.path.join(output_dir, "document_index"))
+
+
+def friend_cores(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> None:
+    """The core number of every user of a friend line table."""
+    lines = valid_lists(parse_friend_lines(_read_lines(spark, input_path, input_format)))
+    edges = G.edges_from_lists(lines).checkpoint()
+    write_table(G.cores(edges, G.all_users(edges, G.owners_of(lines))), os.path.join(output_dir, "friend_cores"))
+
+
+def basket_rules(spark: SparkSession, tables_dir: str, output_dir: str, input_format: str = "parquet") -> None:
+    """Products bought together, from a folder holding ``lineitem`` and ``part`` tables."""
+    if input_format != "parquet":
+        raise ValueError("basket rules read a folder of Parquet tables")
+    lineitem, part = (spark.read.parquet(table_path(tables_dir, t)) for t in ("lineitem", "part"))
+    write_table(rules_of(order_baskets(lineitem, part)), os.path.join(output_dir, "basket_rules"))
+
+
 JOBS = {
     "person_records": person_records,
     "distinct_person_records": distinct_person_records,
@@ -272,6 +303,10 @@ JOBS = {
     "tuple_text_export": tuple_text_export,
     "trade_prior_close": trade_prior_close,
     "resent_delivery_audit": resent_delivery_audit,
+    "market_beta": market_beta,
+    "document_index": document_index,
+    "friend_cores": friend_cores,
+    "basket_rules": basket_rules,
 }
 
 

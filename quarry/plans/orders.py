@@ -1,7 +1,8 @@
-"""Queries over customers and their orders: value by region, segment and year, and customer ranking."""
+"""Queries over customers and their orders: value by region, segment and year, customer ranking, products bought together."""
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ PLACES = ((), ("region",), ("region", "nation"))
 DIMENSIONS = ("region", "nation", "segment", "year")
 # log2 of the HyperLogLog sketch size (relative standard error about 0.3%)
 SKETCH_LG_K = 16
+# a set of products is frequent when one in so many baskets holds it
+BASKETS_PER_SET = 1000
 
 
 def value_cube(orders: DataFrame) -> DataFrame:
@@ -59,3 +62,35 @@ def customers_outranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     customer = spark.read.parquet(table_path(tables_dir, "customer")).select("c_custkey", "c_mktsegment", F.col("c_acctbal").cast("double").alias("c_acctbal"))
     counts = spark.read.parquet(table_path(tables_dir, "orders")).groupBy(F.col("o_custkey").alias("c_custkey")).agg(F.count("*").alias("orders"))
     return outranked(customer.join(counts, "c_custkey", "left").withColumn("orders", F.coalesce("orders", F.lit(0))))
+
+
+def basket_rules(lines: DataFrame) -> DataFrame:
+    """``antecedent, consequent, baskets, confidence, lift``: products that lead to one more in the same basket.
+
+    ``lines`` has ``basket, product``; repeats count once and null products are left out. Every
+    set of two or more products that at least one in ``BASKETS_PER_SET`` baskets holds gives a
+    rule for each of its products. Only frequent products are gathered into baskets, of which
+    there are at most ``BASKETS_PER_SET`` times those in an average basket.
+    """
+    held = lines.where("product IS NOT NULL").select("basket", "product").distinct().checkpoint()
+    total = held.select("basket").distinct().count()
+    least = max(1, -(-total // BASKETS_PER_SET))
+    frequent = held.groupBy("product").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("product")
+    baskets = join_bounded(held, frequent, "product").groupBy("basket").agg(F.collect_list("product").alias("items")).checkpoint()
+    filled = baskets.count()
+    # half a basket below the count wanted, so that rounding the share cannot shift it
+    rules = FPGrowth(minSupport=(least - 0.5) / max(filled, least), minConfidence=0.0).fit(baskets).associationRules
+    return rules.select(
+        F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
+        F.round(F.col("support") * filled).cast("long").alias("baskets"), "confidence",
+        (F.col("lift") * total / max(filled, 1)).alias("lift"))
+
+
+def order_baskets(lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """``basket, product``: the names of the parts in each order."""
+    return lineitem.join(part, lineitem.l_partkey == part.p_partkey).select(F.col("l_orderkey").alias("basket"), F.col("p_name").alias("product"))
+
+
+def basket_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products are bought together, as rules from some products to one more."""
+    return basket_rules(order_baskets(*(spark.read.parquet(table_path(tables_dir, t)) for t in ("lineitem", "part"))))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import utc_date
+from quarry.operators.joins import join_bounded
 from quarry.operators.ordering import positions_in_sorted, secondary_sort
 from quarry.operators.series import trailing_mean
 from quarry.operators.trades import daily_bars
@@ -101,6 +102,11 @@ def latest_closing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_closes(closes(spark, tables_dir))
 
 
+def sound_prices(prices: DataFrame) -> DataFrame:
+    """``company, date, price`` without prices that are not finite and above 0."""
+    return prices.where("price > 0 AND price < DOUBLE('Infinity')").select("company", "date", "price")
+
+
 def price_risk(prices: DataFrame) -> DataFrame:
     """``company, closes, total_return, volatility, max_drawdown`` over one price per company and date.
 
@@ -108,7 +114,7 @@ def price_risk(prices: DataFrame) -> DataFrame:
     deviation of the returns from one price to the next, null with fewer than two returns;
     the drawdown is the deepest fall below the highest price so far.
     """
-    good = prices.where("price > 0 AND price < DOUBLE('Infinity')").select("company", "date", "price")
+    good = sound_prices(prices)
     by_date = Window.partitionBy("company").orderBy("date")
     steps = good.select("company", "date", "price", (F.col("price") / F.lag("price").over(by_date) - 1).alias("_return"),
                         (1 - F.col("price") / F.max("price").over(by_date)).alias("_fall"))
@@ -124,6 +130,43 @@ def company_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_risk(latest_closing_prices(spark, tables_dir))
 
 
+def price_returns(prices: DataFrame) -> DataFrame:
+    """``company, date, change``: each sound price over the same company's price before it, minus 1."""
+    by_date = Window.partitionBy("company").orderBy("date")
+    return sound_prices(prices).select("company", "date", (F.col("price") / F.lag("price").over(by_date) - 1).alias("change")).where(
+        "change IS NOT NULL")
+
+
+def market_returns(returns: DataFrame) -> DataFrame:
+    """``date, market``: the median return of all companies, exact for any number of them.
+
+    Returns are numbered in sorted order across range partitions, so no date has to fit into one task.
+    """
+    ordered = positions_in_sorted(secondary_sort(returns.select("date", "change"), ["date"], [F.col("change").asc()]), ["date"])
+    counts = returns.groupBy("date").agg(F.count("*").alias("n"))
+    middle = join_bounded(ordered, counts, "date").where("pos = (n + 1) DIV 2 OR pos = n DIV 2 + 1")
+    return middle.groupBy("date").agg(F.avg("change").alias("market"))
+
+
+def market_beta(returns: DataFrame, market: DataFrame) -> DataFrame:
+    """``company, returns, beta, correlation``: how each company's returns move with the market's.
+
+    Both figures are null with fewer than two returns or a market that stood still on their dates;
+    the correlation also if the company's returns are all equal.
+    """
+    moved, varied = F.min("market") < F.max("market"), F.min("change") < F.max("change")
+    return join_bounded(returns, market, "date").groupBy("company").agg(
+        F.count("*").alias("returns"),
+        F.when(moved, F.covar_pop("change", "market") / F.var_pop("market")).alias("beta"),
+        F.when(moved & varied, F.corr("change", "market")).alias("correlation"))
+
+
+def market_beta_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company: beta and correlation of its returns with the median return of the market."""
+    returns = price_returns(latest_closing_prices(spark, tables_dir)).checkpoint()
+    return market_beta(returns, market_returns(returns))
+
+
 def compare_closes(bars: DataFrame, prices: DataFrame) -> DataFrame:
     """``ticker, day, trade_close, vendor_close, gap``: closes of daily bars beside the vendors' prices.
 
