@@ -3,9 +3,11 @@
 Each document is parsed against the reference blocks of all documents before it. Blocks
 are cut where the text itself says so: every window of ``WINDOW_WORDS`` words belongs to
 the anchor with the smallest hash among its short word runs, and neighbouring windows with
-the same anchor form one block. The parse is greedy: a block that an earlier document
-holds as a whole is one long factor, and all its words are repeated. Only where a factor
-ends, that is in blocks whose anchor also occurs with other words around it, are the
+the same anchor form one block. The index leads from each block to the earliest document
+that holds it, and to its place there. The parse is greedy: a factor starts at the first
+block that an earlier document holds and goes on for as long as the words that follow
+stand in the same order in that document; all words of a factor are repeated. Only where factors
+end, that is in blocks whose anchor also occurs with other words around it, are the
 windows looked up one by one. Every window lies in exactly one block and equal windows
 have equal anchors, so no repeat is missed, and a passage shared by many documents is
 never compared pair by pair.
@@ -29,6 +31,10 @@ ANCHOR_WORDS = 10
 
 _PARSED = ("key long, doc_id long, n_words long, sha256 string,"
            " blocks array<struct<anchor:long,block:long,first:int,windows:int>>")
+_FACTOR = {"first": pa.int32(), "words": pa.int32(), "source_id": pa.int64(), "source_first": pa.int32()}
+_FACTORED = pa.schema({
+    "key": pa.int64(), "doc_id": pa.int64(), "open": pa.list_(pa.struct({"first": pa.int32(), "windows": pa.int32()})),
+    "factors": pa.list_(pa.struct(_FACTOR))})
 
 
 def _sliding_min(values: np.ndarray, n: int) -> np.ndarray:
@@ -75,6 +81,23 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["key", "doc_id", "n_words", "sha256", "blocks"])
 
 
+def _greedy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins the blocks of a document that follow each other in their source too into factors."""
+    for batch in batches:
+        rows = batch.to_pylist()
+        for row in rows:
+            row["factors"] = factors = []
+            for b in sorted(row.pop("known"), key=lambda b: b["first"]):
+                end, last = b["first"] + b["windows"] + WINDOW_WORDS - 1, factors[-1] if factors else None
+                if (last and b["source_id"] == last["source_id"] and b["first"] <= last["first"] + last["words"]
+                        and b["first"] - last["first"] == b["source_first"] - last["source_first"]):
+                    last["words"] = max(last["words"], end - last["first"])
+                else:
+                    factors.append({"first": b["first"], "words": end - b["first"], "source_id": b["source_id"],
+                                    "source_first": b["source_first"]})
+        yield pa.RecordBatch.from_pylist(rows, schema=_FACTORED)
+
+
 def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each window of the blocks that are to be looked up window by window."""
     for batch in batches:
@@ -96,9 +119,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             words = row["text"].encode().split()
             edges = np.zeros(len(words) + 1, np.int64)
-            for r in row["whole"] or ():
+            for r in row["factors"]:
                 edges[r["first"]] += 1
-                edges[r["first"] + r["windows"] + WINDOW_WORDS - 1] -= 1
+                edges[r["first"] + r["words"]] -= 1
             at = np.array(row["found"] or (), np.int64)
             np.add.at(edges, at, 1)
             np.add.at(edges, at + WINDOW_WORDS, -1)
@@ -109,6 +132,44 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed, pa.int64()), pa.array(digests, pa.string())], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, key``: rows that repeat an id with another text are told apart by the key."""
+    text = F.coalesce("text", F.lit("")).alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text).withColumn("key", F.xxhash64("doc_id", "text"))
+
+
+def _factored(parsed: DataFrame) -> DataFrame:
+    """``key, doc_id, open, factors`` of documents with factors, or with blocks to be looked up by window."""
+    blocks = parsed.select("key", "doc_id", F.explode("blocks").alias("b")).select("key", "doc_id", "b.*")
+
+    # the earliest document of each block with its place there, and how many different blocks an anchor has
+    earliest = written(blocks.groupBy("anchor", "block").agg(
+        F.min("doc_id").alias("source_id"), F.min_by("first", "doc_id").alias("source_first"), F.count("*").alias("times")), "blocks")
+    several = written(earliest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(
+        "anchor", F.lit(True).alias("several")), "anchors")
+    index = written(earliest.join(several, "anchor", "left").where("times > 1 OR several").drop("times"), "shared-blocks")
+
+    states = blocks.join(index, ["anchor", "block"]).withColumn("known", F.coalesce(F.expr("source_id < doc_id"), F.lit(False)))
+    states = states.where("known OR several").groupBy("key").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.collect_list(F.when(~F.col("known"), F.struct("first", "windows"))).alias("open"),
+        F.collect_list(F.when(F.col("known"), F.struct("first", "windows", "source_id", "source_first"))).alias("known"))
+    return written(states.mapInArrow(_greedy, "key long, doc_id long, open array<struct<first:int,windows:int>>,"
+                                     " factors array<struct<first:int,words:int,source_id:long,source_first:int>>"), "factors")
+
+
+def copied_spans(docs: DataFrame) -> DataFrame:
+    """Where text was copied from: ``doc_id``, ``first``, ``words``, ``source_id``, ``source_first``.
+
+    One row for each factor: ``words`` words of the document from word ``first`` (counted from
+    0) also stand in the earlier document ``source_id`` from word ``source_first``. Spans
+    are made of whole blocks, so a copy can reach some words further than its span. Rows that
+    repeat an id and text count once; null, empty and short texts and rows without an id have
+    no spans.
+    """
+    return _factored(written(_keyed(docs).mapInArrow(_parse, _PARSED), "parsed")).select("doc_id", F.inline("factors"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """What is left of each document: ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256``.
 
@@ -118,25 +179,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     null or empty text has no words. Rows without an id keep all their words and take
     none from others.
     """
-    text = F.coalesce("text", F.lit("")).alias("text")
-    # rows that repeat an id with another text are told apart by the key
-    docs = docs.select(F.col("doc_id").cast("long"), text).withColumn("key", F.xxhash64("doc_id", "text"))
+    docs = _keyed(docs)
     parsed = written(docs.mapInArrow(_parse, _PARSED), "parsed")
-    blocks = parsed.select("key", "doc_id", F.explode("blocks").alias("b")).select("key", "doc_id", "b.*")
-
-    # the earliest document of each block, and how many different blocks an anchor has
-    earliest = written(blocks.groupBy("anchor", "block").agg(
-        F.min("doc_id").alias("earliest"), F.count("*").alias("times")), "blocks")
-    several = written(earliest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(
-        "anchor", F.lit(True).alias("several")), "anchors")
-    known = written(earliest.join(several, "anchor", "left").where("times > 1 OR several"), "shared-blocks")
-
-    states = blocks.join(known, ["anchor", "block"]).withColumn("whole", F.coalesce(F.expr("earliest < doc_id"), F.lit(False)))
-    block = F.struct("first", "windows")
-    states = states.where("whole OR several").groupBy("key").agg(
-        F.collect_list(F.when(F.col("whole"), block)).alias("whole"),
-        F.collect_list(F.when(~F.col("whole"), block)).alias("open"))
-    states = written(states, "factors")
+    states = _factored(parsed).drop("doc_id")
     touched = written(docs.join(states, "key"), "touched")
 
     windows = written(touched.select("key", "doc_id", "text", "open").mapInArrow(
@@ -146,7 +191,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = written(windows.join(repeats, ["anchor", "window"]).where("earliest < doc_id")
                     .groupBy("key").agg(F.collect_set("first").alias("found")), "found")
 
-    changed = touched.join(found, "key", "left").select("doc_id", "text", "whole", "found").mapInArrow(
+    changed = touched.join(found, "key", "left").select("doc_id", "text", "factors", "found").mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, kept_sha256 string")
     same = parsed.join(states.select("key"), "key", "left_anti").select(
         "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.col("sha256").alias("kept_sha256"))
