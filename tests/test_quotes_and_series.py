@@ -1,10 +1,12 @@
+import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.series import trailing_mean
 from quarry.plans.incremental import merge_new_files, stored_closes
-from quarry.plans.quotes import moving_average_of_closes, plain_decimal
+from quarry.plans.quotes import market_beta, market_returns, moving_average_of_closes, plain_decimal
 from quarry.sources.quotes import close_rows, quote_rejects
 from tests.helpers import collect, files_table, line_table
 
@@ -85,3 +87,13 @@ def test_upsert_is_idempotent_and_latest_landing_wins(spark, scratch):
     assert not merge_new_files(spark, store, "quote_lines", later)
     got = collect(stored_closes(spark, store), "company", "price", "versions")
     assert got == [("AB", 2.0, 2), ("CD", 5.0, 1)]
+
+
+def test_beta_of_prices_that_stand_still(spark):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    rows = [("FLAT", d, 0.0) for d in days] + [(c, d, k * 0.1) for c in ("UP", "TOO") for k, d in enumerate(days)]
+    returns = spark.createDataFrame(rows, "company string, date date, change double")
+    assert collect(market_beta(returns, market_returns(returns))) == [
+        ("FLAT", 3, 0.0, None), ("TOO", 3, pytest.approx(1), pytest.approx(1)), ("UP", 3, pytest.approx(1), pytest.approx(1))]
+    alone = returns.where("company = 'FLAT'")
+    assert collect(market_beta(alone, market_returns(alone))) == [("FLAT", 3, None, None)]
