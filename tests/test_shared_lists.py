@@ -53,3 +53,9 @@ def test_reading_stored_suggestions_leaves_maps_in_place(spark, scratch):
     stored = incremental.stored_suggestions(spark, scratch)
     assert "hashpartitioning" not in stored._jdf.queryExecution().executedPlan().toString()
     assert {r.user: r.suggestions for r in stored.collect()} == {1: {}, 2: {}, 3: {2: [1, 4]}, 4: {}}
+
+
+def test_stored_batches_are_packed_tightly(spark, scratch):
+    incremental.merge_new_files(spark, scratch, "friend_lists", files_table(spark, {"g/1": ["1 2,3"]}))
+    names = [f for _, _, files in os.walk(os.path.join(scratch, "suggestions")) for f in files if f.endswith(".parquet")]
+    assert names and all(f.endswith(".zstd.parquet") for f in names)
