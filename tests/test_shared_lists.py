@@ -59,3 +59,13 @@ def test_stored_batches_are_packed_tightly(spark, scratch):
     incremental.merge_new_files(spark, scratch, "friend_lists", files_table(spark, {"g/1": ["1 2,3"]}))
     names = [f for _, _, files in os.walk(os.path.join(scratch, "suggestions")) for f in files if f.endswith(".parquet")]
     assert names and all(f.endswith(".zstd.parquet") for f in names)
+
+
+def test_best_candidates_are_chosen_where_lists_arrive(edges):
+    best = G.suggestion_counts(edges, hub_split=4, best=2)
+    assert not shuffles_pairs(best)
+    ranked = defaultdict(list)
+    for (a, b), via in linked().items():
+        ranked[a].append((-len(via), b))
+    assert collect(best) == sorted((a, b, -n) for a, rows in ranked.items() for n, b in sorted(rows)[:2])
+    assert collect(G.suggestion_counts(edges)) == sorted((a, b, len(via)) for (a, b), via in linked().items())
