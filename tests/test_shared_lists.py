@@ -69,3 +69,7 @@ def test_best_candidates_are_chosen_where_lists_arrive(edges):
         ranked[a].append((-len(via), b))
     assert collect(best) == sorted((a, b, -n) for a, rows in ranked.items() for n, b in sorted(rows)[:2])
     assert collect(G.suggestion_counts(edges)) == sorted((a, b, len(via)) for (a, b), via in linked().items())
+
+
+def test_suggestion_job_shuffles_lists_only(spark, data_root):
+    assert not shuffles_pairs(friends.friend_suggestions_job(spark, os.path.join(data_root, "sf0.001")))
