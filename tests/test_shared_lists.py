@@ -73,3 +73,9 @@ def test_best_candidates_are_chosen_where_lists_arrive(edges):
 
 def test_suggestion_job_shuffles_lists_only(spark, data_root):
     assert not shuffles_pairs(friends.friend_suggestions_job(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_suggested_pairs_are_not_shuffled(edges):
+    pairs = G.suggestions(edges, hub_split=4)
+    assert not shuffles_pairs(pairs)
+    assert collect(pairs) == sorted((a, b, via, len(via)) for (a, b), via in linked().items())
