@@ -79,3 +79,10 @@ def test_suggested_pairs_are_not_shuffled(edges):
     pairs = G.suggestions(edges, hub_split=4)
     assert not shuffles_pairs(pairs)
     assert collect(pairs) == sorted((a, b, via, len(via)) for (a, b), via in linked().items())
+
+
+def test_two_hop_pairs_are_not_shuffled(edges):
+    pairs = G.two_hop(edges, hub_split=4)
+    assert not shuffles_pairs(pairs)
+    assert collect(pairs) == sorted((a, b, via) for (a, b), via in linked(friends_too=True).items())
+    assert G.two_hop(edges.limit(0)).count() == 0
