@@ -86,3 +86,7 @@ def test_two_hop_pairs_are_not_shuffled(edges):
     assert not shuffles_pairs(pairs)
     assert collect(pairs) == sorted((a, b, via) for (a, b), via in linked(friends_too=True).items())
     assert G.two_hop(edges.limit(0)).count() == 0
+
+
+def test_contact_suggestions_shuffle_lists_only(spark, data_root):
+    assert not shuffles_pairs(contacts.contact_suggestions(spark, os.path.join(data_root, "sf0.001")))
