@@ -90,3 +90,10 @@ def test_two_hop_pairs_are_not_shuffled(edges):
 
 def test_contact_suggestions_shuffle_lists_only(spark, data_root):
     assert not shuffles_pairs(contacts.contact_suggestions(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_mutual_suggestions_are_counted_where_lists_arrive(edges):
+    pairs = G.mutual_suggestions(edges, hub_split=4)
+    assert not shuffles_pairs(pairs)
+    found = linked()
+    assert collect(pairs) == sorted((a, b, len(via)) for (a, b), via in found.items() if a < b and (b, a) in found)
