@@ -85,6 +85,12 @@ def test_rules_leave_out_rare_sets_and_keep_those_at_the_limit(spark):
     assert orders.basket_rules(spark.createDataFrame([(1, None)], "basket long, product string")).count() == 0
 
 
+def test_sets_grow_until_none_is_frequent(spark):
+    baskets = spark.createDataFrame([(list("abc"),)] * 3 + [(list("abcd"),), (["a"],), (["b", "d"],)], "items array<string>")
+    got = {"".join(r["items"]): r["n"] for r in orders.frequent_sets(baskets, 3).collect()}
+    assert got == {"a": 5, "b": 5, "c": 4, "ab": 4, "ac": 4, "bc": 4, "abc": 4}
+
+
 def test_jobs_write_index_beta_cores_and_rules(spark, scratch, data_root):
     out = os.path.join(scratch, "out")
     text = os.path.join(scratch, "corpus")
