@@ -38,3 +38,9 @@ def test_only_lowered_users_tell_their_friends(spark, data_root, scratch):
     tables_dir = os.path.join(data_root, "sf0.1")
     links = 2 * friends.friend_pairs(spark, tables_dir).count()
     assert shuffled_rows("friend_cores_job", tables_dir, scratch) < 20 * links
+
+
+def test_ranks_travel_to_whole_lists(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "sf0.1")
+    links = friends.friend_edges(spark, tables_dir).count()
+    assert shuffled_rows("friend_influence_job", tables_dir, scratch) < 25 * links
