@@ -83,3 +83,10 @@ def test_one_far_off_date_keeps_buckets_even(spark):
     assert sum(sizes) == 20_001 and len(sizes) == 20 and max(sizes) < 2_000
     means = trailing_mean(rows.withColumn("v", F.col("t").cast("double")), ["k"], ["t"], "v", 3, rows_per_bucket=1_000)
     assert means.where("t > 3 AND moving_avg != t - 1").count() == 0 and means.count() == 20_001
+
+
+def test_many_small_keys_are_dealt_to_more_tasks(spark):
+    rows = spark.range(2_000).selectExpr("id % 400 AS k", "id AS t", "double(id) AS v")
+    means = trailing_mean(rows, ["k"], ["t"], "v", 2, rows_per_bucket=20)
+    sizes = means.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] <= 100 and sizes[1] == 2_000
